@@ -41,7 +41,7 @@ def arrow_table(schema: StructType | str, rows: Iterable[Mapping | tuple]) -> pa
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple] = ()) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -105,10 +105,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: got {differing[0]}, expected {differing[1]}")
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The physical plan as adaptive execution finally ran it."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+def executed_plan(rows: DataFrame, final: bool = True) -> str:
+    """The physical plan as adaptive execution finally ran it, or else as it would start."""
+    if final:
+        rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.operators.columns import drop_null_keys
+from yardbook.operators.rows import last_per_key
 
 PLAY_KEY = ("game_id", "play_no")
 BALL_HANDLERS = ("passer_player_id", "rusher_player_id", "receiver_player_id")
@@ -28,12 +29,12 @@ def current_plays_with_counts(plays: DataFrame) -> DataFrame:
 
     Versions are counted on three narrow columns, so that the wide rows are shuffled only once.
     """
-    deliveries = drop_null_keys(plays, PLAY_KEY).groupBy(*PLAY_KEY)
-    values = F.struct(*(name for name in plays.columns if name not in PLAY_KEY))
-    latest = deliveries.agg(F.max_by(values, "feed_id").alias("_latest"), F.count("*").alias("n_deliveries"))
-    versions = deliveries.agg(F.count_distinct("feed_id").alias("n_versions"))
-    both = latest.join(versions.hint("merge"), list(PLAY_KEY))
-    return both.select("*", "_latest.*").select(*plays.columns, "n_versions", "n_deliveries")
+    deliveries = drop_null_keys(plays, PLAY_KEY)
+    counts = deliveries.groupBy(*PLAY_KEY).agg(
+        F.count_distinct("feed_id").alias("n_versions"), F.count("*").alias("n_deliveries")
+    )
+    both = last_per_key(deliveries, PLAY_KEY, ["feed_id"]).join(counts.hint("merge"), list(PLAY_KEY))
+    return both.select(*plays.columns, "n_versions", "n_deliveries")
 
 
 def named_players(plays: DataFrame, id_columns: Sequence[str] = BALL_HANDLERS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_BLOCK = 10_000
@@ -16,14 +16,13 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """For each key, the row that comes last in `order`, nulls and all.
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that comes last by the `order` columns, in which null comes first.
 
-    This is an aggregate and not a window, so a key's rows are thinned out before the shuffle.
+    Spark applies the rank filter before the shuffle too, so a hot key sends one row per input task.
     """
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    last = rows.groupBy(*key).agg(F.max_by(values, order).alias("_last"))
-    return last.select(*key, "_last.*").select(*rows.columns)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

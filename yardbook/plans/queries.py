@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from yardbook.operators import player_stats, rosters
 from yardbook.operators.plays import current_plays_with_counts
 from yardbook.operators.rows import union_by_name
-from yardbook.plans import backfill, transform
+from yardbook.plans import backfill, enrich, transform
 from yardbook.plans.land import LANDERS
 from yardbook.plans.load import load_season
-from yardbook.plans.transform import CURRENT_SEASON
+from yardbook.plans.transform import CURRENT_SEASON, curated_season
 from yardbook.scratch import new_folder
 from yardbook.session import concurrently, literal_rows
 from yardbook.sources.feeds import DataFolder, read_dataset
 from yardbook.sources.seasons import SeasonStore
 from yardbook.sources.table import Table
-from yardbook.warehouse.tables import LOADED_TABLES
+from yardbook.warehouse.tables import DIM_PLAYER, FACT_PLAYER_GAME
 from yardbook.warehouse.workspace import AS_OF, empty_warehouse, stored_warehouse
 
 RECENT_SEASONS = (2024, 2025)
@@ -101,25 +101,13 @@ def transform_season(spark: SparkSession, data_dir: str, season: int = CURRENT_S
     return union_by_name(map(summary, transform.transform_season(DataFolder(spark, data_dir), curated, season)))
 
 
-def curated_season(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> SeasonStore:
-    """A new curated zone that holds one season of the data folder's feeds."""
-    curated = SeasonStore(spark, new_folder(spark, "curated"))
-    transform.transform_season(DataFolder(spark, data_dir), curated, season)
-    return curated
-
-
 def load_warehouse(
     spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, now: datetime = AS_OF
 ) -> DataFrame:
     """Load a season into the stored warehouse; reports each table's size and the rows inserted and updated."""
     warehouse = stored_warehouse(spark, data_dir)
     report = load_season(curated_season(spark, data_dir, season), warehouse, season, now=now).raise_unless_refused()
-    affected = {change.table: (change.n_inserted, change.n_updated) for change in report.changes}
-    summaries = []
-    for spec in LOADED_TABLES:
-        n_inserted, n_updated = (F.lit(n).cast("bigint") for n in affected.get(spec, (0, 0)))
-        summaries.append(warehouse.row_counts([spec]).withColumns({"n_inserted": n_inserted, "n_updated": n_updated}))
-    return union_by_name(summaries)
+    return report.summary(warehouse)
 
 
 def load_legacy_mode(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
@@ -149,6 +137,20 @@ def backfill_seasons(spark: SparkSession, data_dir: str, seasons: Iterable[int]
     return union_by_name([report, *lines]).select(*report.columns)
 
 
+def enrich_players(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """dim_player with height, weight and current team filled in from the rosters."""
+    warehouse = stored_warehouse(spark, data_dir)
+    warehouse.publish(enrich.complete_players(warehouse, read_dataset(spark, data_dir, "rosters"), now))
+    return warehouse.read(DIM_PLAYER)
+
+
+def enrich_player_games(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """fact_player_game with team, opponent, snaps and fumbles filled in from the plays."""
+    warehouse = stored_warehouse(spark, data_dir)
+    warehouse.publish(enrich.complete_player_games(warehouse, read_dataset(spark, data_dir, "plays"), now))
+    return warehouse.read(FACT_PLAYER_GAME)
+
+
 def _landed(spark: SparkSession, data_dir: str, feed: str, seasons: Sequence[int]) -> DataFrame:
     raw = SeasonStore(spark, new_folder(spark, "raw"))
     LANDERS[feed](raw, read_dataset(spark, data_dir, feed), seasons)

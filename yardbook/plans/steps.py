@@ -156,7 +156,7 @@ def coalesce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that wins where scorers sent several for one player and game."""
-    return last_per_key(drop_null_keys(spark, data_dir), PLAYER_GAME_KEY, "line_id")
+    return last_per_key(drop_null_keys(spark, data_dir), PLAYER_GAME_KEY, ["line_id"])
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.errors import MissingInput
 from yardbook.operators.columns import absent_columns, select_available
 from yardbook.operators.player_stats import play_columns, player_game_stats, with_date_key
 from yardbook.operators.rosters import PLAYER_COLUMNS, player_dimension
+from yardbook.scratch import new_folder
 from yardbook.session import concurrently
 from yardbook.sources.feeds import DataFolder
 from yardbook.sources.seasons import SeasonStore
@@ -71,6 +72,13 @@ def transform_season(
     return concurrently(curated.spark, (partial(_curate, each, raw, curated, season) for each in CURATIONS))
 
 
+def curated_season(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> SeasonStore:
+    """A new curated zone in the shared working folder, made from one season of a data folder's feeds."""
+    curated = SeasonStore(spark, new_folder(spark, "curated"))
+    transform_season(DataFolder(spark, data_dir), curated, season)
+    return curated
+
+
 def _curate(curation: Curation, raw: SeasonStore | DataFolder, curated: SeasonStore, season: int) -> Outcome:
     absent = ()
     try:

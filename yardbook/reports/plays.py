@@ -12,6 +12,7 @@ from yardbook.operators.player_stats import ROLES, expand_roles, for_role
 from yardbook.operators.plays import current_plays
 from yardbook.operators.rosters import closing_entries
 from yardbook.operators.skew import lookup
+from yardbook.scratch import materialize
 
 DRIVE_ENDING_KICKS = ("punt", "field_goal")
 
@@ -24,7 +25,7 @@ def passer_receiver_pairs(plays: DataFrame) -> DataFrame:
     """Targets, catches and yards of each passer and receiver per season, with the share of the passer's targets."""
     passer = ["season", "passer_player_id"]
     caught = is_set("complete_pass")
-    pairs = (
+    pairs = materialize(
         drop_null_keys(plays.where(is_set("pass_attempt")), [*passer, "receiver_player_id"])
         .groupBy(*passer, "receiver_player_id")
         .agg(

@@ -53,23 +53,27 @@ class Database:
         return int(self.spark.read.format("jdbc").options(**self.options, query=query).load().first()[0])
 
 
-@contextmanager
-def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database given by the `spark.yardbook.jdbc.*` settings.
-
-    Without a URL, a single-process session gets an embedded in-memory database for the duration
-    of the block. Executors in other processes could not see one, so a cluster needs the URL.
-    """
+def configured_database(spark: SparkSession) -> Database:
+    """The database given by the `spark.yardbook.jdbc.*` settings, each of which is a JDBC option."""
     options = {
         name.removeprefix(SETTING_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTING_PREFIX)
     }
-    if "url" in options:
-        yield Database(spark, options)
-        return
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if "url" not in options:
         raise StorageError(f"set {SETTING_PREFIX}url to a database that every executor can reach")
+    return Database(spark, options)
+
+
+@contextmanager
+def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
+    """The configured database or, for a trial without one, an in-memory database that lasts for the block.
+
+    Executors in other processes could not see the latter, so only a single-process session gets it.
+    """
+    if spark.conf.get(f"{SETTING_PREFIX}url", None) or not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        yield configured_database(spark)
+        return
 
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -56,6 +56,7 @@ def read_feed(
 
     `renames` maps the provider's column names to the feed's. Parquet and ORC are read with the
     schema that they carry, CSV and JSON with the feed's declared one, so no type is ever guessed.
+    Parquet rosters without a `row_id` get their file and position in it, as merges go by source order.
     """
     renames = dict(renames or {})
     schema = None
@@ -64,7 +65,10 @@ def read_feed(
         declared = StructType.fromDDL(FEED_SCHEMAS[feed])
         schema = StructType([StructField(delivered_as.get(each.name, each.name), each.dataType) for each in declared])
     dialect = CSV_DIALECT if file_format == "csv" else {}
-    return read_files(spark, path, file_format, schema, {**dialect, **(options or {})}).withColumnsRenamed(renames)
+    rows = read_files(spark, path, file_format, schema, {**dialect, **(options or {})}).withColumnsRenamed(renames)
+    if feed == "rosters" and file_format == "parquet" and "row_id" not in rows.columns:
+        return rows.withColumn("row_id", F.format_string("%s#%012d", "_metadata.file_path", "_metadata.row_index"))
+    return rows
 
 
 class DataFolder:

@@ -28,7 +28,7 @@ def current_players(rosters: DataFrame, path: str) -> LiveJob:
     variant = [*PLAYER_COLUMNS, "season"]
 
     def winners(variants: DataFrame) -> DataFrame:
-        last = last_per_key(variants, ["player_id"], F.struct("season", "row_id"))
+        last = last_per_key(variants, ["player_id"], ["season", "row_id"])
         return with_text_defaults(last.withColumn("full_name", full_name())).select(*STG_PLAYERS.columns, "season", "row_id")
 
     return maintain_from_details(

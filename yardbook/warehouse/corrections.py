@@ -13,7 +13,7 @@ from yardbook.functions.dates import in_utc
 from yardbook.functions.text import names_of_true, nulls_last
 from yardbook.operators.columns import keys_as_text
 from yardbook.operators.rows import repeat_rows
-from yardbook.session import concurrently
+from yardbook.scratch import materialize
 from yardbook.sources.table import Table
 from yardbook.warehouse.merges import merge_player_games
 from yardbook.warehouse.spec import CREATED_AT, UPDATED_AT
@@ -40,27 +40,24 @@ STANDARD_SCORING = {
 Weights = Mapping[str, Decimal | float | int | str]
 
 
-def apply_stat_lines(warehouse: Warehouse, lines: DataFrame, quarantine: Table, now: datetime) -> Change:
+def apply_stat_lines(warehouse: Warehouse, lines: DataFrame, quarantine: Table, now: datetime | None = None) -> Change:
     """Merge hand-typed lines into the player-game facts; of a player's lines for a game the last wins.
 
-    Unlike a load, a bad line does not stop the others: it replaces the contents of `quarantine`,
-    as typed and with its `reasons`.
+    Unlike in a load, a bad line does not stop the others. The bad lines replace the contents of
+    `quarantine`, as typed and with their `reasons`.
     """
     key = FACT_PLAYER_GAME.key
     faults = {f"no_{name}": F.col(name).isNull() for name in key}
     faults |= {f"oversized_{name}": test for name, test in STG_PLAYER_GAME.violations(STG_PLAYER_GAME.columns).items()}
     parsed = with_whole_measures(keys_as_text(lines.withColumn("as_typed", F.struct(*lines.columns)), key))
-    judged = parsed.withColumn("reasons", names_of_true(faults))
-
-    def merge_sound_lines() -> Change:
-        sound = judged.where(F.col("reasons") == "").select("line_id", *STG_PLAYER_GAME.columns)
-        return merge_player_games(warehouse, warehouse.replace(STG_PLAYER_GAME, sound), now)
-
-    def set_aside_the_rest() -> DataFrame:
-        return quarantine.replace(judged.where(F.col("reasons") != "").select("as_typed.*", "reasons"))
-
-    change, _ = concurrently(warehouse.spark, [merge_sound_lines, set_aside_the_rest])
-    return warehouse.publish(change)
+    is_sound = F.col("reasons") == ""
+    # Stored before the split, or each of the two filters would parse every figure over again.
+    judged = materialize(
+        parsed.withColumn("reasons", names_of_true(faults)).withColumn("as_typed", F.when(~is_sound, F.col("as_typed")))
+    )
+    quarantine.replace(judged.where(~is_sound).select("as_typed.*", "reasons"))
+    sound = judged.where(is_sound).select("line_id", *STG_PLAYER_GAME.columns)
+    return warehouse.publish(merge_player_games(warehouse, sound, in_utc(now)))
 
 
 def without_rerun_injuries(stored: DataFrame) -> DataFrame:
@@ -87,7 +84,7 @@ def fantasy_points(weights: Weights) -> Column:
     return sum(terms, F.lit(0)).try_cast(FACT_PLAYER_GAME["fantasy_points"].type)
 
 
-def rescore(warehouse: Warehouse, now: datetime, weights: Weights = STANDARD_SCORING) -> DataFrame:
+def rescore(warehouse: Warehouse, weights: Weights = STANDARD_SCORING, now: datetime | None = None) -> DataFrame:
     """Publish the player-game facts with fantasy points computed afresh, and return them."""
     points = fantasy_points(weights)
     updated_at = F.when(points.eqNullSafe(F.col("fantasy_points")), F.col(UPDATED_AT)).otherwise(F.lit(in_utc(now)))

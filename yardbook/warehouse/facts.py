@@ -49,13 +49,14 @@ def player_teams_and_fumbles(plays: DataFrame) -> DataFrame:
     key = list(PLAYER_GAME_KEY)
     ballots = (
         named_players(drop_null_keys(plays, ["game_id"]), [*BALL_HANDLERS, "fumbler_player_id"])
-        .groupBy(*key, "posteam_id", "defteam_id")
-        .agg(F.count("*").alias("votes"), F.count_if(F.col("fumbler_player_id") == F.col("player_id")).alias("fumbles"))
+        .groupBy(*key, "posteam_id", "defteam_id", (F.col("fumbler_player_id") == F.col("player_id")).alias("fumbled"))
+        .count()
         .repartition(*key)
     )
 
     def tally(team: str) -> DataFrame:
-        return ballots.groupBy(*key, team).agg(F.sum("votes").alias("votes"), F.sum("fumbles").alias("fumbles"))
+        fumbles = F.sum(F.when(F.col("fumbled"), F.col("count")).otherwise(0))
+        return ballots.groupBy(*key, team).agg(F.sum("count").alias("votes"), fumbles.alias("fumbles"))
 
     def winner(candidate: Column) -> Column:
         return F.min_by(candidate, F.when(candidate.isNotNull(), F.struct(-F.col("votes"), candidate)))
@@ -63,7 +64,7 @@ def player_teams_and_fumbles(plays: DataFrame) -> DataFrame:
     own = tally("posteam_id").groupBy(*key).agg(winner(F.col("posteam_id")).alias("team_id"))
     return (
         tally("defteam_id")
-        .join(own, key)
+        .join(own.hint("merge"), key)
         .groupBy(*key, "team_id")
         .agg(winner(F.nullif("defteam_id", "team_id")).alias("opponent_team_id"), F.sum("fumbles").alias("fumbles"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +12,12 @@ from yardbook.operators import rosters
 from yardbook.operators.rows import union_by_name
 from yardbook.plans.transform import CURRENT_SEASON, curate_injuries, curate_player_games
 from yardbook.scratch import new_folder
-from yardbook.session import concurrently, literal_rows
-from yardbook.sources.database import configured_database
+from yardbook.session import literal_rows
+from yardbook.sources.database import configured_or_embedded
 from yardbook.sources.feeds import DataFolder, read_dataset
 from yardbook.sources.table import Table
 from yardbook.warehouse import corrections, dimensions, facts, merges, staging
-from yardbook.warehouse.spec import CREATED_AT, UPDATED_AT, TableSpec
+from yardbook.warehouse.spec import CREATED_AT, UPDATED_AT
 from yardbook.warehouse.tables import (
     DIM_DATE,
     DIM_GAME,
@@ -32,7 +31,7 @@ from yardbook.warehouse.tables import (
     STG_PLAYER_GAME,
     STG_PLAYERS,
 )
-from yardbook.warehouse.workspace import AS_OF, STORED_DATASETS, empty_warehouse, stored_warehouse
+from yardbook.warehouse.workspace import AS_OF, copy_stored_tables, empty_warehouse, stored_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,11 +52,7 @@ DATABASE_WRITES = (
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the eleven tables, copy the stored rows into them and list them."""
     warehouse = empty_warehouse(spark)
-
-    def copy(spec: TableSpec, dataset: str) -> None:
-        warehouse.replace(spec, spec.typed(read_dataset(spark, data_dir, dataset)))
-
-    concurrently(spark, (partial(copy, spec, dataset) for spec, dataset in STORED_DATASETS.items()))
+    copy_stored_tables(warehouse, data_dir)
     return warehouse.describe()
 
 
@@ -99,7 +94,7 @@ def stage_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
         STG_INJURIES: prepare_injuries(spark, data_dir),
     }
     outcomes = []
-    with configured_database(spark) as database:
+    with configured_or_embedded(spark) as database:
         for write_no, (spec, mode) in enumerate(DATABASE_WRITES, start=1):
             try:
                 database.write(batches[spec], spec.name, mode)
@@ -177,7 +172,7 @@ def score_fantasy_points(
     spark: SparkSession, data_dir: str, weights: corrections.Weights = corrections.STANDARD_SCORING
 ) -> DataFrame:
     """Fill in the fantasy points of every stored line."""
-    scored = corrections.rescore(stored_warehouse(spark, data_dir), AS_OF, weights)
+    scored = corrections.rescore(stored_warehouse(spark, data_dir), weights, AS_OF)
     return scored.select(*FACT_PLAYER_GAME.key, "fantasy_points")
 
 

@@ -175,5 +175,7 @@ ALL_TABLES = (
     META_RUN_STATE,
 )
 
+STAGING_TABLES = (STG_PLAYERS, STG_PLAYER_GAME, STG_INJURIES)
+
 # The tables that a load changes, in the order in which it publishes them.
 LOADED_TABLES = (DIM_PLAYER, FACT_PLAYER_GAME, FACT_PLAYER_INJURY, META_RUN_STATE)

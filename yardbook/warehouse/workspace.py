@@ -1,13 +1,17 @@
-"""Throwaway warehouses for running a job against a data folder without changing that folder."""
+"""Warehouses set up from a data folder, which itself is never changed."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from yardbook.operators.columns import select_required
 from yardbook.scratch import new_folder
+from yardbook.session import concurrently
 from yardbook.sources.feeds import DataFolder
+from yardbook.warehouse.spec import TableSpec
 from yardbook.warehouse.store import Warehouse
 from yardbook.warehouse.tables import DIM_PLAYER, FACT_PLAYER_GAME, FACT_PLAYER_INJURY, META_RUN_STATE
 
@@ -23,6 +27,16 @@ STORED_DATASETS = {
 }
 
 
+def copy_stored_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Replace the four loaded tables by copies of the data folder's stored datasets, repeats included."""
+    data = DataFolder(warehouse.spark, data_dir)
+
+    def copy(spec: TableSpec, dataset: str) -> None:
+        warehouse.replace(spec, spec.typed(select_required(data.read(dataset), spec.columns)))
+
+    concurrently(warehouse.spark, (partial(copy, spec, dataset) for spec, dataset in STORED_DATASETS.items()))
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse without rows, in the shared working folder."""
     return Warehouse(spark, new_folder(spark, "warehouse")).create()
