@@ -101,8 +101,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].is_null().equals(expected[name].is_null()), f"the nulls of {name} differ"
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
         elif not actual[name].equals(expected[name]):
-            differing = next(pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name])
-            raise AssertionError(f"{name} differs: got {differing[0]}, expected {differing[1]}")
+            rows = zip(actual.to_pylist(), expected.to_pylist())
+            got, wanted = next((got, wanted) for got, wanted in rows if got[name] != wanted[name])
+            raise AssertionError(f"{name} differs: got {got}, expected {wanted}")
 
 
 def executed_plan(rows: DataFrame, final: bool = True) -> str:

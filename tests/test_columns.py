@@ -13,6 +13,8 @@ from yardbook.errors import MissingColumns
 from yardbook.functions import dates, numbers, text
 from yardbook.operators import columns
 
+JUNK = ("abc", "1d", "1f", "0x10", "NaN", "inf", "1e999", "1,024", "\uff17", "7\n", "-", "", None)
+
 # Made-up figures as typed, as a nullable number and as a count.
 TYPED = [
     ("12", 12.0, 12),
@@ -26,7 +28,7 @@ TYPED = [
     ("99999999999", 99999999999.0, 99999999999),
     ("9223372036854775808", 2.0**63, 0),
     ("-9223372036854775808", -(2.0**63), -(2**63)),
-    *((junk, None, 0) for junk in ("abc", "1d", "1f", "0x10", "NaN", "inf", "1e999", "1,024", "\uff17", "7\n", "-", "", None)),
+    *((junk, None, 0) for junk in JUNK),
 ]
 
 

@@ -74,7 +74,8 @@ def test_a_saved_model_scores_rows_without_the_library(spark, sample_dir, tmp_pa
 @pytest.mark.parametrize("outcomes", [[], [1] * 50], ids=["no rows", "one outcome"])
 def test_a_model_can_be_fitted_on_next_to_nothing(spark, outcomes):
     def throws(completed: list[int]):
-        rows = [{"feed_id": no, "pass_attempt": 1, "complete_pass": c, "air_yards": 5} for no, c in enumerate(completed)]
+        short_pass = {"pass_attempt": 1, "air_yards": 5}
+        rows = [{"feed_id": no, "complete_pass": caught, **short_pass} for no, caught in enumerate(completed)]
         return completions.throws(frame(spark, schemas.PLAYS, rows))
 
     (row,) = predict(completions.fit(throws(outcomes)), throws([0]), "chance").collect()
@@ -95,7 +96,7 @@ def test_the_spans_around_a_report_include_their_far_ends(spark):
         "at the report": [reported, utc(2025, 1, 22, 12, 0, 0, 1)],
         "too long ago": [utc(2025, 1, 1, 11, 59, 59), utc(2025, 1, 16)],
     }
-    lineups = [{"offense_players": f"x;{name};", "played_at": at} for name, times in appearances.items() for at in times]
+    lineups = [{"offense_players": f"x;{name};", "played_at": at} for name in appearances for at in appearances[name]]
     reports = [{"player_id": name, "reported_at": reported} for name in (*appearances, None)] * 2
     cases = availability.cases(frame(spark, schemas.INJURIES, reports), frame(spark, schemas.PLAYS, lineups))
     assert bag(cases, "player_id", "played") == bag([("at both ends", 1), ("at the report", 0)])
@@ -108,7 +109,8 @@ def test_each_snap_knows_its_points_and_the_next_score(spark):
     rows = [{"game_id": "G", **dict(zip(columns, row))} for row in home_touchdown + punts_and_a_last_kick]
     schema = "game_id string, season int, home_team_id bigint, away_team_id bigint, home_score int, away_score int"
     snaps = expected_points.snaps(frame(spark, schemas.PLAYS, rows), frame(spark, schema, [("G", 2024, 1, 2, 7, 3)]))
-    assert bag(snaps, "play_no", "points", "next_score") == bag([(1, 0, 7), (2, 7, 7), (4, 0, 3), (5, 0, -3), (6, 3, 3)])
+    expected = [(1, 0, 7), (2, 7, 7), (4, 0, 3), (5, 0, -3), (6, 3, 3)]
+    assert bag(snaps, "play_no", "points", "next_score") == bag(expected)
 
 
 def test_expected_points_hold_up_in_a_later_season_and_reward_the_right_plays(spark, sample_dir):
@@ -117,7 +119,8 @@ def test_expected_points_hold_up_in_a_later_season_and_reward_the_right_plays(sp
     model = expected_points.fit(snaps.where(F.col("season") < 2025))
     valued = expected_points.with_points_added(model, snaps.where(F.col("season") == 2025))
     events = run_sql(f"SELECT * FROM ({definition('latest_play_versions')})", sample_dir).to_pandas()
-    held_out = valued.select("game_id", "play_no", "next_score", "expected_points", "points_added").toPandas().merge(events)
+    values = valued.select("game_id", "play_no", "next_score", "expected_points", "points_added")
+    held_out = values.toPandas().merge(events)
     assert ((held_out.next_score - held_out.expected_points) ** 2).mean() < 0.95 * held_out.next_score.var()
     assert abs(held_out.points_added.mean()) < 0.1
     assert held_out.points_added[held_out.pass_touchdown == 1].mean() > 1
@@ -126,8 +129,9 @@ def test_expected_points_hold_up_in_a_later_season_and_reward_the_right_plays(sp
 
 @either_data
 def test_style_clusters_are_compact_and_settled(spark, request, data):
-    players = queries.player_style_clusters(spark, request.getfixturevalue(data)).toArrow()
-    assert_same_table(players.drop_columns("cluster"), run_sql(definition("player_usage"), request.getfixturevalue(data)))
+    data_dir = request.getfixturevalue(data)
+    players = queries.player_style_clusters(spark, data_dir).toArrow()
+    assert_same_table(players.drop_columns("cluster"), run_sql(definition("player_usage"), data_dir))
     usage, cluster = players.select(list(profiles.USAGE)).to_pandas(), players["cluster"].to_numpy()
     scaled = (usage - usage.mean()) / usage.std()
     centres = scaled.groupby(cluster).mean()

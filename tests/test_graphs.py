@@ -80,7 +80,8 @@ def test_elo_ratings_equal_a_loop(spark, max_rows_per_task):
         for teams, n_games in leagues
         for _ in range(n_games)
     ]
-    games += [games[0], (2023, 2, 5, 5, 1, 0), (None, 2, 1, 20, 1, 0), (2023, 2, 1, None, 1, 0), (2023, 2, 1, 2, 1, None)]
+    games += [games[0], (2023, 2, 5, 5, 1, 0), (None, 2, 1, 20, 1, 0)]
+    games += [(2023, 2, 1, None, 1, 0), (2023, 2, 1, 2, 1, None)]
     assert_elo(elo_ratings(frame(spark, GAMES, games), max_rows_per_task), games)
 
 

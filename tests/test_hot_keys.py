@@ -15,7 +15,8 @@ from yardbook.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup
 
 
 def a_third_hot(spark, n_rows: int):
-    return spark.range(n_rows, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    return spark.range(n_rows, numPartitions=8).withColumn("key", key)
 
 
 def largest_partition(rows, witness: str) -> int:

@@ -92,7 +92,7 @@ def test_unreadable_injuries_are_passed_over_without_reusing_staged_ones(raw, cu
 
 
 @pytest.mark.parametrize("n_published", range(len(LOADED_TABLES)))
-def test_a_load_that_stopped_before_any_table_is_resumed_by_running_it_again(raw, curated, warehouse, feeds, n_published):
+def test_a_load_that_stopped_anywhere_is_resumed_by_running_it_again(raw, curated, warehouse, feeds, n_published):
     class Dying(Warehouse):
         def publish(self, change):
             if change.table is LOADED_TABLES[n_published]:

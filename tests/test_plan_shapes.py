@@ -39,7 +39,8 @@ def test_leaders_are_picked_without_sorting_the_table(data):
 
 def test_lookups_filter_at_the_scan(data):
     lines = data.read("stored_player_games")
-    assert "EqualTo(game_id,G1)" in executed_plan(lookups.box_scores(lines, data.read("stored_players"), "G1"), final=False)
+    box_score = lookups.box_scores(lines, data.read("stored_players"), "G1")
+    assert "EqualTo(game_id,G1)" in executed_plan(box_score, final=False)
     assert "LessThanOrEqual(date_key,20230101)" in executed_plan(lookups.games_between(lines, 20220101, 20230101))
 
 

@@ -33,8 +33,9 @@ def test_a_table_can_be_replaced_by_a_result_read_from_it(spark, table):
 
 def test_a_failed_write_leaves_the_former_rows(spark, table):
     table.replace(spark.range(3))
+    failing = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("disk on fire"))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(99).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("disk on fire"))))
+        table.replace(spark.range(99).select(failing.alias("id")))
     assert Table(spark, table.path).read().count() == 3
 
 
@@ -92,7 +93,8 @@ CSV_HEADER = "athlete,season,week,injury_type,status,practice_status,team_id,rep
 
 def test_csv_text_survives_exactly(spark, tmp_path):
     # Made-up reports with every character that tends to get lost in CSV.
-    texts = ["a,b", 'say "when"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", " padded ", "膝", "", "null"]
+    texts = ["a,b", 'say "when"', '"', '""', "back\\slash\\", '\\"']
+    texts += ["two\nlines", "two\r\nlines", " padded ", "膝", "", "null"]
     quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
     lines = [f"#7,2024,03,{field},,{field},,2024-11-05T16:45:00.000001Z,2024" for field in quoted]
     (tmp_path / "reports.csv").write_bytes("\n".join([CSV_HEADER, *lines]).encode())

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import bag, frame, utc
-from yardbook.errors import BatchRefused, MissingColumns
+from yardbook.errors import BatchRefused, MissingColumns, TableExists
 from yardbook.operators.rosters import player_dimension
 from yardbook.sources.table import Table
 from yardbook.warehouse import corrections, dimensions, merges, staging
@@ -57,6 +57,15 @@ def test_key_defaults_and_limits_are_recorded_with_the_table(warehouse):
     assert recorded["max_lengths"]["abbreviation"] == 10
 
 
+def test_staging_follows_its_mode_and_an_empty_batch_leaves_no_earlier_rows(spark, warehouse):
+    batch = frame(spark, "player_id string, week double", [("a", 3.5)])
+    warehouse.stage(STG_INJURIES, batch, "fail")
+    assert bag(warehouse.stage(STG_INJURIES, batch.select("week", "player_id"), "append")) == bag([("a", 3.5)] * 2)
+    with pytest.raises(TableExists):
+        warehouse.stage(STG_INJURIES, batch, "fail")
+    assert warehouse.stage(STG_INJURIES, batch.limit(0)).count() == 0
+
+
 def test_rosters_overwrite_their_columns_and_spare_the_rest(warehouse):
     store(
         warehouse,
@@ -204,8 +213,10 @@ def test_fantasy_points_follow_the_given_weights_and_leave_the_measures(warehous
 
 
 def test_loading_the_game_dimension_again_changes_nothing(spark, warehouse):
-    games = frame(spark, "game_id string, season int, venue string", [("G1", 99_999, "v" * 200), ("G" * 21, 2024, None)])
-    plays = frame(spark, "game_id string, season int, week int, game_date date", [("G1", 1, 1, None), ("G2", 7, 300, None)])
+    scheduled = [("G1", 99_999, "v" * 200), ("G" * 21, 2024, None)]
+    played = [("G1", 1, 1, None), ("G2", 7, 300, None)]
+    games = frame(spark, "game_id string, season int, venue string", scheduled)
+    plays = frame(spark, "game_id string, season int, week int, game_date date", played)
     for now in (T0, T1):
         warehouse.publish(dimensions.merge_games(warehouse, games, plays, now))
         assert bag(warehouse.read(DIM_GAME), "game_id", "season", "week", "venue", "created_at") == bag(

@@ -86,7 +86,9 @@ def _create(home: Home, args: argparse.Namespace) -> DataFrame:
 
 def _load(home: Home, args: argparse.Namespace) -> DataFrame:
     """load a curated season into the warehouse"""
-    report = load_season(home.curated, home.warehouse, args.season, skip_injuries=args.skip_injuries, legacy=args.legacy)
+    report = load_season(
+        home.curated, home.warehouse, args.season, skip_injuries=args.skip_injuries, legacy=args.legacy
+    )
     if report.error:
         raise report.error
     return report.summary(home.warehouse)

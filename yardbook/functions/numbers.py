@@ -64,9 +64,8 @@ def clamp(number: Column | str, integer_type: str) -> Column:
     """The number truncated toward zero and held within an integer type's range. Null stays null."""
     lowest, highest = INTEGER_RANGES[integer_type]
     number = as_column(number)
-    return F.when(number <= lowest, lowest).when(number >= highest, highest).otherwise(
-        number.cast("bigint")
-    ).cast(integer_type)
+    held = F.when(number <= lowest, lowest).when(number >= highest, highest).otherwise(number.cast("bigint"))
+    return held.cast(integer_type)
 
 
 def whole_or_zero(number: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def names_of_true(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def differing_fields(one: str, other: str, fields: Iterable[str]) -> Column:
+    """The names of the fields in which two struct columns differ, joined by commas. Null equals only null."""
+    return names_of_true({name: ~F.col(one)[name].eqNullSafe(F.col(other)[name]) for name in fields})
+
+
 def nulls_last(*values: Column | str) -> list[Column]:
     """Struct fields that make `min` order by the values with nulls last; by itself it puts them first."""
     return [field for value in map(as_column, values) for field in (value.isNull(), value)]

@@ -53,7 +53,10 @@ def cases(reports: DataFrame, plays: DataFrame) -> DataFrame:
     return (
         lookup(around, weekly, ["player_id", "week_no"], "inner")
         .groupBy(*case, *labels)
-        .agg(appears(-micros(WEEKS_BACK * WEEK), 0).alias("in_use"), appears(1, micros(WEEK)).cast("int").alias("played"))
+        .agg(
+            appears(-micros(WEEKS_BACK * WEEK), 0).alias("in_use"),
+            appears(1, micros(WEEK)).cast("int").alias("played"),
+        )
         .where("in_use")
         .drop("in_use")
     )

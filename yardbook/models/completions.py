@@ -20,7 +20,8 @@ def throws(plays: DataFrame) -> DataFrame:
     """Each message, once, about a pass of known depth and outcome; `completed` is 0 or 1."""
     known = is_set("pass_attempt") & F.col("complete_pass").isin(0, 1) & without_nan("air_yards").isNotNull()
     completed = F.col("complete_pass").cast("int").alias("completed")
-    return plays.where(known).select("feed_id", "season", "air_yards", "down", "ydstogo", "yardline_100", completed).distinct()
+    situation = ("air_yards", "down", "ydstogo", "yardline_100")
+    return plays.where(known).select("feed_id", "season", *situation, completed).distinct()
 
 
 def fit(training: DataFrame) -> PipelineModel:

@@ -71,7 +71,10 @@ def snaps(plays: DataFrame, games: DataFrame) -> DataFrame:
         .withColumn("swing", F.greatest(F.least("swing", F.lit(LARGEST_SCORE)), F.lit(-LARGEST_SCORE)))
     )
     scored = looking_ahead(linked, "next_swing", running.latest_known(F.when(F.col("swing") != 0, F.col("swing"))))
-    outcome = {"points": F.col("side") * F.col("swing"), "next_score": F.col("side") * F.coalesce("next_swing", F.lit(0))}
+    outcome = {
+        "points": F.col("side") * F.col("swing"),
+        "next_score": F.col("side") * F.coalesce("next_swing", F.lit(0)),
+    }
     return materialize(scored.withColumns(outcome).drop("home_lead", "final_lead", "swing", "next_swing"))
 
 
@@ -85,7 +88,8 @@ def with_points_added(model: PipelineModel, snap_rows: DataFrame) -> DataFrame:
     before = predict(model, snap_rows, "expected_points").select(F.struct("*").alias("snap"), "following.*")
     left_behind = F.when(F.col("side").isNotNull(), F.col("worth") * F.col("side") * F.col("snap.side")).otherwise(0)
     after = F.when(F.col("snap.points") != 0, F.col("snap.points")).otherwise(left_behind)
-    return predict(model, before, "worth").select("snap.*", (after - F.col("snap.expected_points")).alias("points_added"))
+    added = after - F.col("snap.expected_points")
+    return predict(model, before, "worth").select("snap.*", added.alias("points_added"))
 
 
 def player_credit(valued: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yardbook.models.regression import fit_probability
 from yardbook.models.situations import FIELD_POSITION, SECONDS_LEFT, bounded
+from yardbook.operators.skew import lookup
 
 # Whole minutes and ten-yard zones keep the number of distinct situations bounded.
 _MINUTES_LEFT = f"ceil({SECONDS_LEFT} / 60)"
@@ -24,15 +25,15 @@ def decided_plays(plays: DataFrame, games: DataFrame) -> DataFrame:
     messages = plays.select(
         "feed_id", "game_id", "posteam_id", "score_differential", "game_seconds_remaining", "yardline_100"
     )
-    results = games.where(F.col("home_score") != F.col("away_score")).select(
-        "game_id", "season", "home_team_id", "away_team_id", (F.col("home_score") > F.col("away_score")).alias("home_won")
-    )
-    is_home, is_away = (F.col("posteam_id") == F.col(side) for side in ("home_team_id", "away_team_id"))
+    home_won = (F.col("home_score") > F.col("away_score")).alias("home_won")
+    decided = games.where(F.col("home_score") != F.col("away_score"))
+    results = decided.select("game_id", "season", "home_team_id", "away_team_id", home_won)
+    is_home, is_away = ((F.col("posteam_id") == F.col(f"{side}_team_id")).eqNullSafe(True) for side in ("home", "away"))
+    won = (is_home == F.col("home_won")).cast("int")
     return (
-        messages.join(results, "game_id")
-        .withColumn("is_home", is_home.eqNullSafe(True))
-        .where(F.col("is_home") != is_away.eqNullSafe(True))
-        .select(*messages.columns, "season", "is_home", (F.col("is_home") == F.col("home_won")).cast("int").alias("won"))
+        lookup(messages, results, ["game_id"], "inner")
+        .where(is_home != is_away)
+        .select(*messages.columns, "season", is_home.alias("is_home"), won.alias("won"))
         .distinct()
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardbook.operators.skew import find_hot_keys, lookup
 from yardbook.scratch import materialize
+from yardbook.session import n_tasks
 
 ITERATIONS_PER_PLAN = 5
 
@@ -65,7 +66,7 @@ def propagate(edges: DataFrame, start: float, iterations: int, constant: float =
     edges = materialize(edges.select(F.col("source").alias("node"), "target", "weight", "bias"))
     is_hot = find_hot_keys(edges, ["node"])
     if is_hot is not None:
-        n_lanes = F.when(is_hot, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+        n_lanes = F.when(is_hot, n_tasks(edges.sparkSession)).otherwise(1)
         edges = edges.withColumn("lane", F.pmod(F.hash("target"), n_lanes))
 
     def gathered(weighted: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from yardbook.operators.skew import lookup
 from yardbook.scratch import materialize
+from yardbook.session import n_tasks
 
 POINTS_PER_CELL = 2000
 _QUANTILES = [step / 8 for step in range(1, 8)]
@@ -129,11 +130,11 @@ def _search(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     schema = StructType(
         [StructField("id", id_type), StructField("neighbour", id_type), StructField("distance", DoubleType())]
     )
-    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def by_cell(rows: DataFrame):
+    def by_cell(rows: DataFrame) -> GroupedData:
+        """Both sides may stem from one DataFrame, so each gets its own copies of the columns."""
         fresh = rows.select(*(F.col(name).alias(name) for name in ("cell", "id", "vector")))
-        return fresh.repartition(n_tasks, "cell").groupBy("cell")
+        return fresh.repartition(n_tasks(rows.sparkSession), "cell").groupBy("cell")
 
     return by_cell(queries).cogroup(by_cell(points)).applyInArrow(_cell_search(k), schema)
 

@@ -15,13 +15,9 @@ BALL_HANDLERS = ("passer_player_id", "rusher_player_id", "receiver_player_id")
 
 
 def current_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of each play's current version: its delivery with the highest feed_id.
-
-    Deliveries with equal feed_id are copies, so each column can be picked on its own. With numbers
-    alone that keeps the aggregation hashed instead of sorted.
-    """
-    identified = drop_null_keys(plays, PLAY_KEY)
-    return identified.groupBy(*PLAY_KEY).agg(*(F.max_by(name, "feed_id").alias(name) for name in columns))
+    """The given columns of each play's current version: its delivery with the highest feed_id."""
+    latest = F.max_by(F.struct(*columns), "feed_id").alias("latest")
+    return drop_null_keys(plays, PLAY_KEY).groupBy(*PLAY_KEY).agg(latest).select(*PLAY_KEY, "latest.*")
 
 
 def current_plays_with_counts(plays: DataFrame) -> DataFrame:

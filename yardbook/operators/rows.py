@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yardbook.session import n_tasks
+
 COPIES_PER_BLOCK = 10_000
 
 
@@ -35,7 +37,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     many = (
         rows.where(n_copies > COPIES_PER_BLOCK)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), n_copies.cast("bigint"), F.lit(COPIES_PER_BLOCK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_first")
+        .repartition(n_tasks(rows.sparkSession), *rows.columns, "_first")
     )
     last = F.least(F.col("_first") + (COPIES_PER_BLOCK - 1), n_copies)
     return few.unionByName(many).withColumn("copy_no", F.explode(F.sequence("_first", last))).drop(times, "_first")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from yardbook.functions import as_column
 from yardbook.operators.skew import find_hot_keys, lookup
 from yardbook.scratch import materialize
+from yardbook.session import n_tasks
 
 
 @dataclass(frozen=True)
@@ -145,9 +146,9 @@ def with_figures(
 def _in_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], figures: Mapping[str, Figure]
 ) -> DataFrame:
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = rows.repartitionByRange(n_tasks(rows.sparkSession), *key, *order)
     # Range bounds come from sampling, so the slices are stored before two branches rely on them.
-    sliced = materialize(rows.repartitionByRange(n_tasks, *key, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
 
     inside = Window.partitionBy(*key, "_slice").orderBy(*order)
     across = Window.partitionBy(*key).orderBy("_slice")

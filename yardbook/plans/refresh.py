@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.dates import EPOCH, in_utc, micros
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.player_stats import player_game_stats
+from yardbook.operators.skew import lookup
 from yardbook.scratch import materialize
 from yardbook.sources.table import Table
 from yardbook.warehouse.spec import season_part
@@ -30,17 +33,25 @@ def refresh_player_games(table: Table, plays: DataFrame) -> DataFrame:
     table, with `refreshed` true on the rows that this run computed.
     """
     current = table.current()
-    arrived = F.unix_micros("received_at")
     cut_off = current.properties.get("cut_off_micros")
     recent = plays if cut_off is None else plays.where(F.col("received_at") >= F.timestamp_micros(F.lit(cut_off)))
-    touched = materialize(drop_null_keys(recent, ["game_id"]).groupBy("game_id").agg(F.max(arrived).alias("arrived")))
-    last_arrivals = dict(touched.groupBy(season_part()).max("arrived").collect())
-
-    lines = _marked(player_game_stats(plays.join(touched, "game_id", "left_semi")), current.number + 1)
-    untouched = current.segments_outside(last_arrivals)
+    last_arrival = F.max(F.unix_micros("received_at")).alias("arrived")
+    touched = materialize(drop_null_keys(recent, ["game_id"]).groupBy("game_id").agg(last_arrival))
+    seasons = (
+        touched.groupBy(season_part().alias("part"))
+        .agg(F.min("game_id").alias("first"), F.max("game_id").alias("last"), F.max("arrived").alias("arrived"))
+        .collect()
+    )
+
+    # The range of touched ids in each season lets the scan skip the files of other weeks.
+    in_range = reduce(operator.or_, (F.col("game_id").between(row.first, row.last) for row in seasons), F.lit(False))
+    their_plays = lookup(plays.where(in_range), touched, ["game_id"], "left_semi")
+    lines = _marked(player_game_stats(their_plays), current.number + 1)
+
+    untouched = current.segments_outside({row.part for row in seasons})
     stored = table.scan((each for each in current.segments if each not in untouched), lines.schema)
-    written = table.write(stored.join(touched, "game_id", "left_anti").unionByName(lines), season_part())
-    advanced = max(last_arrivals.values(), default=cut_off)
+    written = table.write(lookup(stored, touched, ["game_id"], "left_anti").unionByName(lines), season_part())
+    advanced = max((row.arrived for row in seasons), default=cut_off)
     table.publish(current.successor(lines.schema, [*untouched, *written], cut_off_micros=advanced))
     return table.read().withColumn("refreshed", F.col("run_no") == current.number + 1).drop("run_no")
 

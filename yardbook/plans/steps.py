@@ -17,16 +17,23 @@ from yardbook.operators.player_stats import PLAYER_GAME_KEY, ROLES
 from yardbook.operators.rosters import PLAYER_COLUMNS
 from yardbook.operators.rows import last_per_key, union_by_name
 from yardbook.plans.load import JOB_NAME
-from yardbook.plans.transform import CURRENT_SEASON, INJURY_COLUMNS, curate_player_games
+from yardbook.plans.transform import CURRENT_SEASON, INJURY_COLUMNS, curate_injuries, curate_player_games
 from yardbook.scratch import new_folder
 from yardbook.session import literal_rows
-from yardbook.sources.feeds import DataFolder, read_dataset
+from yardbook.sources.feeds import DataFolder, read_dataset, seasons_in
 from yardbook.sources.seasons import SeasonStore
 from yardbook.warehouse import merges, staging
-from yardbook.warehouse.spec import CREATED_AT, UPDATED_AT
 from yardbook.warehouse.queries import prepare_injuries, prepare_players, upsert_players
-from yardbook.warehouse.tables import DIM_PLAYER, FACT_PLAYER_INJURY, LOADED_TABLES, MEASURES, STAGED_MEASURES
-from yardbook.warehouse.workspace import AS_OF, stored_warehouse
+from yardbook.warehouse.spec import CREATED_AT, UPDATED_AT
+from yardbook.warehouse.tables import (
+    DIM_PLAYER,
+    FACT_PLAYER_INJURY,
+    LOADED_TABLES,
+    MEASURES,
+    STAGED_MEASURES,
+    STG_INJURIES,
+)
+from yardbook.warehouse.workspace import AS_OF, empty_warehouse, stored_warehouse
 
 
 def scan_parquet(spark: SparkSession, data_dir: str, dataset: str = "rosters") -> DataFrame:
@@ -47,10 +54,13 @@ def scan_optional(
 ) -> DataFrame:
     """The row count of each input: null for an absent optional one, while an absent required one raises."""
     data = DataFolder(spark, data_dir)
-    absent = [name for name in optional if not data.has(name)]
-    counts = (data.read(name).select(F.lit(name), F.count("*")) for name in (*required, *optional) if name not in absent)
-    skipped = literal_rows(spark, [(name, None) for name in absent], "dataset string, n_rows bigint")
-    return union_by_name([skipped, *(count.toDF(*skipped.columns) for count in counts)])
+
+    def counted(name: str) -> DataFrame:
+        if name in optional and not data.has(name):
+            return literal_rows(spark, [(name, None)], "dataset string, n_rows bigint")
+        return data.read(name).select(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
+
+    return union_by_name(map(counted, (*required, *optional)))
 
 
 def downcast_floats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +77,15 @@ def write_curated(spark: SparkSession, data_dir: str, season: int = CURRENT_SEAS
     return curated.read_season("player_game", season)
 
 
+def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather each season's cleaned injury reports in one staging table by appending them in turn."""
+    warehouse, data = empty_warehouse(spark, STG_INJURIES), DataFolder(spark, data_dir)
+    for season in sorted(seasons_in(data.read("injuries"), "injuries") | {CURRENT_SEASON}):
+        batch = staging.prepare_injuries(curate_injuries(data.read_season("injuries", season)))
+        warehouse.stage(STG_INJURIES, batch, "append")
+    return warehouse.read(STG_INJURIES)
+
+
 def project_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five roster columns that the player dimension cannot do without."""
     return columns.select_required(read_dataset(spark, data_dir, "rosters"), PLAYER_COLUMNS)

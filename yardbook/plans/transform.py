@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ from yardbook.operators.columns import absent_columns, select_available
 from yardbook.operators.player_stats import play_columns, player_game_stats, with_date_key
 from yardbook.operators.rosters import PLAYER_COLUMNS, player_dimension
 from yardbook.scratch import new_folder
-from yardbook.session import concurrently
+from yardbook.session import concurrently, literal_rows
 from yardbook.sources.feeds import DataFolder
 from yardbook.sources.seasons import SeasonStore
 
@@ -72,6 +72,24 @@ def transform_season(
     return concurrently(curated.spark, (partial(_curate, each, raw, curated, season) for each in CURATIONS))
 
 
+def transform_seasons(
+    raw: SeasonStore | DataFolder, curated: SeasonStore, seasons: Sequence[int]
+) -> dict[int, list[Outcome]]:
+    """Transform several seasons side by side."""
+    runs = (partial(transform_season, raw, curated, season) for season in seasons)
+    return dict(zip(seasons, concurrently(curated.spark, runs)))
+
+
+def outcome_report(spark: SparkSession, outcomes: Mapping[int, Sequence[Outcome]]) -> DataFrame:
+    """The outcomes of `transform_seasons` as one row per season and dataset."""
+    rows = [
+        (season, each.dataset, each.status, each.n_rows, ",".join(each.absent_columns) or None)
+        for season, of_season in outcomes.items()
+        for each in of_season
+    ]
+    return literal_rows(spark, rows, "season int, dataset string, status string, n_rows bigint, missing_column string")
+
+
 def curated_season(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> SeasonStore:
     """A new curated zone in the shared working folder, made from one season of a data folder's feeds."""
     curated = SeasonStore(spark, new_folder(spark, "curated"))

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.functions.numbers import add_counts, fits, parse_number
-from yardbook.functions.text import full_name, names_of_true
+from yardbook.functions.text import differing_fields, full_name
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.player_stats import PLAYER_GAME_KEY, player_game_stats
 from yardbook.operators.skew import lookup
+from yardbook.warehouse.spec import UPDATED_AT
 from yardbook.warehouse.staging import MEASURE_ALIASES
 from yardbook.warehouse.tables import DIM_PLAYER, MEASURES, STAGED_MEASURES, STG_PLAYER_GAME, STG_PLAYERS, STORED_AS
 
@@ -72,7 +73,7 @@ def reconcile(stored: DataFrame, plays: DataFrame) -> DataFrame:
     shared_games = stored.select("game_id").distinct().join(computed.select("game_id").distinct(), "game_id")
     pairs = side(stored, "stored").join(side(computed, "plays"), list(PLAYER_GAME_KEY), "full")
     kind = F.when(F.col("plays").isNull(), "only_stored").when(F.col("stored").isNull(), "only_plays")
-    changed = names_of_true({name: ~F.col(f"stored.{name}").eqNullSafe(F.col(f"plays.{name}")) for name in measures})
+    changed = differing_fields("stored", "plays", measures)
     differences = pairs.select(
         *PLAYER_GAME_KEY,
         kind.otherwise("differs").alias("kind"),
@@ -80,3 +81,19 @@ def reconcile(stored: DataFrame, plays: DataFrame) -> DataFrame:
         (yards("plays") - yards("stored")).alias("yards_gap"),
     ).where(~F.col("changed").eqNullSafe(""))
     return lookup(differences, shared_games, ["game_id"], "left_semi")
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows 'added', 'removed' or 'altered' between two versions of a keyed table, and what `changed`.
+
+    A load stamps every row that it matches, so `updated_at` alone does not count as a change.
+    """
+    compared = [name for name in after.columns if name not in (*key, UPDATED_AT)]
+    old, new = (rows.select(*key, F.struct(*compared).alias(name)) for name, rows in (("old", before), ("new", after)))
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+    changed = F.when(kind.isNull(), differing_fields("old", "new", compared))
+    return (
+        old.join(new, list(key), "full")
+        .select(*key, kind.otherwise("altered").alias("kind"), changed.alias("changed"))
+        .where(~F.col("changed").eqNullSafe(""))
+    )

@@ -41,10 +41,8 @@ def persons(rosters: DataFrame) -> DataFrame:
     """
     entries = drop_null_keys(rosters, ["player_id"])
     by_code = _links(entries, {"code": _non_empty(F.col("registry_code"))})
-    by_name = _links(
-        entries,
-        {"first": _non_empty(folded("first_name")), "last": _non_empty(folded("last_name")), "born": F.col("birth_date")},
-    )
+    names = {name: _non_empty(folded(name)) for name in ("first_name", "last_name")}
+    by_name = _links(entries, {**names, "birth_date": F.col("birth_date")})
     members = connected_components(by_code.unionByName(by_name)).toDF("player_id", "person_id")
     sized = lookup(members, members.groupBy("person_id").agg(F.count("*").alias("n_ids")), ["person_id"])
     return (

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from yardbook.functions.numbers import is_set, without_nan
-from yardbook.functions.text import names_of_true
-from yardbook.operators.player_stats import PASSING, RECEIVING, ROLES, RUSHING
+from yardbook.functions.text import differing_fields, names_of_true
+from yardbook.operators import running
+from yardbook.operators.columns import drop_null_keys
+from yardbook.operators.player_stats import PASSING, RECEIVING, ROLES, RUSHING, play_columns
+from yardbook.operators.plays import PLAY_KEY
 from yardbook.operators.rows import union_by_name
+from yardbook.session import empty_rows
+from yardbook.sources.schemas import PLAYS
+from yardbook.sources.seasons import SeasonStore
 from yardbook.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 LONGEST_GAIN = 99
 SOUND, QUARANTINED = "sound", "quarantined"
 
@@ -40,6 +50,64 @@ def split_plays(plays: DataFrame, target: Table) -> tuple[DataFrame, DataFrame]:
     return target.read_part(SOUND), target.read_part(QUARANTINED)
 
 
+def missing_plays(plays: DataFrame) -> DataFrame:
+    """The runs of play numbers that never arrived although a later play of the game did. Plays count from 1."""
+    numbered = drop_null_keys(plays, ["game_id"]).where(F.col("play_no") >= 1).select(*PLAY_KEY)
+    arrived = running.with_figures(
+        numbered.distinct(), ["game_id"], ["play_no"], {"before": running.previous("play_no", 1)}, weigh_by=numbered
+    )
+    expected = F.coalesce(F.get("before", 0), F.lit(0)) + 1
+    return arrived.where(F.col("play_no") > expected).select(
+        "game_id",
+        expected.alias("first_play_no"),
+        (F.col("play_no") - 1).alias("last_play_no"),
+        (F.col("play_no") - expected).alias("n_plays"),
+    )
+
+
+def corrected_plays(plays: DataFrame) -> DataFrame:
+    """For each play with several versions: the roll-up's columns that `changed` from first to last, and how late."""
+    compared = [name for name in play_columns() if name not in PLAY_KEY]
+    version = F.struct("feed_id", "received_at", *compared)
+    delay = F.unix_seconds("current.received_at") - F.unix_seconds("original.received_at")
+    return (
+        drop_null_keys(plays, PLAY_KEY)
+        .groupBy(*PLAY_KEY)
+        .agg(F.min_by(version, "feed_id").alias("original"), F.max_by(version, "feed_id").alias("current"))
+        .where(F.col("original.feed_id") != F.col("current.feed_id"))
+        .select(
+            *PLAY_KEY,
+            F.col("original.feed_id").alias("original_feed_id"),
+            F.col("current.feed_id").alias("current_feed_id"),
+            differing_fields("original", "current", compared).alias("changed"),
+            delay.alias("seconds_later"),
+        )
+    )
+
+
+def season_coverage(raw: SeasonStore) -> DataFrame:
+    """What each landed season of plays holds, read under the feed's schema however its files have drifted.
+
+    Warns of the columns that a season lacks; `has_air_yards` tells an absent column from an empty one.
+    """
+    declared = empty_rows(raw.spark, StructType.fromDDL(PLAYS))
+    absent = raw.absent_columns("plays", expected=declared.columns)
+    for season, names in absent.items():
+        if names:
+            log.warning("the plays of %d lack these columns: %s", season, ", ".join(names))
+    with_air_yards = [season for season, names in absent.items() if "air_yards" not in names]
+    return (
+        union_by_name([declared, raw.read("plays")])
+        .groupBy("season")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("game_id").alias("n_games"),
+            *(F.sum(without_nan(name)).alias(name) for name in ("passing_yards", "air_yards")),
+        )
+        .withColumn("has_air_yards", F.col("season").isin(with_air_yards))
+    )
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str], by: str = "season") -> DataFrame:
     """Counts of rows, nulls, NaNs and distinct values per column and group, and the range of numbers."""
     types = dict(rows.dtypes)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from yardbook.operators.player_stats import play_columns
 from yardbook.operators.plays import BALL_HANDLERS
 from yardbook.operators.rows import union_by_name
+from yardbook.plans.transform import CURRENT_SEASON
 from yardbook.quality import audits, identities, plays
 from yardbook.scratch import new_folder
 from yardbook.sources.feeds import DataFolder, read_dataset
 from yardbook.sources.table import Table
+from yardbook.warehouse.queries import upsert_players
 
 # The foreign keys that the data should obey: dataset, its columns, the dataset that they point at, its id.
 FOREIGN_KEYS = (
@@ -38,6 +40,22 @@ def profile_play_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.profile_columns(read_dataset(spark, data_dir, "plays"), play_columns())
 
 
+def missing_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of play numbers that each game lacks, to be asked for again."""
+    return plays.missing_plays(read_dataset(spark, data_dir, "plays"))
+
+
+def play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the provider changed in each corrected play, and how long after the original."""
+    return plays.corrected_plays(read_dataset(spark, data_dir, "plays"))
+
+
+def player_load_changes(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """The players whom loading a season's rosters would add or alter, with the columns that it would overwrite."""
+    stored = read_dataset(spark, data_dir, "stored_players")
+    return audits.row_changes(stored, upsert_players(spark, data_dir, season), ["player_id"])
+
+
 def staging_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, junk figures and values that would make the warehouse refuse a batch."""
     checks = {"rosters": audits.roster_violations, "stat_lines": audits.stat_line_violations}

@@ -38,7 +38,8 @@ def game_log(lines: DataFrame, player_id: str | None = None) -> DataFrame:
 
 def rolling_form(lines: DataFrame, n_games: int = 4) -> DataFrame:
     """For each dated game: the player's mean yards going into it, career yards, and whether it is a best."""
-    games = drop_null_keys(lines, ["date_key"]).select(*_PLAYER, "game_id", "date_key", add_counts(*YARDS).alias("yards"))
+    yards = add_counts(*YARDS).alias("yards")
+    games = drop_null_keys(lines, ["date_key"]).select("player_id", "game_id", "date_key", yards)
     figures = {
         "recent": running.previous("yards", n_games),
         "career_yards": running.total("yards"),

@@ -14,7 +14,10 @@ YARDS = ("pass_yards", "rush_yards", "rec_yards")
 
 
 def yardage_leaders(lines: DataFrame, k: int = 100) -> DataFrame:
-    """The k best player-games by passing, then rushing, then receiving yards, numbered by `place`."""
+    """The k best player-games by passing, then rushing, then receiving yards, numbered by `place`.
+
+    Each task keeps its best k, and only the k winners are numbered in one place.
+    """
     order = [*map(F.desc_nulls_last, YARDS), "game_id", "player_id"]
     best = lines.select("game_id", "player_id", *YARDS).orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

@@ -7,5 +7,7 @@ WITH reports AS (
 )
 SELECT player_id, season, injury_type, min(week) AS first_week, max(week) AS last_week,
        count(DISTINCT week) AS n_weeks, count(DISTINCT week) FILTER (status = 'out') AS weeks_out
-FROM (SELECT *, week - dense_rank() OVER (PARTITION BY player_id, season, injury_type ORDER BY week) AS run FROM reports)
+FROM (
+    SELECT *, week - dense_rank() OVER (PARTITION BY player_id, season, injury_type ORDER BY week) AS run FROM reports
+)
 GROUP BY player_id, season, injury_type, run

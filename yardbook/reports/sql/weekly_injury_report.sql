@@ -1,6 +1,7 @@
 -- Players per team and week by the status of their last report.
 WITH reports AS (
-    SELECT team_id, date_trunc('week', make_timestamp(epoch_us(reported_at)))::DATE AS week_start, player_id, reported_at,
+    SELECT team_id, date_trunc('week', make_timestamp(epoch_us(reported_at)))::DATE AS week_start,
+           player_id, reported_at,
            coalesce(list_position(['out', 'doubtful', 'questionable'], lower(trim(status, ' '))), 4) AS gravity
     FROM injuries
     WHERE player_id IS NOT NULL AND team_id IS NOT NULL AND reported_at IS NOT NULL

@@ -25,6 +25,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -34,6 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """How many tasks to spread work over where adaptive execution cannot choose.
+
+    That is the session's number of shuffle partitions if it sets one. Otherwise it is the number
+    of cores, but on a cluster, which may still be growing, no less than Spark's default.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(least, context.defaultParallelism)
+
+
 def settle(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[Future[T]]:
     """Run independent jobs side by side and wait for all; each future holds a result or a failure.
 

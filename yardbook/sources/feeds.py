@@ -13,18 +13,23 @@ from yardbook.errors import MissingInput
 from yardbook.sources.files import Folder
 from yardbook.sources.schemas import FEED_SCHEMAS, SEASON_COLUMNS
 
-# CSV as in RFC 4180: quotes are doubled and fields may span lines. A bare empty field is null and
-# a quoted one is the empty string. A header or value that defies the schema fails the read.
-CSV_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
+# In text formats a time without an offset is UTC, and a value that defies the schema fails the read.
+_STRICT_TEXT = {"encoding": "UTF-8", "timeZone": "UTC", "mode": "FAILFAST"}
+
+TEXT_DIALECTS = {
+    "json": _STRICT_TEXT,
+    # RFC 4180 with a checked header: quotes are doubled and fields may span lines. With a null
+    # marker that no text equals, a bare empty field is null and a quoted one the empty string.
+    "csv": {
+        **_STRICT_TEXT,
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nullValue": "\0null\0",
+    },
 }
 
 
@@ -60,17 +65,22 @@ def read_feed(
     """
     renames = dict(renames or {})
     schema = None
-    if file_format in ("csv", "json"):
+    if file_format in TEXT_DIALECTS:
         delivered_as = {own: theirs for theirs, own in renames.items()}
         declared = StructType.fromDDL(FEED_SCHEMAS[feed])
         schema = StructType([StructField(delivered_as.get(each.name, each.name), each.dataType) for each in declared])
-    dialect = CSV_DIALECT if file_format == "csv" else {}
-    rows = read_files(spark, path, file_format, schema, {**dialect, **(options or {})}).withColumnsRenamed(renames)
+    options = {**TEXT_DIALECTS.get(file_format, {}), **(options or {})}
+    rows = read_files(spark, path, file_format, schema, options).withColumnsRenamed(renames)
     if feed == "rosters" and file_format == "parquet" and "row_id" not in rows.columns:
         return rows.withColumn("row_id", F.format_string("%s#%012d", "_metadata.file_path", "_metadata.row_index"))
     return rows
 
 
+def seasons_in(rows: DataFrame, feed: str) -> set[int]:
+    """The seasons under which a feed files any of these rows."""
+    return {season for (season,) in rows.select(SEASON_COLUMNS[feed]).dropna().distinct().collect()}
+
+
 class DataFolder:
     """A folder that holds each dataset as `<name>.parquet`, be that one file or a folder of files."""
 

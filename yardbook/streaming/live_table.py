@@ -41,6 +41,8 @@ class LiveTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`. Files outside the keys' range are skipped."""
+        if not self._table.current().segments:
+            return self.read()
         lowest, highest = keys.select(F.min(self.key[0]), F.max(self.key[0])).first()
         in_range = self.read().where(F.col(self.key[0]).between(lowest, highest))
         return lookup(in_range, keys.select(*self.key).distinct(), self.key, "left_semi")
@@ -53,9 +55,9 @@ class LiveTable:
         """Replace the rows of the keys in `rows`, and record the micro-batch in the same step."""
         self._fold_if_due()
         current = self._table.current()
-        segments, size = self._write(rows.withColumn(_UPDATE_NO, F.lit(current.number)))
-        sizes = [*current.properties["sizes"], size]
-        self._table.publish(current.successor(current.schema, [*current.segments, *segments], sizes=sizes, batch_id=batch_id))
+        written, size = self._write(rows.withColumn(_UPDATE_NO, F.lit(current.number)))
+        segments, sizes = [*current.segments, *written], [*current.properties["sizes"], size]
+        self._table.publish(current.successor(current.schema, segments, sizes=sizes, batch_id=batch_id))
 
     def last_update(self) -> DataFrame:
         """The rows that the latest update wrote."""
@@ -67,7 +69,8 @@ class LiveTable:
         if len(segments) < 2:
             return rows
         updates = self._table.scan(segments[1:], schema).groupBy(*self.key).agg(F.max(_UPDATE_NO).alias("_latest"))
-        return lookup(rows, updates, self.key).where(F.col(_UPDATE_NO) >= F.coalesce("_latest", F.lit(0))).drop("_latest")
+        is_current = F.col(_UPDATE_NO) >= F.coalesce("_latest", F.lit(0))
+        return lookup(rows, updates, self.key).where(is_current).drop("_latest")
 
     def _fold_if_due(self) -> None:
         current = self._table.current()

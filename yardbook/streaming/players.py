@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.dates import micros, period_no
 from yardbook.functions.text import folded, full_name, nulls_last
 from yardbook.operators.columns import drop_null_keys
-from yardbook.operators.plays import named_players
+from yardbook.operators.plays import BALL_HANDLERS, named_players
 from yardbook.operators.rosters import PLAYER_COLUMNS
 from yardbook.operators.rows import last_per_key
 from yardbook.streaming.runner import LiveJob, append_rows, maintain_aggregate, maintain_from_details
@@ -29,13 +29,13 @@ def current_players(rosters: DataFrame, path: str) -> LiveJob:
 
     def winners(variants: DataFrame) -> DataFrame:
         last = last_per_key(variants, ["player_id"], ["season", "row_id"])
-        return with_text_defaults(last.withColumn("full_name", full_name())).select(*STG_PLAYERS.columns, "season", "row_id")
+        named = with_text_defaults(last.withColumn("full_name", full_name()))
+        return named.select(*STG_PLAYERS.columns, "season", "row_id")
 
     return maintain_from_details(
         drop_null_keys(rosters, ["player_id"]).select(*variant, "row_id"),
         ["player_id"],
         path,
-        reduce=lambda batch: batch,
         combine=lambda entries: entries.groupBy(*variant).agg(F.min("row_id").alias("row_id")),
         finish=winners,
     )
@@ -70,13 +70,17 @@ def ruled_out_alerts(
         .dropDuplicates()
         .withColumn("day", F.explode(days))
     )
-    mentions = named_players(drop_null_keys(plays, ["played_at"])).select(
-        "feed_id", "player_id", "game_id", "played_at", period_no("played_at", _JOIN_PERIOD).alias("day")
+    # Copies are dropped before the join, so that state follows the feeds and not the number of alerts.
+    messages = (
+        drop_null_keys(plays.where(F.coalesce(*BALL_HANDLERS).isNotNull()), ["played_at"])
+        .select("feed_id", "game_id", "played_at", *BALL_HANDLERS)
+        .dropDuplicates(["feed_id"])
     )
     alerts = (
-        mentions.join(rulings, ["player_id", "day"])
+        named_players(messages)
+        .withColumn("day", period_no("played_at", _JOIN_PERIOD))
+        .join(rulings, ["player_id", "day"])
         .where(played.between(reported, expiry))
         .select("feed_id", "player_id", "reported_at", "game_id", "played_at")
-        .dropDuplicates(["feed_id", "player_id", "reported_at"])
     )
     return append_rows(alerts, path)

@@ -52,7 +52,6 @@ def corrected_team_yards(plays: DataFrame, path: str) -> LiveJob:
         drop_null_keys(plays, PLAY_KEY).select(*PLAY_KEY, *kept),
         ["game_id"],
         path,
-        reduce=lambda batch: batch,
         combine=lambda versions: current_plays(versions, kept),
         finish=team_totals,
     )

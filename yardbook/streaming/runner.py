@@ -6,13 +6,15 @@ therefore kept on disk: in RocksDB where a built-in operator fits, else in a tab
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from yardbook.session import empty_rows
+from yardbook.session import SHUFFLE_PARTITIONS, empty_rows, n_tasks
 from yardbook.streaming.live_table import LiveTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -26,6 +28,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_CONFIGURING = Lock()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings that the session leaves open, for as long as it takes a starting stream to copy them."""
+    with _CONFIGURING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -42,14 +60,8 @@ class LiveJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process input at an interval such as '30 seconds', or else all that is there and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, STATE_SETTINGS[name])
+        with _defaults(self.spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(n_tasks(self.spark))}):
             return self.writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/checkpoint").start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all input that is there and return the table."""
@@ -65,7 +77,13 @@ def maintain_aggregate(aggregate: DataFrame, key: Sequence[str], path: str) -> L
 
 
 def maintain_from_details(
-    stream: DataFrame, key: Sequence[str], path: str, *, reduce: Step, combine: Step, finish: Step | None = None
+    stream: DataFrame,
+    key: Sequence[str],
+    path: str,
+    *,
+    reduce: Step = lambda batch: batch,
+    combine: Step,
+    finish: Step | None = None,
 ) -> LiveJob:
     """Keep a result that takes two levels of aggregation, which Spark cannot stream without a watermark.
 

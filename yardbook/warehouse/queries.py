@@ -73,17 +73,17 @@ def prepare_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the player staging table by the cleaned players."""
-    return empty_warehouse(spark).replace(STG_PLAYERS, prepare_players(spark, data_dir))
+    return empty_warehouse(spark, STG_PLAYERS).stage(STG_PLAYERS, prepare_players(spark, data_dir))
 
 
 def stage_player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the player-game staging table by the conformed lines."""
-    return empty_warehouse(spark).replace(STG_PLAYER_GAME, prepare_player_games(spark, data_dir))
+    return empty_warehouse(spark, STG_PLAYER_GAME).stage(STG_PLAYER_GAME, prepare_player_games(spark, data_dir))
 
 
 def stage_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the injury staging table by the cleaned reports."""
-    return empty_warehouse(spark).replace(STG_INJURIES, prepare_injuries(spark, data_dir))
+    return empty_warehouse(spark, STG_INJURIES).stage(STG_INJURIES, prepare_injuries(spark, data_dir))
 
 
 def stage_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def upsert_players(
     """dim_player after a season's rosters are merged into it; unchanged if it refuses them."""
     warehouse = stored_warehouse(spark, data_dir)
     players = rosters.player_dimension(DataFolder(spark, data_dir).read_season("rosters", season))
-    staged = warehouse.replace(STG_PLAYERS, staging.prepare_players(players))
+    staged = warehouse.stage(STG_PLAYERS, staging.prepare_players(players))
     try:
         warehouse.publish(merges.merge_players(warehouse, staged, now))
     except BatchRefused as refusal:
@@ -124,7 +124,7 @@ def upsert_player_games(spark: SparkSession, data_dir: str, now: datetime = AS_O
     """fact_player_game after the statistics of all plays are merged into it; unchanged if it refuses them."""
     warehouse = stored_warehouse(spark, data_dir)
     lines = curate_player_games(read_dataset(spark, data_dir, "plays"))
-    staged = warehouse.replace(STG_PLAYER_GAME, staging.prepare_player_games(lines))
+    staged = warehouse.stage(STG_PLAYER_GAME, staging.prepare_player_games(lines))
     try:
         warehouse.publish(merges.merge_player_games(warehouse, staged, now))
     except BatchRefused as refusal:
@@ -149,7 +149,8 @@ def upsert_run_state(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """meta_run_state after each standing job has recorded a run over its season."""
     warehouse, data = stored_warehouse(spark, data_dir), DataFolder(spark, data_dir)
     runs = union_by_name(
-        merges.run_of(job, curate_player_games(data.read_season("plays", season))) for job, season in JOB_SEASONS.items()
+        merges.run_of(job, curate_player_games(data.read_season("plays", season)))
+        for job, season in JOB_SEASONS.items()
     )
     warehouse.publish(merges.record_runs(warehouse, runs, now))
     return warehouse.read(META_RUN_STATE)
@@ -178,19 +179,20 @@ def score_fantasy_points(
 
 def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill dim_date for the span of the schedule."""
-    return empty_warehouse(spark).replace(DIM_DATE, dimensions.calendar(read_dataset(spark, data_dir, "games")))
+    days = dimensions.calendar(read_dataset(spark, data_dir, "games"))
+    return empty_warehouse(spark, DIM_DATE).replace(DIM_DATE, days)
 
 
 def load_team_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill dim_team from the team list."""
-    warehouse = empty_warehouse(spark)
+    warehouse = empty_warehouse(spark, DIM_TEAM)
     warehouse.publish(dimensions.merge_teams(warehouse, read_dataset(spark, data_dir, "teams"), AS_OF))
     return warehouse.read(DIM_TEAM)
 
 
 def load_game_dimension(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Fill dim_game from the schedule and the plays."""
-    warehouse, data = empty_warehouse(spark), DataFolder(spark, data_dir)
+    warehouse, data = empty_warehouse(spark, DIM_GAME), DataFolder(spark, data_dir)
     warehouse.publish(dimensions.merge_games(warehouse, data.read("games"), data.read("plays"), now))
     return warehouse.read(DIM_GAME)
 
@@ -199,7 +201,7 @@ def build_team_game_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill fact_team_game; returns it without its audit columns."""
     data = DataFolder(spark, data_dir)
     rows = FACT_TEAM_GAME.as_new_rows(facts.team_game_facts(data.read("games"), data.read("plays")), AS_OF)
-    return empty_warehouse(spark).replace(FACT_TEAM_GAME, rows).drop(CREATED_AT, UPDATED_AT)
+    return empty_warehouse(spark, FACT_TEAM_GAME).replace(FACT_TEAM_GAME, rows).drop(CREATED_AT, UPDATED_AT)
 
 
 def player_game_teams_and_fumbles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ WITH marked AS (
     FROM $closing_roster_entries
     WINDOW career AS (PARTITION BY player_id ORDER BY season)
 )
-SELECT player_id, min(season) AS from_season, max(season) AS to_season, position, team_id, bool_or(is_last) AS is_current
+SELECT player_id, min(season) AS from_season, max(season) AS to_season, position, team_id,
+       bool_or(is_last) AS is_current
 FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY player_id ORDER BY season) AS run FROM marked)
 GROUP BY player_id, run, position, team_id

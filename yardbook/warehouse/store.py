@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from yardbook.errors import StorageError
+from yardbook.errors import StorageError, TableExists
 from yardbook.operators.merge import ACTION, INSERTED, UPDATED, upsert
 from yardbook.operators.rows import union_by_name
 from yardbook.session import concurrently
@@ -42,14 +42,14 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{spec.name}")
 
-    def create(self, reset: bool = False) -> Warehouse:
+    def create(self, reset: bool = False, specs: Iterable[TableSpec] = ALL_TABLES) -> Warehouse:
         """Create the tables that do not exist. Those that do are emptied only on `reset`."""
 
         def create_table(spec: TableSpec) -> None:
             if reset or not self.table(spec).exists():
                 self.clear(spec)
 
-        concurrently(self.spark, (partial(create_table, spec) for spec in ALL_TABLES))
+        concurrently(self.spark, (partial(create_table, spec) for spec in specs))
         return self
 
     def tables(self) -> list[TableSpec]:
@@ -70,11 +70,10 @@ class Warehouse:
 
         return union_by_name(map(description, self.tables()))
 
-    def row_counts(self, specs: Iterable[TableSpec]) -> DataFrame:
-        """`table_name` and `n_rows` of the tables as they are published now."""
-        return union_by_name(
-            self.read(spec).select(F.lit(spec.name).alias("table_name"), F.count("*").alias("n_rows")) for spec in specs
-        )
+    def row_counts(self, specs: Iterable[TableSpec], **conditions: Column) -> DataFrame:
+        """`table_name` and `n_rows` of the tables as published now, and the rows that meet each named condition."""
+        counts = [F.count("*").alias("n_rows"), *(F.count_if(test).alias(name) for name, test in conditions.items())]
+        return union_by_name(self.read(spec).select(F.lit(spec.name).alias("table_name"), *counts) for spec in specs)
 
     def read(self, spec: TableSpec) -> DataFrame:
         table, version = self._open(spec)
@@ -94,6 +93,22 @@ class Warehouse:
         table, _ = self._open(spec)
         return table.replace(rows, spec.part())
 
+    def stage(self, spec: TableSpec, rows: DataFrame, mode: str = "replace") -> DataFrame:
+        """Write a batch to a staging table as it is, limits unchecked, and return the table.
+
+        If an earlier batch is still there, `mode` says whether to 'replace' it, 'append' to it or 'fail'.
+        """
+        if mode not in ("replace", "append", "fail"):
+            raise ValueError(f"mode must be one of replace, append, fail, not {mode!r}")
+        table, current = self._open(spec)
+        if mode == "replace" or not current.segments:
+            return table.replace(rows)
+        if mode == "fail":
+            raise TableExists(f"{spec.name} already holds a batch")
+        added = table.write(rows.to(table.read().schema))
+        table.publish(current.successor(current.schema, [*current.segments, *added]))
+        return table.read()
+
     def draft_upsert(
         self, spec: TableSpec, batch: DataFrame, now: datetime, keep_if_null: Collection[str] = ()
     ) -> Change:

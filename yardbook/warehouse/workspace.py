@@ -13,7 +13,14 @@ from yardbook.session import concurrently
 from yardbook.sources.feeds import DataFolder
 from yardbook.warehouse.spec import TableSpec
 from yardbook.warehouse.store import Warehouse
-from yardbook.warehouse.tables import DIM_PLAYER, FACT_PLAYER_GAME, FACT_PLAYER_INJURY, META_RUN_STATE
+from yardbook.warehouse.tables import (
+    ALL_TABLES,
+    DIM_PLAYER,
+    FACT_PLAYER_GAME,
+    FACT_PLAYER_INJURY,
+    META_RUN_STATE,
+    STAGING_TABLES,
+)
 
 # The clock of the ready-made queries, fixed so that their results are repeatable.
 AS_OF = datetime(2026, 1, 15, tzinfo=timezone.utc)
@@ -37,14 +44,14 @@ def copy_stored_tables(warehouse: Warehouse, data_dir: str) -> None:
     concurrently(warehouse.spark, (partial(copy, spec, dataset) for spec, dataset in STORED_DATASETS.items()))
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse without rows, in the shared working folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse")).create()
+def empty_warehouse(spark: SparkSession, *specs: TableSpec) -> Warehouse:
+    """A new warehouse in the shared working folder, with the given tables or else with all."""
+    return Warehouse(spark, new_folder(spark, "warehouse")).create(specs=specs or ALL_TABLES)
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts out with the data folder's stored tables, read in place."""
-    warehouse, data = empty_warehouse(spark), DataFolder(spark, data_dir)
+    """A new warehouse that is ready for a load and starts out with the stored tables, read in place."""
+    warehouse, data = empty_warehouse(spark, *STAGING_TABLES), DataFolder(spark, data_dir)
     for spec, dataset in STORED_DATASETS.items():
         warehouse.adopt(spec, data.path(dataset))
     return warehouse
