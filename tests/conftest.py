@@ -40,6 +40,11 @@ def rough_dir(sample_dir, tmp_path_factory) -> str:
     return datasets.write_rough_copy(sample_dir, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def tangled_dir(sample_dir, tmp_path_factory) -> str:
+    return datasets.write_tangled_data(sample_dir, tmp_path_factory.mktemp("tangled"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(sample_dir, tmp_path_factory) -> str:
     return datasets.write_empty_copy(sample_dir, tmp_path_factory.mktemp("empty"))

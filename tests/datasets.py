@@ -1,10 +1,17 @@
-"""Hostile variants of the sample data. All damage here is made up for the tests."""
+"""Hostile data sets. All their damage and oddities are made up for the tests."""
 
 from __future__ import annotations
 
+import math
+import random
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
-from tests.support import DATASETS, connect
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.support import DATASETS, connect, utc
 
 HOT_PLAYER = "P00-0000000"
 
@@ -35,6 +42,39 @@ HOT_VALUES = {
 
 MAY_REPEAT = ("plays", "injuries", "stored_injuries")
 
+# Moments that lie exactly on, and just beside, the limits of the jobs' time spans.
+_MOMENTS = [
+    start + timedelta(hours=hours, microseconds=nudge)
+    for start in (utc(2025, 6, 24), utc(2025, 12, 1))
+    for hours in (0, 1 / 6, 1, 144, 168)
+    for nudge in (-1, 0, 1)
+]
+
+# The few values that the columns of the tangled data draw from, by the end of their name or else by type.
+_VALUES_BY_NAME = {
+    ("game_id", "string"): ["2023_01", "2024_01", "2025_01", "2025_02", "2025_02 ", "g", "G", "é", "😀", "\uffee", ""],
+    ("player_id", "string"): ["a", "A", "a ", "b", "c", "d", "None", "nan", "😀", "\uffee", ""],
+    ("offense_players", "string"): ["a;b;c", "a;a;", ";", "", "b; c;d"],
+    ("name", "string"): ["Al", " al", "Ál", "Morvanek", ""],
+    ("position", "string"): ["QB", "qb", "WR", "UNK", ""],
+    ("registry_code", "string"): ["", "", "", "", "", "x", "y"],
+    ("status", "string"): ["Out", " out ", "Doubtful", "questionable", ""],
+    ("game_type", "string"): ["REG", "REG", "POST", "post"],
+    ("play_type", "string"): ["pass", "run", "punt", "field_goal", "Run"],
+    ("", "string"): ["0", "1", " 2 ", "3", "3", "4", "2.5", "-2.5", "1e1", "300", "1d", "", "2147483647.9", "1e30"],
+    ("season", "int32"): [2022, 2023, 2024, 2025, 2025, 70_000],
+    ("season", "int16"): [1, 3, 300],
+    ("date_key", "int32"): [20221106, 20221341, 20231126, 20240701, 20240702, 7, -20240101],
+    ("yards", "int32"): [-(2**31), -1, 0, 5, 2**31 - 1],
+    ("score", "int32"): [-(2**31), 0, 3, 3, 2**31 - 1],
+    ("yards", "double"): [-999.0, -0.0, 0.0, 0.75, 99.0, 100.0, 999.0, 1000.0, 2500.0, math.nan],
+    ("", "double"): [1.0, 1.0, 1.0, 0.0, -0.0, 2.0, 75.0, math.nan],
+    ("", "date32[day]"): [date(2023, 12, 31), date(2024, 2, 29), date(2024, 3, 2), date(2025, 1, 1)],
+    ("", "timestamp[us, tz=UTC]"): _MOMENTS,
+    ("", "timestamp[us]"): [datetime(2025, 1, 1)],
+    ("", "decimal128(6, 2)"): [Decimal(0), Decimal("9999.99")],
+}
+
 
 def write_rough_copy(source: str, target: Path) -> str:
     """A copy with nulls in every column that allows them, NaNs, fractions, repeats and hot keys."""
@@ -57,6 +97,33 @@ def write_empty_copy(source: str, target: Path) -> str:
     return str(target)
 
 
+def write_tangled_data(source: str, target: Path, seed: int = 0, n_rows: int = 300) -> str:
+    """Random rows in the sample's layout, from so few and such extreme values that ties and edges abound."""
+    chance = random.Random(seed)
+    for name in DATASETS:
+        schema = pq.read_table(Path(source, f"{name}.parquet")).schema
+        choices = {each.name: _few_values(each, each.name in NEVER_NULL[name], n_rows) for each in schema}
+        rows = [{column: chance.choice(values) for column, values in choices.items()} for _ in range(n_rows)]
+        if key := sorted(NEVER_NULL[name] - {"received_at", "load_season"}):
+            rows = list({tuple(row[column] for column in key): row for row in rows}.values())
+        if name in MAY_REPEAT:
+            rows += chance.choices(rows, k=n_rows // 5)
+        pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")
+    return str(target)
+
+
+def _few_values(field: pa.Field, never_null: bool, n_rows: int) -> list:
+    if field.name in ("feed_id", "row_id", "line_id"):
+        return list(range(-n_rows, n_rows))
+    matching = (
+        values
+        for (ending, kind), values in _VALUES_BY_NAME.items()
+        if field.name.endswith(ending) and kind == str(field.type)
+    )
+    values = next(matching, [0, 1, 2, 3, 4, 7])
+    return values if never_null else [*values, *values, None]
+
+
 def _roughened(dataset: str, column: str, kind: str) -> str:
     value = column
     if column in HOT_VALUES.get(dataset, {}):

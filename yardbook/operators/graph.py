@@ -16,8 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` that has a link (columns `a` and `b`) to the smallest node of its `component`.
 
     Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014): the number of passes grows with the logarithm of the longest
-    chain, the number of edges never grows, and no node's neighbours are gathered in one place.
+    in MapReduce and Beyond" (2014): a chain of n nodes takes about log n passes, the number of
+    edges never grows, and no node's neighbours are gathered in one place.
     """
     edges = materialize(_downward(links.select(F.col("a").alias("high"), F.col("b").alias("low"))))
     while not _are_stars(edges):

@@ -66,10 +66,12 @@ def nearest_neighbours(points: DataFrame, k: int, points_per_cell: int = POINTS_
 def _divide(points: DataFrame, capacity: int) -> tuple[DataFrame, list[DataFrame]]:
     """Put each point into a `cell` of at most `capacity` points; also returns the cuts of each level.
 
+    A cell is named by its path from the root, as in 'all.3.0'.
+
     `reach` is the diameter of the last cell that was cut around the point. It bounds the search of
     a point whose own cell turns out too small to do so.
     """
-    placed = materialize(points.withColumns({"cell": F.lit(""), "reach": F.lit(None).cast("double")}))
+    placed = materialize(points.withColumns({"cell": F.lit("all"), "reach": F.lit(None).cast("double")}))
     levels = []
     while True:
         crowded = placed.groupBy("cell").count().where(F.col("count") > capacity).select("cell")
@@ -116,7 +118,8 @@ def _child(side: Column) -> Column:
 
 def _visit(queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """One row per query and `cell`, other than its home, that comes within the query's radius."""
-    visits = queries.where(F.col("radius") > 0).withColumn("cell", F.lit(""))
+    root = F.substring_index("home", ".", 1)
+    visits = queries.where(F.col("radius") > 0).withColumn("cell", root)
     for cuts in levels:
         sides = F.sequence(_side(_coordinate() - F.col("radius")), _side(_coordinate() + F.col("radius")))
         entered = lookup(visits, cuts, ["cell"]).withColumn("side", F.explode_outer(sides))

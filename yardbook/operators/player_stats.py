@@ -33,6 +33,7 @@ class Role:
     sums: Mapping[str, str]
 
 
+# The three roles, with the feed columns that each reads and the measures that it yields.
 PASSING = Role(
     name="pass",
     flag="pass_attempt",

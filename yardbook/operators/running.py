@@ -146,27 +146,23 @@ def with_figures(
 def _in_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], figures: Mapping[str, Figure]
 ) -> DataFrame:
-    in_ranges = rows.repartitionByRange(n_tasks(rows.sparkSession), *key, *order)
-    # Range bounds come from sampling, so the slices are stored before two branches rely on them.
-    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
-
     inside = Window.partitionBy(*key, "_slice").orderBy(*order)
-    across = Window.partitionBy(*key).orderBy("_slice")
-    summaries = sliced.select(
-        *key,
-        "_slice",
-        F.lead("_slice").over(inside).isNull().alias("_is_last"),
-        *(figure.summary(inside).alias(f"_summary_{name}") for name, figure in figures.items()),
-    ).where("_is_last")
-    carried = summaries.select(
-        *key,
-        "_slice",
-        *(each.carried(F.col(f"_summary_{name}"), across).alias(f"_carried_{name}") for name, each in figures.items()),
+    summaries = F.struct(*(figure.summary(inside).alias(name) for name, figure in figures.items()))
+    # Range bounds come from sampling, so the slices are stored before two branches rely on them.
+    sliced = materialize(
+        rows.repartitionByRange(n_tasks(rows.sparkSession), *key, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .select(
+            "*",
+            *(figure.within(inside).alias(name) for name, figure in figures.items()),
+            F.when(F.lead("_slice").over(inside).isNull(), summaries).alias("_summary"),
+        )
     )
 
+    across = Window.partitionBy(*key).orderBy("_slice")
+    folded = (figure.carried(F.col("_summary")[name], across).alias(name) for name, figure in figures.items())
     # One row per slice and key in it: at most the number of tasks plus the number of hot keys.
-    own = sliced.withColumns({name: figure.within(inside) for name, figure in figures.items()})
-    return lookup(own, F.broadcast(carried), [*key, "_slice"]).select(
-        *rows.columns,
-        *(each.combined(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, each in figures.items()),
-    )
+    carried = sliced.where(F.col("_summary").isNotNull()).select(*key, "_slice", F.struct(*folded).alias("_carried"))
+
+    combined = (figure.combined(F.col("_carried")[name], F.col(name)).alias(name) for name, figure in figures.items())
+    return lookup(sliced, F.broadcast(carried), [*key, "_slice"]).select(*rows.columns, *combined)

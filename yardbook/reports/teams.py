@@ -9,6 +9,7 @@ from yardbook.operators import running
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.games import team_sides
 from yardbook.operators.skew import lookup
+from yardbook.scratch import materialize
 
 
 def _results() -> dict[str, Column]:
@@ -35,7 +36,7 @@ def division_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     Teams without a known division form one more division, which may be of any size.
     """
     regular = drop_null_keys(games, ["season"]).where(F.col("game_type") == "REG")
-    records = (
+    records = materialize(
         team_sides(regular)
         .groupBy("season", "team_id")
         .agg(

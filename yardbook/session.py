@@ -71,4 +71,4 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions around them."""
-    return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema)).limit(0)
+    return spark.createDataFrame([], schema).limit(0)

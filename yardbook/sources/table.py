@@ -22,7 +22,7 @@ from yardbook.errors import MissingInput, StorageError
 from yardbook.session import empty_rows
 from yardbook.sources.files import Folder
 
-_PART = "part"
+_PART = "filed_under"
 
 
 @dataclass(frozen=True)

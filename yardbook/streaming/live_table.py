@@ -1,8 +1,8 @@
-"""A table that a stream updates in every micro-batch, at a cost that follows the batch and not the table."""
+"""A table that a stream updates in every micro-batch without rewriting it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ class LiveTable:
     """Rows grouped by `key`. An update replaces all rows of the keys that it holds.
 
     Updates are appended, and readers drop the rows that a later update supersedes. When updates
-    pile up they are folded into one, and into the oldest segment once they have grown as large.
+    pile up, the recent ones are folded together. A large old segment takes part only once those
+    after it have grown as large, so a row is rewritten only a few times however long the stream runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_segments: int = MAX_SEGMENTS):
@@ -41,11 +42,16 @@ class LiveTable:
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `keys`. Files outside the keys' range are skipped."""
-        if not self._table.current().segments:
+        current = self._table.current()
+        if not current.segments:
             return self.read()
         lowest, highest = keys.select(F.min(self.key[0]), F.max(self.key[0])).first()
-        in_range = self.read().where(F.col(self.key[0]).between(lowest, highest))
-        return lookup(in_range, keys.select(*self.key).distinct(), self.key, "left_semi")
+        wanted = keys.select(*self.key).distinct()
+
+        def of_keys(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(F.col(self.key[0]).between(lowest, highest)), wanted, self.key, "left_semi")
+
+        return self._current_rows(current.segments, current.schema, of_keys).drop(_UPDATE_NO)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether an update for this micro-batch is published, as when a restart repeats the batch."""
@@ -64,25 +70,32 @@ class LiveTable:
         current = self._table.current()
         return self._table.scan(current.segments[-1:], current.schema).drop(_UPDATE_NO)
 
-    def _current_rows(self, segments: Sequence[Segment], schema: StructType) -> DataFrame:
-        rows = self._table.scan(segments, schema)
+    def _current_rows(
+        self,
+        segments: Sequence[Segment],
+        schema: StructType,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        rows = narrow(self._table.scan(segments, schema))
         if len(segments) < 2:
             return rows
-        updates = self._table.scan(segments[1:], schema).groupBy(*self.key).agg(F.max(_UPDATE_NO).alias("_latest"))
+        updates = narrow(self._table.scan(segments[1:], schema))
+        latest = updates.groupBy(*self.key).agg(F.max(_UPDATE_NO).alias("_latest"))
         is_current = F.col(_UPDATE_NO) >= F.coalesce("_latest", F.lit(0))
-        return lookup(rows, updates, self.key).where(is_current).drop("_latest")
+        return lookup(rows, latest, self.key).where(is_current).drop("_latest")
 
     def _fold_if_due(self) -> None:
         current = self._table.current()
-        if len(current.segments) < self._max_segments:
-            return
         sizes = current.properties["sizes"]
-        n_kept = 1 if sum(sizes[1:]) < sizes[0] else 0
+        if len(sizes) < self._max_segments:
+            return
+        outgrown = (no for no, size in enumerate(sizes[:-1]) if size <= sum(sizes[no + 1 :]))
+        n_kept = next(outgrown, len(sizes) - 2)
         folded = self._current_rows(current.segments[n_kept:], current.schema)
-        segments, size = self._write(folded.sort(*self.key, *(name for name in folded.columns if name not in self.key)))
-        self._table.publish(
-            current.successor(current.schema, [*current.segments[:n_kept], *segments], sizes=[*sizes[:n_kept], size])
-        )
+        # Sorted by key so that lookups can skip files, and by the rest so that a hot key spans several.
+        written, size = self._write(folded.sort(*self.key, *folded.drop(*self.key).columns))
+        segments, sizes = [*current.segments[:n_kept], *written], [*sizes[:n_kept], size]
+        self._table.publish(current.successor(current.schema, segments, sizes=sizes))
 
     def _write(self, rows: DataFrame) -> tuple[list[Segment], int]:
         written = Observation()

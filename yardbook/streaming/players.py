@@ -17,8 +17,6 @@ from yardbook.streaming.runner import LiveJob, append_rows, maintain_aggregate,
 from yardbook.warehouse.staging import with_text_defaults
 from yardbook.warehouse.tables import STG_PLAYERS
 
-_JOIN_PERIOD = timedelta(days=1)
-
 
 def current_players(rosters: DataFrame, path: str) -> LiveJob:
     """Keep one record per player: from their latest season, the variant that first appeared last.
@@ -54,33 +52,33 @@ def injury_status(reports: DataFrame, path: str) -> LiveJob:
 
 
 def ruled_out_alerts(
-    plays: DataFrame, reports: DataFrame, path: str, valid_for: timedelta = timedelta(hours=144)
+    plays: DataFrame, reports: DataFrame, path: str, valid_for: timedelta = timedelta(hours=144), n_lanes: int = 8
 ) -> LiveJob:
     """Append an alert, once, for each play that names a player whom a report has just ruled out.
 
-    The streams meet on player and day, with a report listed under each day that it covers. That
-    spreads a hot player's state, and spares a new row the comparison with their whole history.
+    The streams meet on player, period and lane. A report is listed under the two periods that it
+    touches, so a new row is not compared with the player's whole history. A player's plays are
+    dealt out to `n_lanes` tasks, which each get the reports. Both are fixed once the job has started.
     """
-    played, reported = F.unix_micros("played_at"), F.unix_micros("reported_at")
-    expiry = reported + micros(valid_for)
-    days = F.sequence(period_no("reported_at", _JOIN_PERIOD), period_no(F.timestamp_micros(expiry), _JOIN_PERIOD))
     rulings = (
         drop_null_keys(reports.where(folded("status") == "out"), ["player_id", "reported_at"])
         .select("player_id", "reported_at")
         .dropDuplicates()
-        .withColumn("day", F.explode(days))
+        .withColumn("period", F.explode(F.array(*(period_no("reported_at", valid_for) + ahead for ahead in (0, 1)))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
     )
     # Copies are dropped before the join, so that state follows the feeds and not the number of alerts.
     messages = (
         drop_null_keys(plays.where(F.coalesce(*BALL_HANDLERS).isNotNull()), ["played_at"])
         .select("feed_id", "game_id", "played_at", *BALL_HANDLERS)
         .dropDuplicates(["feed_id"])
+        .withColumns({"period": period_no("played_at", valid_for), "lane": F.pmod(F.hash("feed_id"), F.lit(n_lanes))})
     )
+    since_report = F.unix_micros("played_at") - F.unix_micros("reported_at")
     alerts = (
         named_players(messages)
-        .withColumn("day", period_no("played_at", _JOIN_PERIOD))
-        .join(rulings, ["player_id", "day"])
-        .where(played.between(reported, expiry))
+        .join(rulings, ["player_id", "period", "lane"])
+        .where(since_report.between(0, micros(valid_for)))
         .select("feed_id", "player_id", "reported_at", "game_id", "played_at")
     )
     return append_rows(alerts, path)

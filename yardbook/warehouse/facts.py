@@ -15,7 +15,8 @@ from yardbook.operators.plays import BALL_HANDLERS, current_plays, named_players
 from yardbook.operators.skew import lookup
 from yardbook.warehouse.tables import FACT_TEAM_GAME
 
-_LANES_PER_TEAM_GAME = 4
+# More than a real game has, so only an id that lumps many games together is split across tasks.
+_PLAYS_KEPT_TOGETHER = 1000
 
 
 def team_game_facts(games: DataFrame, plays: DataFrame) -> DataFrame:
@@ -74,18 +75,13 @@ def snap_counts(plays: DataFrame) -> DataFrame:
     """Each player's offensive snaps in each game, and their share of the team's, from current lineups."""
     team_game = ["game_id", "team_id"]
     lineups = (
-        drop_null_keys(current_plays(plays, ["posteam_id", "offense_players"]), ["posteam_id", "offense_players"])
+        current_plays(plays, ["posteam_id", "offense_players"])
         .withColumnRenamed("posteam_id", "team_id")
+        .where(F.col("team_id").isNotNull() & (F.btrim("offense_players", F.lit(";")) != ""))
         # Bringing a team's plays together first lets the elevenfold expansion collapse inside its task.
-        .repartition(*team_game, F.pmod("play_no", F.lit(_LANES_PER_TEAM_GAME)))
-    )
-    counts = (
-        lineups.select(*team_game, F.posexplode(F.array_distinct(lineup())).alias("slot", "player_id"))
-        .groupBy(*team_game, "player_id")
-        .agg(F.count("*").alias("snaps"), F.count_if(F.col("slot") == 0).alias("listed_first"))
-    )
-    # Exactly one player is listed first on each play that lists anybody.
-    totals = counts.groupBy(*team_game).agg(F.sum("listed_first").alias("team_snaps"))
-    return lookup(counts, totals, team_game).select(
-        *team_game, "player_id", "snaps", "team_snaps", (F.col("snaps") / F.col("team_snaps")).alias("snap_share")
+        .repartition(*team_game, F.floor(F.col("play_no") / _PLAYS_KEPT_TOGETHER))
     )
+    listings = lineups.select(*team_game, F.explode(F.array_distinct(lineup())).alias("player_id"))
+    players = listings.groupBy(*team_game, "player_id").agg(F.count("*").alias("snaps"))
+    teams = lineups.groupBy(*team_game).agg(F.count("offense_players").alias("team_snaps"))
+    return lookup(players, teams, team_game).withColumn("snap_share", F.col("snaps") / F.col("team_snaps"))
