@@ -15,8 +15,10 @@ from yardbook.errors import MissingInput, StorageError, TableExists
 from yardbook.operators.rosters import player_dimension
 from yardbook.plans.land import land_injuries, land_plays
 from yardbook.sources.database import SETTING_PREFIX, configured_database, configured_or_embedded
-from yardbook.sources.feeds import read_feed, read_files
+from yardbook.sources.feeds import DataFolder, read_feed, read_files
 from yardbook.sources.table import Table
+from yardbook.warehouse.tables import DIM_PLAYER
+from yardbook.warehouse.workspace import stored_warehouse
 
 
 @pytest.fixture
@@ -86,6 +88,10 @@ def test_a_missing_path_is_a_missing_input(spark, tmp_path):
     for path in (tmp_path / "nowhere", tmp_path):
         with pytest.raises(MissingInput):
             read_files(spark, str(path))
+    with pytest.raises(MissingInput):
+        DataFolder(spark, str(tmp_path)).stream("plays")
+    with pytest.raises(MissingInput):
+        stored_warehouse(spark, str(tmp_path)).read(DIM_PLAYER)
 
 
 CSV_HEADER = "athlete,season,week,injury_type,status,practice_status,team_id,reported_at,load_season"

@@ -15,7 +15,7 @@ from yardbook.definitions import definition
 from yardbook.sources import schemas
 from yardbook.sources.feeds import DataFolder
 from yardbook.sources.table import Table
-from yardbook.streaming import players, plays
+from yardbook.streaming import alerts, players, plays
 from yardbook.streaming.live_table import LiveTable
 
 JOBS = {
@@ -26,7 +26,7 @@ JOBS = {
     "stream_game_sessions": (plays.game_sessions, ["plays"]),
     "stream_current_players": (players.current_players, ["rosters"]),
     "stream_injury_status": (players.injury_status, ["injuries"]),
-    "stream_ruled_out_alerts": (players.ruled_out_alerts, ["plays", "injuries"]),
+    "stream_ruled_out_alerts": (alerts.ruled_out, ["plays", "injuries"]),
 }
 
 
@@ -66,21 +66,34 @@ def test_shuffled_input_in_three_batches_with_a_restart(spark, rough_dir, tmp_pa
     assert_same_table(table.toArrow(), run_sql(definition(job), rough_dir))
 
 
-@pytest.mark.parametrize("job", ["stream_game_sessions", "stream_corrected_team_yards", "stream_feed_delays"])
-def test_a_batch_that_dies_right_after_writing_is_not_counted_twice(spark, rough_dir, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("stream_land_plays", "table"),
+        ("stream_feed_delays", "table"),
+        ("stream_game_sessions", "table"),
+        ("stream_corrected_team_yards", "details"),
+        ("stream_ruled_out_alerts", "mentions"),
+        ("stream_ruled_out_alerts", "table"),
+    ],
+)
+def test_a_batch_that_dies_after_writing_a_table_counts_once(spark, rough_dir, tmp_path, monkeypatch, job, table):
     inbox = Inbox(spark, tmp_path, job)
-    first, *others = shuffled_thirds(rough_dir, "plays")
-    inbox.deliver("plays", first)
+    thirds = {feed: shuffled_thirds(rough_dir, feed) for feed in inbox.feeds}
+    for feed in inbox.feeds:
+        inbox.deliver(feed, thirds[feed][0])
     inbox.catch_up()
-    inbox.deliver("plays", pa.concat_tables(others))
-    update = LiveTable.update
+    for feed in inbox.feeds:
+        inbox.deliver(feed, pa.concat_tables(thirds[feed][1:]))
+    publish = Table.publish
 
-    def update_and_die(table, rows, batch_id):
-        update(table, rows, batch_id)
-        raise RuntimeError("power cut")
+    def publish_and_die(self, version):
+        publish(self, version)
+        if self.path.endswith(table):
+            raise RuntimeError("power cut")
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
-        broken.setattr(LiveTable, "update", update_and_die)
+        broken.setattr(Table, "publish", publish_and_die)
         inbox.catch_up()
     assert_same_table(inbox.catch_up().toArrow(), run_sql(definition(job), rough_dir))
 

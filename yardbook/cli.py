@@ -22,8 +22,10 @@ from yardbook.reports import careers, injuries, lookups
 from yardbook.session import build_session
 from yardbook.sources.database import SAVE_MODES, configured_database
 from yardbook.sources.feeds import DataFolder, read_feed, read_files
+from yardbook.sources.files import Folder
 from yardbook.sources.seasons import SeasonStore
 from yardbook.sources.table import Table
+from yardbook.streaming import alerts
 from yardbook.streaming import players as player_streams
 from yardbook.streaming import plays as play_streams
 from yardbook.warehouse import corrections
@@ -42,7 +44,7 @@ STREAMS = {
     "game-sessions": (play_streams.game_sessions, ["plays"]),
     "players": (player_streams.current_players, ["rosters"]),
     "injury-status": (player_streams.injury_status, ["injuries"]),
-    "alerts": (player_streams.ruled_out_alerts, ["plays", "injuries"]),
+    "alerts": (alerts.ruled_out, ["plays", "injuries"]),
 }
 
 
@@ -181,11 +183,12 @@ def _query(home: Home, args: argparse.Namespace) -> DataFrame:
 
 def _unused(home: Home, args: argparse.Namespace) -> None:
     """list the folders of former versions, which may be removed while no job runs"""
+    live_jobs = [f"{home.root}/live/{job}" for job in STREAMS]
     tables = [
         *(home.raw.table(feed) for feed in LANDERS),
         *(home.curated.table(each.dataset) for each in CURATIONS),
         *(home.warehouse.table(spec) for spec in ALL_TABLES),
-        *(Table(home.spark, f"{home.root}/live/{job}/{name}") for job in STREAMS for name in ("table", "details")),
+        *(Table(home.spark, f"{job}/{name}") for job in live_jobs for name in Folder(home.spark, job).names()),
         home.quarantine,
         home.refreshed,
     ]

@@ -35,12 +35,12 @@ TEXT_DIALECTS = {
 
 def read_files(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     file_format: str = "parquet",
     schema: StructType | str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a file or a folder of files; raises MissingInput if there is none."""
+    """Read files or folders of files; raises MissingInput if they are not there."""
     try:
         return spark.read.load(path, format=file_format, schema=schema, **(options or {}))
     except AnalysisException as error:
@@ -102,7 +102,9 @@ class DataFolder:
         return self.read(feed).where(F.col(SEASON_COLUMNS[feed]) == season)
 
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """A feed as a stream that picks up each file once."""
+        """A feed as a stream that picks up each file once. Its folder must exist, but may still be empty."""
+        if not self.has(feed):
+            raise MissingInput(f"no parquet files at {self.path(feed)}")
         reader = self.spark.readStream.schema(FEED_SCHEMAS[feed])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from yardbook.errors import MissingInput, StorageError
 from yardbook.session import empty_rows
+from yardbook.sources.feeds import read_files
 from yardbook.sources.files import Folder
 
 _PART = "filed_under"
@@ -93,7 +94,7 @@ class Table:
     def scan(self, segments: Iterable[Segment], schema: StructType) -> DataFrame:
         """The rows of some segments, published or not."""
         locations = [self.location(each) for each in segments]
-        return self.spark.read.schema(schema).parquet(*locations) if locations else empty_rows(self.spark, schema)
+        return read_files(self.spark, locations, schema=schema) if locations else empty_rows(self.spark, schema)
 
     def location(self, segment: Segment) -> str:
         adopted = ":" in segment.folder

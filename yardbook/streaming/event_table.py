@@ -1,0 +1,93 @@
+"""A table to which a stream appends each event once, however often and however late it is delivered.
+
+Spark's streaming `dropDuplicates` would hold every key in executor state for ever and shuffle all
+copies of an event to one task. Here copies are dropped before the shuffle, and the table is its own
+memory: a micro-batch is compared with just those earlier ones whose positions overlap its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from yardbook.operators.rows import last_per_key
+from yardbook.sources.table import Table
+
+
+class Span(NamedTuple):
+    """The lowest and highest position among the events that a micro-batch added."""
+
+    batch_id: int
+    lowest: int
+    highest: int
+
+    def overlaps(self, lowest: int, highest: int) -> bool:
+        return self.lowest <= highest and lowest <= self.highest
+
+
+class EventTable:
+    """Events told apart by `key`. Without a key every row is stored, copies included.
+
+    `position` is a number that copies share and that rises with time, such as a message number.
+    `part`, if given, names the folder of each event within its micro-batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], position: Column, part: Column | None = None
+    ):
+        self._table = Table(spark, path)
+        self._key = list(key)
+        self._position = position
+        self._part = part
+
+    def create(self, like: DataFrame) -> EventTable:
+        """Publish the table empty, with the columns of `like`, unless it exists."""
+        current = self._table.current()
+        if not current.number:
+            self._table.publish(current.successor(like.schema, [], spans=[]))
+        return self
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def append(self, events: DataFrame, batch_id: int) -> Span | None:
+        """Store the events that are new and return their span, if any. Repeating a micro-batch adds nothing."""
+        current = self._table.current()
+        spans = [Span(*each) for each in current.properties["spans"]]
+        if spans and spans[-1].batch_id == batch_id:
+            return spans[-1]
+
+        ends = (F.min(self._position).alias("lowest"), F.max(self._position).alias("highest"))
+        new = last_per_key(events, self._key, self._key) if self._key else events
+        if self._key and spans:
+            lowest, highest = events.select(*ends).first()
+            if lowest is None:
+                return None
+            keys = events.where(self._position <= max(span.highest for span in spans)).select(*self._key).distinct()
+            new = new.join(self.between(lowest, highest).join(keys, self._key, "left_semi"), self._key, "left_anti")
+
+        observed = Observation()
+        written = self._table.write(new.observe(observed, *ends), self._part)
+        if observed.get["lowest"] is None:
+            return None
+        span = Span(batch_id, **observed.get)
+        segments = [*current.segments, *written]
+        self._table.publish(current.successor(current.schema, segments, spans=spans + [span] * len(written)))
+        return span
+
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The events that one micro-batch added."""
+        return self._scan(lambda span: span.batch_id == batch_id)
+
+    def between(self, lowest: int, highest: int, except_batch: int | None = None) -> DataFrame:
+        """The events whose position lies in a range, both ends included."""
+        near = self._scan(lambda span: span.overlaps(lowest, highest) and span.batch_id != except_batch)
+        return near.where(self._position.between(lowest, highest))
+
+    def _scan(self, wanted: Callable[[Span], bool]) -> DataFrame:
+        current = self._table.current()
+        pairs = zip(current.segments, current.properties["spans"])
+        return self._table.scan((segment for segment, span in pairs if wanted(Span(*span))), current.schema)

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.functions.dates import micros, period_no
-from yardbook.functions.text import folded, full_name, nulls_last
+from yardbook.functions.text import full_name, nulls_last
 from yardbook.operators.columns import drop_null_keys
-from yardbook.operators.plays import BALL_HANDLERS, named_players
 from yardbook.operators.rosters import PLAYER_COLUMNS
 from yardbook.operators.rows import last_per_key
-from yardbook.streaming.runner import LiveJob, append_rows, maintain_aggregate, maintain_from_details
+from yardbook.streaming.runner import LiveJob, maintain_aggregate, maintain_from_details
 from yardbook.warehouse.staging import with_text_defaults
 from yardbook.warehouse.tables import STG_PLAYERS
 
@@ -49,36 +45,3 @@ def injury_status(reports: DataFrame, path: str) -> LiveJob:
         .select("player_id", "report.reported_at", "report.status", "report.injury_type", "n_reports")
     )
     return maintain_aggregate(latest, ["player_id"], path)
-
-
-def ruled_out_alerts(
-    plays: DataFrame, reports: DataFrame, path: str, valid_for: timedelta = timedelta(hours=144), n_lanes: int = 8
-) -> LiveJob:
-    """Append an alert, once, for each play that names a player whom a report has just ruled out.
-
-    The streams meet on player, period and lane. A report is listed under the two periods that it
-    touches, so a new row is not compared with the player's whole history. A player's plays are
-    dealt out to `n_lanes` tasks, which each get the reports. Both are fixed once the job has started.
-    """
-    rulings = (
-        drop_null_keys(reports.where(folded("status") == "out"), ["player_id", "reported_at"])
-        .select("player_id", "reported_at")
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.array(*(period_no("reported_at", valid_for) + ahead for ahead in (0, 1)))))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    )
-    # Copies are dropped before the join, so that state follows the feeds and not the number of alerts.
-    messages = (
-        drop_null_keys(plays.where(F.coalesce(*BALL_HANDLERS).isNotNull()), ["played_at"])
-        .select("feed_id", "game_id", "played_at", *BALL_HANDLERS)
-        .dropDuplicates(["feed_id"])
-        .withColumns({"period": period_no("played_at", valid_for), "lane": F.pmod(F.hash("feed_id"), F.lit(n_lanes))})
-    )
-    since_report = F.unix_micros("played_at") - F.unix_micros("reported_at")
-    alerts = (
-        named_players(messages)
-        .join(rulings, ["player_id", "period", "lane"])
-        .where(since_report.between(0, micros(valid_for)))
-        .select("feed_id", "player_id", "reported_at", "game_id", "played_at")
-    )
-    return append_rows(alerts, path)

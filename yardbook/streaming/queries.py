@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardbook.scratch import new_folder
 from yardbook.sources.feeds import DataFolder
-from yardbook.streaming import players, plays
+from yardbook.streaming import alerts, players, plays
 
 
 def stream_land_plays(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -58,4 +58,4 @@ def stream_ruled_out_alerts(spark: SparkSession, data_dir: str, path: str | None
     """Alerts for plays that name a player whom the injury feed has just ruled out."""
     data = DataFolder(spark, data_dir)
     feeds = data.stream("plays"), data.stream("injuries")
-    return players.ruled_out_alerts(*feeds, path or new_folder(spark, "live_alerts")).catch_up()
+    return alerts.ruled_out(*feeds, path or new_folder(spark, "live_alerts")).catch_up()

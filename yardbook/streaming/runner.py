@@ -103,10 +103,3 @@ def maintain_from_details(
             results.update(finish(details.last_update()), batch_id)
 
     return LiveJob(spark, path, stream.writeStream.foreachBatch(apply), results.read)
-
-
-def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> LiveJob:
-    """Append a stream to Parquet. The sink's own log hides the files of batches that did not commit."""
-    spark, folder = rows.sparkSession, f"{path}/table"
-    writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
-    return LiveJob(spark, path, writer, lambda: spark.read.schema(rows.schema).parquet(folder).select(*rows.columns))

@@ -49,14 +49,11 @@ def apply_stat_lines(warehouse: Warehouse, lines: DataFrame, quarantine: Table,
     key = FACT_PLAYER_GAME.key
     faults = {f"no_{name}": F.col(name).isNull() for name in key}
     faults |= {f"oversized_{name}": test for name, test in STG_PLAYER_GAME.violations(STG_PLAYER_GAME.columns).items()}
-    parsed = with_whole_measures(keys_as_text(lines.withColumn("as_typed", F.struct(*lines.columns)), key))
-    is_sound = F.col("reasons") == ""
-    # Stored before the split, or each of the two filters would parse every figure over again.
-    judged = materialize(
-        parsed.withColumn("reasons", names_of_true(faults)).withColumn("as_typed", F.when(~is_sound, F.col("as_typed")))
-    )
-    quarantine.replace(judged.where(~is_sound).select("as_typed.*", "reasons"))
-    sound = judged.where(is_sound).select("line_id", *STG_PLAYER_GAME.columns)
+    reasons = names_of_true(faults)
+    # Stored before the split, or each test of a figure would parse it over again.
+    parsed = materialize(with_whole_measures(keys_as_text(lines.withColumn("as_typed", F.struct(*lines.columns)), key)))
+    quarantine.replace(parsed.where(reasons != "").select("as_typed.*", reasons.alias("reasons")))
+    sound = parsed.where(reasons == "").select("line_id", *STG_PLAYER_GAME.columns)
     return warehouse.publish(merge_player_games(warehouse, sound, in_utc(now)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from yardbook.errors import BatchRefused
 from yardbook.functions.dates import in_utc
-from yardbook.functions.numbers import INTEGER_RANGES, clamp, fits
+from yardbook.functions.numbers import INTEGER_RANGES, clamp
 from yardbook.operators.columns import add_absent
 
 CREATED_AT, UPDATED_AT = "created_at", "updated_at"
@@ -32,8 +32,10 @@ class Field:
         return self.max_length is not None or (self.type in INTEGER_RANGES and self.type != "bigint")
 
     def exceeded_by(self, value: Column) -> Column:
-        """Whether a value is too long or too large for this limited field."""
-        return ~fits(value, self.type) if self.max_length is None else F.length(value) > self.max_length
+        """Whether a text is too long, or a whole number too large, for this limited field."""
+        if self.max_length is None:
+            return ~value.between(*INTEGER_RANGES[self.type])
+        return F.length(value) > self.max_length
 
     def squeeze(self, value: Column) -> Column:
         """The value cut, or rounded half away from zero and clamped, to fit this limited field."""
