@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # Lets sessions and streams share their compiled plans.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC and not a whole number of hours, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

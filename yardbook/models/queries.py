@@ -46,7 +46,7 @@ def forecast_player_yards(
     spark: SparkSession, data_dir: str, from_date_key: int = 20240701, model_path: str | None = None
 ) -> DataFrame:
     """Forecasts of rushing plus receiving yards for the games from a date on, learned from those before it."""
-    games = forecasts.games_with_history(read_dataset(spark, data_dir, "stored_player_games"))
+    games = materialize(forecasts.games_with_history(read_dataset(spark, data_dir, "stored_player_games")))
     model = _saved(spark, forecasts.fit(games.where(F.col("date_key") < from_date_key)), model_path)
     scored = forecasts.with_forecast(model, games.where(F.col("date_key") >= from_date_key))
     return scored.select("game_id", "player_id", "n_history", "yards", "forecast")

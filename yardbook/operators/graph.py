@@ -9,7 +9,7 @@ from yardbook.operators.skew import find_hot_keys, lookup
 from yardbook.scratch import materialize
 from yardbook.session import n_tasks
 
-ITERATIONS_PER_PLAN = 5
+ITERATIONS_PER_PLAN = 10
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,5 +36,6 @@ def current_plays_with_counts(plays: DataFrame) -> DataFrame:
 
 def named_players(plays: DataFrame, id_columns: Sequence[str] = BALL_HANDLERS) -> DataFrame:
     """One row per play and `player_id` that it names in any of the columns, however often."""
-    named = plays.withColumn("player_id", F.explode(F.array_distinct(F.array(*id_columns))))
-    return drop_null_keys(named, ["player_id"])
+    # Blanking repeats column by column is much cheaper than the hash set that `array_distinct` builds per row.
+    once_each = [reduce(F.nullif, id_columns[:no], F.col(name)) for no, name in enumerate(id_columns)]
+    return drop_null_keys(plays.withColumn("player_id", F.explode(F.array(*once_each))), ["player_id"])

@@ -1,4 +1,7 @@
-"""The landing, transforming and loading jobs run on a data folder, each in working folders of its own."""
+"""The landing, transforming and loading jobs run on a data folder, each in working folders of its own.
+
+Give `path` to keep a job's output there instead, in place of what an earlier run left.
+"""
 
 from __future__ import annotations
 
@@ -27,24 +30,31 @@ from yardbook.warehouse.workspace import AS_OF, empty_warehouse, stored_warehous
 RECENT_SEASONS = (2024, 2025)
 
 
-def land_plays(spark: SparkSession, data_dir: str, seasons: Sequence[int] = RECENT_SEASONS) -> DataFrame:
+def land_plays(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] = RECENT_SEASONS, path: str | None = None
+) -> DataFrame:
     """Land the seasons' plays, with floats narrowed, and read them back."""
-    return _landed(spark, data_dir, "plays", seasons)
+    return _landed(spark, data_dir, "plays", seasons, path)
 
 
-def land_rosters(spark: SparkSession, data_dir: str, seasons: Sequence[int] = RECENT_SEASONS) -> DataFrame:
+def land_rosters(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] = RECENT_SEASONS, path: str | None = None
+) -> DataFrame:
     """Land the seasons' rosters and read them back."""
-    return _landed(spark, data_dir, "rosters", seasons)
+    return _landed(spark, data_dir, "rosters", seasons, path)
 
 
-def land_injuries(spark: SparkSession, data_dir: str, seasons: Sequence[int] = RECENT_SEASONS) -> DataFrame:
+def land_injuries(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] = RECENT_SEASONS, path: str | None = None
+) -> DataFrame:
     """Land the injury reports delivered for the seasons and read them back."""
-    return _landed(spark, data_dir, "injuries", seasons)
+    return _landed(spark, data_dir, "injuries", seasons, path)
 
 
-def player_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_game_stats(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the curated statistics of every player in every game: the central job."""
-    return _written("player_game", player_stats.player_game_stats(read_dataset(spark, data_dir, "plays")))
+    lines = player_stats.player_game_stats(read_dataset(spark, data_dir, "plays"))
+    return Table(spark, path or new_folder(spark, "player_game")).replace(lines)
 
 
 def passing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,19 +78,22 @@ def attach_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(*player_stats.PLAYER_GAME_KEY, "date_key")
 
 
-def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_dimension(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the curated players of all rosters."""
-    return _written("players", rosters.player_dimension(read_dataset(spark, data_dir, "rosters")))
+    players = rosters.player_dimension(read_dataset(spark, data_dir, "rosters"))
+    return Table(spark, path or new_folder(spark, "players")).replace(players)
 
 
-def curate_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_injuries(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the curated injury reports of all seasons."""
-    return _written("injuries", transform.curate_injuries(read_dataset(spark, data_dir, "injuries")))
+    reports = transform.curate_injuries(read_dataset(spark, data_dir, "injuries"))
+    return Table(spark, path or new_folder(spark, "injuries")).replace(reports)
 
 
-def latest_play_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_play_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the current version of every play, without redeliveries and superseded versions."""
-    return _written("current_plays", current_plays_with_counts(read_dataset(spark, data_dir, "plays")))
+    current = current_plays_with_counts(read_dataset(spark, data_dir, "plays"))
+    return Table(spark, path or new_folder(spark, "current_plays")).replace(current)
 
 
 def transform_season(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
@@ -151,11 +164,7 @@ def enrich_player_games(spark: SparkSession, data_dir: str, now: datetime = AS_O
     return warehouse.read(FACT_PLAYER_GAME)
 
 
-def _landed(spark: SparkSession, data_dir: str, feed: str, seasons: Sequence[int]) -> DataFrame:
-    raw = SeasonStore(spark, new_folder(spark, "raw"))
+def _landed(spark: SparkSession, data_dir: str, feed: str, seasons: Sequence[int], path: str | None) -> DataFrame:
+    raw = SeasonStore(spark, path or new_folder(spark, "raw"))
     LANDERS[feed](raw, read_dataset(spark, data_dir, feed), seasons)
     return raw.read(feed)
-
-
-def _written(dataset: str, rows: DataFrame) -> DataFrame:
-    return Table(rows.sparkSession, new_folder(rows.sparkSession, dataset)).replace(rows)

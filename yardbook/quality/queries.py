@@ -28,9 +28,9 @@ FOREIGN_KEYS = (
 )
 
 
-def quarantine_bad_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_plays(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Split the play feed into sound rows and a quarantine; returns the quarantine with its reasons."""
-    target = Table(spark, new_folder(spark, "screened_plays"))
+    target = Table(spark, path or new_folder(spark, "screened_plays"))
     _, quarantined = plays.split_plays(read_dataset(spark, data_dir, "plays"), target)
     return quarantined.select("feed_id", "game_id", "play_no", "reasons")
 

@@ -133,10 +133,11 @@ def situation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.situation_cube(read_dataset(spark, data_dir, "plays"))
 
 
-def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_players(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a sketch of each week's players, and estimate weekly, season and overall counts from the store."""
     sketches = summaries.weekly_player_sketches(read_dataset(spark, data_dir, "plays"))
-    return summaries.active_players(Table(spark, new_folder(spark, "weekly_player_sketches")).replace(sketches))
+    stored = Table(spark, path or new_folder(spark, "weekly_player_sketches")).replace(sketches)
+    return summaries.active_players(stored)
 
 
 def approx_yardage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

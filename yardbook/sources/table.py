@@ -9,6 +9,7 @@ a job that fails earlier leaves readers with the former version. A table has one
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -23,6 +24,8 @@ from yardbook.session import empty_rows
 from yardbook.sources.feeds import read_files
 from yardbook.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 _PART = "filed_under"
 
 
@@ -139,6 +142,7 @@ class Table:
         """Publish `rows` as the whole table and return them as stored."""
         version = self.current().successor(rows.schema, self.write(rows, part), **properties)
         self.publish(version)
+        log.info("replaced the rows of %s", self.path)
         return self.scan(version.segments, version.schema)
 
     def adopt(self, path: str, schema: StructType, **properties) -> None:

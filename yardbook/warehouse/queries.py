@@ -219,7 +219,7 @@ def fill_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.player_profiles(read_dataset(spark, data_dir, "rosters"))
 
 
-def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the table of each player's spans with one position and team."""
     history = dimensions.player_history(read_dataset(spark, data_dir, "rosters"))
-    return Table(spark, new_folder(spark, "player_history")).replace(history)
+    return Table(spark, path or new_folder(spark, "player_history")).replace(history)
