@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, bag, frame, settings, utc
+from tests.support import arrow_table, bag, frame, records, settings, utc
 from yardbook import scratch
 from yardbook.errors import MissingInput, StorageError, TableExists
 from yardbook.operators.rosters import player_dimension
@@ -71,9 +71,11 @@ def test_landing_replaces_only_the_requested_seasons_even_with_no_rows(spark, ra
         raw.read_season("plays", 2022)
 
 
-def test_a_single_season_delivery_needs_no_season_column(spark, raw):
-    land_injuries(raw, frame(spark, "player_id string, season string", [("a", "2024/25")]), [2024])
-    assert bag(raw.read_season("injuries", 2024)) == bag([("a", "2024/25", 2024)])
+def test_a_single_season_delivery_need_not_name_its_season(spark, raw):
+    reports = frame(spark, "player_id string, season string, load_season int", [("a", "2024/25", None)])
+    for delivery in (reports, reports.drop("load_season")):
+        land_injuries(raw, delivery, [2024])
+        assert bag(raw.read_season("injuries", 2024)) == bag([("a", "2024/25", 2024)])
 
 
 def test_seasons_with_drifting_columns_read_as_one_table(spark, raw, tmp_path):
@@ -110,9 +112,20 @@ def test_csv_text_survives_exactly(spark, tmp_path):
     assert bag(delivered) == bag(("#7", "2024", "03", text, None, text, None, at, 2024) for text in texts)
 
 
-def test_a_csv_header_that_defies_the_schema_fails_the_read(spark, tmp_path):
-    (tmp_path / "reports.csv").write_text(f"{CSV_HEADER}\na,2024,1,Knee,Out,Full,1,,2024\n")
-    with pytest.raises(Exception, match="header does not conform"):
+def test_csv_columns_are_typed_by_name_whatever_their_order(spark, tmp_path):
+    (tmp_path / "reports.csv").write_text("team_id,remark,week,athlete\n07,08,09,a\n")
+    delivered = read_feed(spark, "injuries", str(tmp_path), "csv", {"athlete": "player_id"})
+    assert records(delivered) == [{"team_id": 7, "remark": "08", "week": "09", "player_id": "a"}]
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [("team_id,week\n1,2\n", "header does not conform"), ("week,team_id\n1,none\n", "MALFORMED_RECORD")],
+)
+def test_csv_files_that_disagree_or_defy_the_types_fail_the_read(spark, tmp_path, second_file, complaint):
+    (tmp_path / "1.csv").write_text("week,team_id\n1,2\n")
+    (tmp_path / "2.csv").write_text(second_file)
+    with pytest.raises(Exception, match=complaint):
         read_feed(spark, "injuries", str(tmp_path), "csv").collect()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.numbers import add_counts, fits, parse_number
 from yardbook.functions.text import differing_fields, full_name
 from yardbook.operators.columns import drop_null_keys
+from yardbook.operators.games import played_games
 from yardbook.operators.player_stats import PLAYER_GAME_KEY, player_game_stats
 from yardbook.operators.skew import lookup
 from yardbook.warehouse.spec import UPDATED_AT
@@ -83,6 +84,24 @@ def reconcile(stored: DataFrame, plays: DataFrame) -> DataFrame:
     return lookup(differences, shared_games, ["game_id"], "left_semi")
 
 
+def schedule_coverage(games: DataFrame, plays: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per season and week, how many played games there are and how far they have come.
+
+    A game that has plays but no stored lines awaits a load; one with neither must be asked for.
+    """
+    schedule = played_games(games)
+    for flag, rows in (("has_plays", plays), ("is_stored", stored)):
+        present = rows.select("game_id").distinct().withColumn(flag, F.lit(True))
+        schedule = schedule.join(present, "game_id", "left").fillna({flag: False})
+    has_plays, is_stored = F.col("has_plays"), F.col("is_stored")
+    return schedule.groupBy("season", "week").agg(
+        F.count("*").alias("n_played"),
+        F.count_if(is_stored).alias("n_stored"),
+        F.count_if(has_plays & ~is_stored).alias("n_awaiting_load"),
+        F.count_if(~has_plays & ~is_stored).alias("n_undelivered"),
+    )
+
+
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows 'added', 'removed' or 'altered' between two versions of a keyed table, and what `changed`.
 

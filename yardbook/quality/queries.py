@@ -50,6 +50,11 @@ def play_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.corrected_plays(read_dataset(spark, data_dir, "plays"))
 
 
+def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, the played games that are stored, that await a load and that were never delivered."""
+    return audits.schedule_coverage(*map(DataFolder(spark, data_dir).read, ("games", "plays", "stored_player_games")))
+
+
 def player_load_changes(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """The players whom loading a season's rosters would add or alter, with the columns that it would overwrite."""
     stored = read_dataset(spark, data_dir, "stored_players")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from yardbook.errors import MissingInput
 from yardbook.sources.files import Folder
@@ -59,17 +59,19 @@ def read_feed(
 ) -> DataFrame:
     """Read a delivery of plays, rosters or injuries under the feed's own column names.
 
-    `renames` maps the provider's column names to the feed's. Parquet and ORC are read with the
-    schema that they carry, CSV and JSON with the feed's declared one, so no type is ever guessed.
-    Parquet rosters without a `row_id` get their file and position in it, as merges go by source order.
+    `renames` maps the provider's column names to the feed's. No type is ever guessed: Parquet and
+    ORC carry a schema, and CSV and JSON get the feed's declared one. A CSV header may list any of
+    the columns in any order, and further ones, which are read as text. Parquet rosters without a
+    `row_id` get their file and position in it, as merges go by source order.
     """
     renames = dict(renames or {})
+    options = {**TEXT_DIALECTS.get(file_format, {}), **(options or {})}
     schema = None
     if file_format in TEXT_DIALECTS:
-        delivered_as = {own: theirs for theirs, own in renames.items()}
-        declared = StructType.fromDDL(FEED_SCHEMAS[feed])
-        schema = StructType([StructField(delivered_as.get(each.name, each.name), each.dataType) for each in declared])
-    options = {**TEXT_DIALECTS.get(file_format, {}), **(options or {})}
+        theirs = {own: delivered for delivered, own in renames.items()}
+        types = {theirs.get(each.name, each.name): each.dataType for each in StructType.fromDDL(FEED_SCHEMAS[feed])}
+        names = read_files(spark, path, "csv", options=options).columns if file_format == "csv" else types
+        schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
     rows = read_files(spark, path, file_format, schema, options).withColumnsRenamed(renames)
     if feed == "rosters" and file_format == "parquet" and "row_id" not in rows.columns:
         return rows.withColumn("row_id", F.format_string("%s#%012d", "_metadata.file_path", "_metadata.row_index"))
