@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -127,11 +128,7 @@ def test_expected_points_hold_up_in_a_later_season_and_reward_the_right_plays(sp
     assert held_out.points_added[held_out.interception == 1].mean() < -2
 
 
-@either_data
-def test_style_clusters_are_compact_and_settled(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    players = queries.player_style_clusters(spark, data_dir).toArrow()
-    assert_same_table(players.drop_columns("cluster"), run_sql(definition("player_usage"), data_dir))
+def assert_compact_and_settled(players: pa.Table) -> None:
     usage, cluster = players.select(list(profiles.USAGE)).to_pandas(), players["cluster"].to_numpy()
     scaled = (usage - usage.mean()) / usage.std()
     centres = scaled.groupby(cluster).mean()
@@ -141,6 +138,21 @@ def test_style_clusters_are_compact_and_settled(spark, request, data):
     assert squares[np.arange(len(cluster)), cluster].sum() <= 0.5 * (scaled**2).to_numpy().sum()
 
 
+@either_data
+def test_style_clusters_are_compact_and_settled(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    players = queries.player_style_clusters(spark, data_dir).toArrow()
+    assert_same_table(players.drop_columns("cluster"), run_sql(definition("player_usage"), data_dir))
+    assert_compact_and_settled(players)
+
+
+def test_absurd_figures_do_not_end_the_clustering_early(spark):
+    usage = np.vstack([np.random.default_rng(0).integers(0, 40, (400, 3)), np.eye(3, dtype=int) * 2 * 10**9])
+    lines = [(str(no), *figures) for no, figures in enumerate(usage.tolist())] * profiles.MIN_GAMES
+    schema = "player_id string, pass_attempts int, rush_attempts int, receptions int"
+    assert_compact_and_settled(profiles.style_clusters(frame(spark, schema, lines)).toArrow())
+
+
 @pytest.mark.parametrize("catches", [[2], [2, 2, 2], [2, 2, 9]], ids=["one player", "one profile", "two profiles"])
 def test_few_profiles_give_as_few_clusters(spark, catches):
     rows = [{"player_id": str(no), "receptions": n} for no, n in enumerate(catches)] * profiles.MIN_GAMES

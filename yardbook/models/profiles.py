@@ -38,5 +38,6 @@ def style_clusters(lines: DataFrame, n_styles: int = 5) -> DataFrame:
     if not any(spread):
         return usage.withColumn("cluster", F.lit(0))
     scaled = usage.withColumn("features", array_to_vector(F.array(*(F.col(n) / (spread[n] or 1) for n in USAGE))))
-    model = KMeans(k=n_styles, predictionCol="cluster", initSteps=4, maxIter=50, tol=5e-3, seed=0).fit(scaled)
+    # No tolerance: one absurd figure shrinks everyone else's distances below any fixed one.
+    model = KMeans(k=n_styles, predictionCol="cluster", initSteps=4, maxIter=30, tol=0.0, seed=0).fit(scaled)
     return model.transform(scaled).drop("features")

@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
