@@ -98,6 +98,15 @@ def test_a_batch_that_dies_after_writing_a_table_counts_once(spark, rough_dir, t
     assert_same_table(inbox.catch_up().toArrow(), run_sql(definition(job), rough_dir))
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "stream_feed_delays")
+    inbox.deliver("plays", [{"played_at": utc(2025, 1, 1), "received_at": utc(2025, 1, 2)}])
+    before = spark.conf.getAll
+    assert bag(inbox.catch_up(), "n_late", "max_delay") == bag([(1, 86_400)])
+    assert spark.conf.getAll == before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+
+
 def test_a_correction_moves_a_play_and_a_stale_version_does_not_move_it_back(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "stream_corrected_team_yards")
     steps = [(2, 10, [(10, 2.0)]), (3, 20, [(20, 3.0)]), (1, 10, [(20, 3.0)]), (4, None, [])]

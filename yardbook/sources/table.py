@@ -82,6 +82,11 @@ class Table:
     def exists(self) -> bool:
         return self.current().number > 0
 
+    def create(self, schema: StructType, **properties) -> None:
+        """Publish the table without rows, unless it exists."""
+        if not self.exists():
+            self.publish(Version().successor(schema, [], **properties))
+
     def read(self) -> DataFrame:
         """The rows as published now. Later changes to the table do not affect the result."""
         version = self.current()

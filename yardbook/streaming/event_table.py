@@ -45,9 +45,7 @@ class EventTable:
 
     def create(self, like: DataFrame) -> EventTable:
         """Publish the table empty, with the columns of `like`, unless it exists."""
-        current = self._table.current()
-        if not current.number:
-            self._table.publish(current.successor(like.schema, [], spans=[]))
+        self._table.create(like.schema, spans=[])
         return self
 
     def read(self) -> DataFrame:

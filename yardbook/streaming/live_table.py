@@ -30,9 +30,7 @@ class LiveTable:
 
     def create(self, like: DataFrame) -> LiveTable:
         """Publish the table empty, with the columns of `like`, unless it exists."""
-        current = self._table.current()
-        if not current.number:
-            self._table.publish(current.successor(like.withColumn(_UPDATE_NO, F.lit(0)).schema, [], sizes=[]))
+        self._table.create(like.withColumn(_UPDATE_NO, F.lit(0)).schema, sizes=[])
         return self
 
     def read(self) -> DataFrame:

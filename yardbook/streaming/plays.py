@@ -84,4 +84,4 @@ def game_sessions(plays: DataFrame, path: str, longest_gap: timedelta = timedelt
         return span(marked, "session")
 
     timed = drop_null_keys(plays.select("game_id", "played_at"), ["game_id", "played_at"])
-    return maintain_from_details(timed, ["game_id"], path, reduce=periods, combine=stitch)
+    return maintain_from_details(timed, ["game_id"], path, condense=periods, combine=stitch)

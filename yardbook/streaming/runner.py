@@ -1,4 +1,4 @@
-"""Starting streams, and the two ways in which they maintain a table.
+"""Starting streams, and two ways of keeping an aggregate of a stream in a table.
 
 The feeds deliver rows days late and every row must count, so no stream has a watermark. State is
 therefore kept on disk: in RocksDB where a built-in operator fits, else in a table.
@@ -81,24 +81,24 @@ def maintain_from_details(
     key: Sequence[str],
     path: str,
     *,
-    reduce: Step = lambda batch: batch,
+    condense: Step = lambda batch: batch,
     combine: Step,
     finish: Step | None = None,
 ) -> LiveJob:
     """Keep a result that takes two levels of aggregation, which Spark cannot stream without a watermark.
 
-    `reduce` turns a micro-batch into details, and `combine` merges them with the stored details of
+    `condense` turns a micro-batch into details, and `combine` merges them with the stored details of
     the same keys. `finish`, if given, computes those keys' results afresh, so whatever a late row
     overturns is withdrawn. It must leave each key at least one row.
     """
     spark = stream.sparkSession
-    no_details = combine(reduce(empty_rows(spark, stream.schema)))
+    no_details = combine(condense(empty_rows(spark, stream.schema)))
     details = LiveTable(spark, f"{path}/details" if finish else f"{path}/table", key).create(no_details)
     results = LiveTable(spark, f"{path}/table", key).create(finish(no_details)) if finish else details
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not details.has_batch(batch_id):
-            details.update(combine(reduce(batch).unionByName(details.rows_of(batch))), batch_id)
+            details.update(combine(condense(batch).unionByName(details.rows_of(batch))), batch_id)
         if not results.has_batch(batch_id):
             results.update(finish(details.last_update()), batch_id)
 

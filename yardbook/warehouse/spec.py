@@ -113,6 +113,7 @@ def season_part() -> Column:
     """The part in which a game's rows are stored: the year that its id starts with, or 'other'.
 
     It depends on the key alone, so a row never moves, and a load rewrites only the parts it names.
+    Only 1900 to 2099 count as years, so junk ids cannot multiply the parts.
     """
     year = F.substring("game_id", 1, 4)
     return F.when(year.rlike("(19|20)[0-9]{2}"), year).otherwise("other")

@@ -119,7 +119,8 @@ class Warehouse:
         table, current = self._open(spec)
         untouched = []
         if any(segment.part for segment in current.segments):
-            untouched = current.segments_outside({part for (part,) in batch.select(spec.part()).distinct().collect()})
+            (seasons,) = batch.select(F.collect_set(spec.part())).first()
+            untouched = current.segments_outside(seasons)
         stored = table.scan((each for each in current.segments if each not in untouched), current.schema)
 
         on_insert = spec.insert_values(now)
