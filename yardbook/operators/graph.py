@@ -79,5 +79,5 @@ def propagate(edges: DataFrame, start: float, iterations: int, constant: float =
             values = materialize(values)
         if is_hot is not None:
             values = values.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-        values = gathered(edges.join(values.hint("shuffle_hash"), values.drop("value").columns))
+        values = gathered(edges.join(values, values.drop("value").columns))
     return values

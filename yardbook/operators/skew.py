@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardbook.session import n_tasks
+
 HOT_KEY_SETTING = "spark.yardbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -45,3 +47,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     other = {name: f"_other_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other[name])) for name in key]
     return rows.join(table.withColumnsRenamed(other), same_key, how).drop(*other.values())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], salt: str, how: str = "left") -> DataFrame:
+    """Join rows to a table that has few rows per key, dealing the rows of each key over all tasks.
+
+    `salt` names a column that varies within a key. A table row is copied only to the lanes in which
+    its key occurs, so a rare key costs one copy. `rows` is read twice. Null matches nothing.
+    """
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(salt), F.lit(n_tasks(rows.sparkSession))))
+    copies = dealt.select(*key, "_lane").distinct().join(table, list(key))
+    return dealt.join(copies, [*key, "_lane"], how).drop("_lane")
