@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support import arrow_table, assert_same_table, bag, frame, run_sql, utc
 from yardbook.definitions import definition
 from yardbook.sources import schemas
+from yardbook.sources.appends import AppendFolder
 from yardbook.sources.feeds import DataFolder
+from yardbook.sources.raw import RANGE_BITS
 from yardbook.sources.table import Table
 from yardbook.streaming import alerts, players, plays
 from yardbook.streaming.live_table import LiveTable
@@ -73,6 +75,7 @@ def test_shuffled_input_in_three_batches_with_a_restart(spark, rough_dir, tmp_pa
         ("stream_feed_delays", "table"),
         ("stream_game_sessions", "table"),
         ("stream_corrected_team_yards", "details"),
+        ("stream_ruled_out_alerts", "rulings"),
         ("stream_ruled_out_alerts", "mentions"),
         ("stream_ruled_out_alerts", "table"),
     ],
@@ -85,19 +88,40 @@ def test_a_batch_that_dies_after_writing_a_table_counts_once(spark, rough_dir, t
     inbox.catch_up()
     for feed in inbox.feeds:
         inbox.deliver(feed, pa.concat_tables(thirds[feed][1:]))
-    publish = Table.publish
 
-    def publish_and_die(self, version):
-        publish(self, version)
-        if self.path.endswith(table):
-            raise RuntimeError("power cut")
+    def then_dying(write):
+        def write_and_die(self, content):
+            outcome = write(self, content)
+            if self.path.endswith(table):
+                raise RuntimeError("power cut")
+            return outcome
+
+        return write_and_die
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
-        broken.setattr(Table, "publish", publish_and_die)
+        broken.setattr(Table, "publish", then_dying(Table.publish))
+        broken.setattr(AppendFolder, "append", then_dying(AppendFolder.append))
         inbox.catch_up()
     assert_same_table(inbox.catch_up().toArrow(), run_sql(definition(job), rough_dir))
 
 
+def test_an_old_redelivery_after_twenty_batches_reads_only_its_own_range(spark, tmp_path, monkeypatch):
+    inbox, opened, read_parts = Inbox(spark, tmp_path, "stream_land_plays"), [], AppendFolder.read_parts
+    messages = [{"feed_id": no << RANGE_BITS, "season": 2025} for no in range(21)]
+    for message in messages[:20]:
+        inbox.deliver("plays", [message])
+    inbox.catch_up()
+
+    def read_and_note(self, parts):
+        rows = read_parts(self, parts)
+        opened.extend(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(AppendFolder, "read_parts", read_and_note)
+    inbox.deliver("plays", [messages[2], messages[20]])
+    assert inbox.catch_up().count() == 21 and opened == ["id_range=2"]
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "stream_feed_delays")
     inbox.deliver("plays", [{"played_at": utc(2025, 1, 1), "received_at": utc(2025, 1, 2)}])

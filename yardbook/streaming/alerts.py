@@ -12,49 +12,62 @@ from yardbook.functions.text import folded
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.plays import named_players
 from yardbook.operators.rows import union_by_name
-from yardbook.streaming.event_table import EventTable
+from yardbook.operators.skew import salted_join
+from yardbook.session import empty_rows
+from yardbook.sources.appends import N_RANGES, AppendFolder, wrapped
 from yardbook.streaming.runner import LiveJob
 
+_MENTION = ["feed_id", "player_id", "game_id", "played_at"]
+_RULING = ["player_id", "reported_at"]
+_ALERT = ["feed_id", "player_id", "reported_at", "game_id", "played_at"]
+
 
 def ruled_out(plays: DataFrame, reports: DataFrame, path: str, valid_for: timedelta = timedelta(hours=144)) -> LiveJob:
     """Append an alert, once, for each play that names a player whom a report has just ruled out.
 
-    What matters of both feeds is stored as it comes. Each micro-batch matches its plays with all
-    rulings and its new rulings with the earlier plays, and keeps the alerts not yet raised.
+    What matters of both feeds is stored as it comes, in folders by period of `valid_for`. The plays
+    and rulings of a micro-batch meet the other feed's rows of their own and one neighbouring period.
     """
-    spark, reach = plays.sparkSession, micros(valid_for)
-    mention, ruling = ["feed_id", "player_id", "game_id", "played_at"], ["player_id", "reported_at"]
-    named = named_players(drop_null_keys(plays, ["played_at"])).select(*mention)
-    ruled = drop_null_keys(reports.where(folded("status") == "out"), ruling).select(*ruling)
+    spark = plays.sparkSession
+    named = named_players(drop_null_keys(plays, ["played_at"])).select(*_MENTION)
+    ruled = drop_null_keys(reports.where(folded("status") == "out"), _RULING).select(*_RULING)
+    both = union_by_name([named, ruled])
+
+    def folder(name: str, columns: list[str], key: list[str], moment: str) -> AppendFolder:
+        schema = empty_rows(spark, both.schema).select(*columns).schema
+        return AppendFolder(spark, f"{path}/{name}", schema, key, {"period": wrapped(period_no(moment, valid_for))})
 
-    played, reported = F.unix_micros("played_at"), F.unix_micros("reported_at")
-    mentions = EventTable(spark, f"{path}/mentions", [], played).create(named)
-    rulings = EventTable(spark, f"{path}/rulings", ruling, reported).create(ruled)
-    alerts = EventTable(spark, f"{path}/table", ["feed_id", *ruling], played).create(_matches(named, ruled, valid_for))
+    mentions = folder("mentions", _MENTION, ["feed_id", "player_id"], "played_at")
+    rulings = folder("rulings", _RULING, _RULING, "reported_at")
+    alerts = folder("table", _ALERT, ["feed_id", *_RULING], "played_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_mentions = mentions.append(drop_null_keys(batch, ["played_at"]).select(*mention), batch_id)
-        new_rulings = rulings.append(drop_null_keys(batch, ["reported_at"]).select(*ruling), batch_id)
-        found = []
-        if new_mentions:
-            in_force = rulings.between(new_mentions.lowest - reach, new_mentions.highest)
-            found.append(_matches(mentions.of_batch(batch_id), in_force, valid_for))
-        if new_rulings:
-            covered = mentions.between(new_rulings.lowest, new_rulings.highest + reach, except_batch=batch_id)
-            found.append(_matches(covered, rulings.of_batch(batch_id), valid_for))
-        if found:
-            alerts.append(union_by_name(found), batch_id)
+        new_mentions = drop_null_keys(batch, ["played_at"]).select(*_MENTION)
+        new_rulings = drop_null_keys(batch, ["reported_at"]).select(*_RULING).distinct()
+        covered = mentions.read_parts(_with_neighbours(rulings.append(new_rulings), 1))
+        in_force = rulings.read_parts(_with_neighbours(mentions.append(new_mentions), -1))
+        found = _matches(new_mentions, in_force, valid_for).unionByName(_matches(covered, new_rulings, valid_for))
+        try:
+            alerts.append(found.persist())
+        finally:
+            found.unpersist()
+
+    return LiveJob(spark, path, both.writeStream.foreachBatch(apply), alerts.read)
+
 
-    return LiveJob(spark, path, union_by_name([named, ruled]).writeStream.foreachBatch(apply), alerts.read)
+def _with_neighbours(periods: list[tuple[int]], step: int) -> list[tuple[int]]:
+    return [*periods, *(((period + step) % N_RANGES,) for (period,) in periods)]
 
 
 def _matches(mentions: DataFrame, rulings: DataFrame, valid_for: timedelta) -> DataFrame:
-    """A ruling is listed under the two periods that it touches, so it does not meet a player's whole history."""
+    """A ruling is listed under the two periods that it touches, and a player's plays are dealt over all tasks."""
     period = period_no("reported_at", valid_for)
     since_report = F.unix_micros("played_at") - F.unix_micros("reported_at")
-    return (
-        mentions.withColumn("period", period_no("played_at", valid_for))
-        .join(rulings.withColumn("period", F.explode(F.array(period, period + 1))), ["player_id", "period"])
-        .where(since_report.between(0, micros(valid_for)))
-        .select("feed_id", "player_id", "reported_at", "game_id", "played_at")
+    pairs = salted_join(
+        mentions.withColumn("period", period_no("played_at", valid_for)),
+        rulings.withColumn("period", F.explode(F.array(period, period + 1))),
+        ["player_id", "period"],
+        salt="feed_id",
+        how="inner",
     )
+    return pairs.where(since_report.between(0, micros(valid_for))).select(*_ALERT)

@@ -13,16 +13,18 @@ from yardbook.functions.numbers import or_zero
 from yardbook.operators import player_stats
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.plays import PLAY_KEY, current_plays
-from yardbook.streaming.event_table import EventTable
+from yardbook.sources.raw import streamed_plays
 from yardbook.streaming.runner import LiveJob, maintain_aggregate, maintain_from_details
 
 
-def land(plays: DataFrame, path: str) -> LiveJob:
-    """Store each message once, in a folder per season, however late it is delivered again."""
+def land(plays: DataFrame, path: str, into: str | None = None) -> LiveJob:
+    """Store each message once, in a folder per season, however late it is delivered again.
+
+    The plays go beside the job's checkpoint, or `into` a raw zone's `stream_path`, where the batch jobs find them.
+    """
     spark = plays.sparkSession
-    season = F.coalesce(F.col("season").cast("string"), F.lit("unknown"))
-    landed = EventTable(spark, f"{path}/table", ["feed_id"], F.col("feed_id"), part=season).create(plays)
-    return LiveJob(spark, path, plays.writeStream.foreachBatch(landed.append), landed.read)
+    landed = streamed_plays(spark, into or f"{path}/table", plays.schema)
+    return LiveJob(spark, path, plays.writeStream.foreachBatch(lambda batch, _: landed.append(batch)), landed.read)
 
 
 def player_game_stats(plays: DataFrame, path: str) -> LiveJob:
