@@ -70,11 +70,12 @@ def assert_elo(found, games: list[tuple]) -> None:
     assert history == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("max_rows_per_task", [1000, 30], ids=["all leagues fit a task", "one league does not"])
-def test_elo_ratings_equal_a_loop(spark, max_rows_per_task):
+@pytest.mark.parametrize(
+    "leagues", [[(range(1, 9), 40), (range(20, 23), 8)], [(range(30), 900)]], ids=["two leagues", "all connected"]
+)
+def test_elo_ratings_equal_a_loop(spark, leagues):
     chance = random.Random(4)
-    weeks = [(2023, 2), (2023, 10), (2024, 1), (2024, 2)]
-    leagues = [(range(1, 9), 40), (range(20, 23), 8)]
+    weeks = [(2023, 2), (2023, 10), (2024, 1), (2024, 2), (2024, 3), (2025, 1)]
     games = [
         (*chance.choice(weeks), *chance.sample(teams, 2), chance.randint(0, 3), chance.randint(0, 3))
         for teams, n_games in leagues
@@ -82,7 +83,7 @@ def test_elo_ratings_equal_a_loop(spark, max_rows_per_task):
     ]
     games += [games[0], (2023, 2, 5, 5, 1, 0), (None, 2, 1, 20, 1, 0)]
     games += [(2023, 2, 1, None, 1, 0), (2023, 2, 1, 2, 1, None)]
-    assert_elo(elo_ratings(frame(spark, GAMES, games), max_rows_per_task), games)
+    assert_elo(elo_ratings(frame(spark, GAMES, games)), games)
 
 
 def test_elo_ratings_of_a_whole_schedule(spark, rough_dir):

@@ -1,93 +1,85 @@
 """Week-by-week Elo ratings.
 
-Weeks must be taken in order, but teams that are not connected by any chain of games cannot affect
-each other. So the schedule is split into such leagues, and each is replayed in one task. A league
-too large for that is rated by one distributed join per week instead, with the same result.
+Weeks must be taken in order, and each is one distributed step over a row per team. A step reads the
+ratings once, so several weeks chain into one plan, and only then are the ratings stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import batched
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.games import team_sides
-from yardbook.operators.graph import connected_components
 from yardbook.operators.rows import union_by_name
 from yardbook.operators.skew import lookup
 from yardbook.scratch import materialize
-from yardbook.session import literal_rows
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 # The rating gap at which the stronger team is expected to score ten times as much as the weaker.
 TENFOLD_GAP = 400.0
-MAX_ROWS_PER_TASK = 1_000_000
+WEEKS_PER_PLAN = 4
 
 _WEEK = ["season", "week"]
-_SCHEMA = "season int, week int, team_id bigint, rating_before double, rating_after double"
+_TEAMS = ["team_id", "opponent_team_id"]
+_MOVE = "struct<season: int, week: int, rating_before: double, rating_after: double>"
 
 
-def elo_ratings(games: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def expected_score(own: Column, other: Column) -> Column:
+    """The chance that a team of one rating beats a team of another, with a tie as half."""
+    return 1 / (1 + F.pow(10.0, (other - own) / TENFOLD_GAP))
+
+
+def elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's rating before and after each week in which it played, carried across seasons."""
-    sides = team_sides(drop_null_keys(games, _WEEK)).select(
-        *_WEEK, "team_id", "opponent_team_id", ((F.signum("margin") + 1) / 2).alias("score")
+    moves = union_by_name(_stored_ratings(games)).select("team_id", F.inline("moves"))
+    return moves.select(*_WEEK, "team_id", "rating_before", "rating_after")
+
+
+def final_ratings(games: DataFrame) -> DataFrame:
+    """The `rating` of each team that played, after all these games."""
+    *_, last = _stored_ratings(games)
+    return last.select("team_id", "rating")
+
+
+def _stored_ratings(games: DataFrame) -> Iterator[DataFrame]:
+    """At the start and after every few weeks: each team's `rating` and its `moves` in those weeks."""
+    meetings = (
+        team_sides(drop_null_keys(games, _WEEK))
+        .groupBy(*_WEEK, *_TEAMS)
+        .agg(F.count("*").alias("n_games"), F.sum((F.signum("margin") + 1) / 2).alias("score"))
     )
-    leagues = connected_components(sides.select(F.col("team_id").alias("a"), F.col("opponent_team_id").alias("b")))
-    sides = materialize(lookup(sides, leagues.toDF("team_id", "league"), ["team_id"]))
-    oversized = sides.groupBy("league").count().where(F.col("count") > max_rows_per_task).select("league")
-    if oversized.isEmpty():
-        return _league_by_league(sides)
-    small, large = (lookup(sides, oversized, ["league"], how) for how in ("left_anti", "left_semi"))
-    return _league_by_league(small).unionByName(_week_by_week(large))
-
-
-def _league_by_league(sides: DataFrame) -> DataFrame:
-    return sides.groupBy("league").applyInPandas(_league_replay(), _SCHEMA)
-
-
-def _league_replay() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def replay(league: pd.DataFrame) -> pd.DataFrame:
-        teams, own = np.unique(league["team_id"], return_inverse=True)
-        other = np.searchsorted(teams, league["opponent_team_id"])
-        score = league["score"].to_numpy()
-        rating = np.full(len(teams), INITIAL_RATING)
-        before, after = np.empty((2, len(league)))
-        for _, rows in sorted(league.groupby(_WEEK).indices.items()):
-            before[rows] = rating[own[rows]]
-            expected = 1 / (1 + 10 ** ((rating[other[rows]] - before[rows]) / TENFOLD_GAP))
-            np.add.at(rating, own[rows], K_FACTOR * (score[rows] - expected))
-            after[rows] = rating[own[rows]]
-        rated = league[[*_WEEK, "team_id"]].assign(rating_before=before, rating_after=after)
-        return rated.drop_duplicates([*_WEEK, "team_id"])
-
-    return replay
-
-
-def _week_by_week(sides: DataFrame) -> DataFrame:
     # Stored in week order, so that reading one week skips the files of the others.
-    sides = materialize(sides.repartitionByRange(*_WEEK, "team_id", "opponent_team_id").sortWithinPartitions(*_WEEK))
-    latest = literal_rows(sides.sparkSession, [], _SCHEMA)
-    weeks = []
-    for season, week in sorted(sides.select(*_WEEK).distinct().collect()):
-        this_week = (F.col("season") == season) & (F.col("week") == week)
-        rated = sides.where(this_week)
-        for team, name in (("team_id", "own"), ("opponent_team_id", "other")):
-            rated = lookup(rated, latest.select("team_id", "rating_after").toDF(team, name), [team])
-        expected = 1 / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / TENFOLD_GAP))
-        moved = (
-            rated.fillna(INITIAL_RATING, ["own", "other"])
-            .groupBy(*_WEEK, "team_id")
-            .agg(
-                F.max("own").alias("rating_before"),
-                (F.max("own") + K_FACTOR * F.sum(F.col("score") - expected)).alias("rating_after"),
-            )
-        )
-        idle = latest.join(moved, "team_id", "left_anti")
-        latest = materialize(moved.unionByName(idle).hint("rebalance"))
-        weeks.append(latest.where(this_week))
-    return union_by_name(weeks)
+    meetings = materialize(meetings.repartitionByRange(*_WEEK, *_TEAMS).sortWithinPartitions(*_WEEK))
+    no_moves = F.array().cast(f"array<{_MOVE}>")
+    ratings = meetings.select("team_id").distinct().withColumns({"rating": F.lit(INITIAL_RATING), "moves": no_moves})
+    yield ratings
+    for weeks in batched(sorted(meetings.select(*_WEEK).distinct().collect()), WEEKS_PER_PLAN):
+        ratings = ratings.withColumn("moves", no_moves)
+        for season, week in weeks:
+            ratings = _after_week(ratings, meetings.where((F.col("season") == season) & (F.col("week") == week)))
+        ratings = materialize(ratings)
+        yield ratings
+
+
+def _after_week(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The two sides of a meeting swap ratings in a window of just their two rows."""
+    both_sides = Window.partitionBy(F.least(*_TEAMS), F.greatest(*_TEAMS)).orderBy("team_id")
+    other = F.coalesce(F.lag("rating").over(both_sides), F.lead("rating").over(both_sides))
+    gain = K_FACTOR * (F.col("score") - F.col("n_games") * expected_score(F.col("rating"), other))
+    teams = (
+        lookup(ratings, meetings, ["team_id"])
+        .withColumn("gain", gain)
+        .groupBy("team_id", "rating", "moves", *_WEEK)
+        .agg((F.col("rating") + F.sum("gain")).alias("after"))
+    )
+    moved = F.array_append("moves", F.struct(*_WEEK, "rating", "after").cast(_MOVE))
+    return teams.select(
+        "team_id",
+        F.coalesce("after", "rating").alias("rating"),
+        F.when(F.col("after").isNull(), F.col("moves")).otherwise(moved).alias("moves"),
+    )
