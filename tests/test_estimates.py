@@ -13,6 +13,7 @@ from tests.support import assert_same_table, bag, frame, run_sql, utc
 from yardbook.definitions import definition
 from yardbook.models import availability, completions, expected_points, forecasts, profiles, queries
 from yardbook.models.regression import predict
+from yardbook.models.store import load_model
 from yardbook.reports import queries as reports
 from yardbook.sources import schemas
 from yardbook.sources.feeds import DataFolder
@@ -67,11 +68,42 @@ def test_a_saved_model_scores_rows_without_the_library(spark, sample_dir, tmp_pa
     queries.completion_probability(spark, sample_dir, model_path=str(tmp_path / "model"))
     schema = "air_yards double, down int, ydstogo int, yardline_100 int"
     throws = frame(spark, schema, [(2, 1, 10, 50), (35, None, None, None), (1e9, -7, -(2**31), 2**31 - 1)])
-    scored = PipelineModel.load(str(tmp_path / "model")).transform(throws).orderBy("air_yards").collect()
+    scored = PipelineModel.load(str(tmp_path / "model/1")).transform(throws).orderBy("air_yards").collect()
     short, deep, absurd = (row["prediction"] for row in scored)
     assert 1 > short > deep > 0 and 0 < absurd < 1
 
 
+@pytest.mark.parametrize(
+    ("query", "estimate"),
+    [
+        (queries.completion_probability, "probability"),
+        (queries.win_probability, "probability"),
+        (queries.forecast_player_yards, "forecast"),
+        (queries.injury_availability, "probability"),
+        (queries.expected_points_added, None),
+    ],
+)
+def test_a_reloaded_model_predicts_what_the_query_did(spark, sample_dir, tmp_path, monkeypatch, query, estimate):
+    uses, transform = [], PipelineModel.transform
+    with monkeypatch.context() as watched:
+        watched.setattr(PipelineModel, "transform", lambda *use: uses.append(use) or transform(*use))
+        result = query(spark, sample_dir, model_path=str(tmp_path))
+    model, rows = uses[0]
+    own = result.select(estimate) if estimate else model.transform(rows).select("prediction")
+    reloaded = load_model(spark, str(tmp_path)).transform(rows).select("prediction")
+    assert_same_table(reloaded.toArrow(), own.toDF("prediction").toArrow())
+
+
+def test_training_again_saves_a_new_version_and_an_unfinished_one_is_passed_over(spark, sample_dir, tmp_path):
+    throw = frame(spark, "air_yards double, down int, ydstogo int, yardline_100 int", [(2, 1, 10, 50)])
+    chances = []
+    for season in (2025, 1900):
+        queries.completion_probability(spark, sample_dir, season, str(tmp_path))
+        (tmp_path / str(len(list(tmp_path.iterdir())) + 1)).mkdir()
+        chances.append(load_model(spark, str(tmp_path)).transform(throw).first()["prediction"])
+    assert chances[0] > 0.55 and chances[1] == pytest.approx(0.5)
+
+
 @pytest.mark.parametrize("outcomes", [[], [1] * 50], ids=["no rows", "one outcome"])
 def test_a_model_can_be_fitted_on_next_to_nothing(spark, outcomes):
     def throws(completed: list[int]):
@@ -114,6 +146,17 @@ def test_each_snap_knows_its_points_and_the_next_score(spark):
     assert bag(snaps, "play_no", "points", "next_score") == bag(expected)
 
 
+def test_a_hole_in_the_feed_is_neither_learned_from_nor_credited(spark):
+    run = {"game_id": "G", "posteam_id": 1, "down": 1, "rush_attempt": 1, "rusher_player_id": "a"}
+    rows = [{**run, "feed_id": no, "play_no": no, "score_differential": lead} for no, lead in enumerate([0, 8, 8, 17])]
+    schema = "game_id string, season int, home_team_id bigint, away_team_id bigint, home_score int, away_score int"
+    snaps = expected_points.snaps(frame(spark, schemas.PLAYS, rows), frame(spark, schema, [("G", 2024, 1, 2, 17, 0)]))
+    expected = [(0, 8, 8), (1, 0, None), (2, None, None), (3, 0, 0)]
+    assert bag(snaps, "play_no", "points", "next_score") == bag(expected)
+    credit = expected_points.player_credit(expected_points.with_points_added(expected_points.fit(snaps), snaps))
+    assert bag(credit, "player_id", "n_plays", "n_unvalued") == bag([("a", 3, 1)])
+
+
 def test_expected_points_hold_up_in_a_later_season_and_reward_the_right_plays(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     snaps = expected_points.snaps(data.read("plays"), data.read("games"))

@@ -8,7 +8,7 @@ less the worth of the one that it started from.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.models.regression import fit_mean, predict
@@ -43,6 +43,9 @@ def snaps(plays: DataFrame, games: DataFrame) -> DataFrame:
     `points` is the change of the lead up to the next snap or the final score, so a touchdown
     includes its extra point. `next_score` is the first such change from here on, or 0. `following`
     is the next snap's situation, and `side` is 1 for the home team and -1 for the visitors.
+
+    A change that no single score explains is a hole in the feed. What happened in it is unknown, so
+    `points` is null on the snap before it, and `next_score` on all snaps that lead up to it.
     """
     credited = [name for role in ROLES for name in (role.flag, role.player)]
     current = current_plays(plays, ["posteam_id", "score_differential", *SITUATION, *credited])
@@ -68,39 +71,43 @@ def snaps(plays: DataFrame, games: DataFrame) -> DataFrame:
         looking_ahead(drop_null_keys(oriented, ["down", "home_lead"]), "following", next_snap)
         .withColumn("following", F.get("following", 0))
         .withColumn("swing", F.coalesce("following.home_lead", "final_lead") - F.col("home_lead"))
-        .withColumn("swing", F.greatest(F.least("swing", F.lit(LARGEST_SCORE)), F.lit(-LARGEST_SCORE)))
     )
     scored = looking_ahead(linked, "next_swing", running.latest_known(F.when(F.col("swing") != 0, F.col("swing"))))
-    outcome = {
-        "points": F.col("side") * F.col("swing"),
-        "next_score": F.col("side") * F.coalesce("next_swing", F.lit(0)),
-    }
+    outcome = {"points": _one_score(F.col("swing")), "next_score": _one_score(F.coalesce("next_swing", F.lit(0)))}
     return materialize(scored.withColumns(outcome).drop("home_lead", "final_lead", "swing", "next_swing"))
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Learn the worth of situations from rows of `snaps`."""
-    return fit_mean(training, FEATURES, "next_score")
+    """Learn the worth of situations from those rows of `snaps` whose next score is known."""
+    return fit_mean(drop_null_keys(training, ["next_score"]), FEATURES, "next_score")
 
 
 def with_points_added(model: PipelineModel, snap_rows: DataFrame) -> DataFrame:
-    """Add `expected_points` and `points_added` to rows of `snaps`."""
+    """Add `expected_points` and `points_added` to rows of `snaps`; the latter is null before a hole in the feed."""
     before = predict(model, snap_rows, "expected_points").select(F.struct("*").alias("snap"), "following.*")
     left_behind = F.when(F.col("side").isNotNull(), F.col("worth") * F.col("side") * F.col("snap.side")).otherwise(0)
-    after = F.when(F.col("snap.points") != 0, F.col("snap.points")).otherwise(left_behind)
+    after = F.when(F.col("snap.points") == 0, left_behind).otherwise(F.col("snap.points"))
     added = after - F.col("snap.expected_points")
     return predict(model, before, "worth").select("snap.*", added.alias("points_added"))
 
 
 def player_credit(valued: DataFrame) -> DataFrame:
-    """The points that each player added per season and role. A catch is credited to passer and receiver."""
+    """The points that each player added per season and role. A catch is credited to passer and receiver.
+
+    `n_plays` counts the plays that could be valued, and `n_unvalued` those just before a hole in the feed.
+    """
     return (
         drop_null_keys(expand_roles(valued), ["player_id"])
         .groupBy("season", "player_id", for_role(ROLES, (F.lit(role.name) for role in ROLES)).alias("role"))
         .agg(
-            F.count("*").alias("n_plays"),
-            F.sum("points_added").alias("points_added"),
+            F.count("points_added").alias("n_plays"),
+            F.count_if(F.col("points_added").isNull()).alias("n_unvalued"),
+            F.coalesce(F.sum("points_added"), F.lit(0.0)).alias("points_added"),
             F.avg("points_added").alias("points_added_per_play"),
             F.avg((F.col("points_added") > 0).cast("int")).alias("success_rate"),
         )
     )
+
+
+def _one_score(home_swing: Column) -> Column:
+    return F.when(F.abs(home_swing) <= LARGEST_SCORE, F.col("side") * home_swing)

@@ -7,6 +7,7 @@ history, and toward what recent form and the number of touches suggest.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +51,12 @@ def games_with_history(lines: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Learn the departure from `mean_yards` on rows of `games_with_history`."""
-    return fit_mean(training.withColumn("departure", F.col("yards") - F.col("mean_yards")), FEATURES, "departure")
+    """Learn the departure from `mean_yards` on rows of `games_with_history`. The model's `prediction` is in yards."""
+    departures = fit_mean(training.withColumn("departure", F.col("yards") - F.col("mean_yards")), FEATURES, "departure")
+    in_yards = "SELECT * EXCEPT (prediction), mean_yards + prediction AS prediction FROM __THIS__"
+    return PipelineModel([*departures.stages, SQLTransformer(statement=in_yards)])
 
 
 def with_forecast(model: PipelineModel, games: DataFrame) -> DataFrame:
     """Add the `forecast` to rows of `games_with_history`."""
-    return predict(model, games, "forecast").withColumn("forecast", F.col("mean_yards") + F.col("forecast"))
+    return predict(model, games, "forecast")

@@ -1,4 +1,4 @@
-"""The models run on a data folder. Each learner saves its model, at `model_path` or in a working folder."""
+"""The models run on a data folder. Each learner saves a new version under `model_path` or in a working folder."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from yardbook.functions.dates import in_utc
 from yardbook.models import availability, completions, expected_points, forecasts, profiles, wins
 from yardbook.models.regression import predict
+from yardbook.models.store import save_model
 from yardbook.plans.transform import CURRENT_SEASON
 from yardbook.scratch import materialize, new_folder
 from yardbook.sources.feeds import DataFolder, read_dataset
@@ -68,6 +69,8 @@ def expected_points_added(spark: SparkSession, data_dir: str, model_path: str |
     """The expected points that each player added per season and role."""
     data = DataFolder(spark, data_dir)
     snaps = expected_points.snaps(data.read("plays"), data.read("games"))
+    if n_unlabelled := snaps.where(F.col("next_score").isNull()).count():
+        log.warning("%d snaps lead up to a hole in the feed and are not learned from", n_unlabelled)
     model = _saved(spark, expected_points.fit(snaps), model_path)
     return expected_points.player_credit(expected_points.with_points_added(model, snaps))
 
@@ -83,7 +86,6 @@ def player_style_clusters(spark: SparkSession, data_dir: str, n_styles: int = 5)
 
 
 def _saved(spark: SparkSession, model: PipelineModel, path: str | None) -> PipelineModel:
-    path = path or new_folder(spark, "model")
-    model.save(path)
-    log.info("saved the model at %s", path)
+    location = save_model(spark, model, path or new_folder(spark, "model"))
+    log.info("saved the model at %s", location)
     return model
