@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv, orc
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, bag, frame, records, settings, utc
 from yardbook import scratch
-from yardbook.errors import MissingInput, StorageError, TableExists
-from yardbook.operators.rosters import player_dimension
-from yardbook.plans.land import land_injuries, land_plays
+from yardbook.errors import MissingColumns, MissingInput, StorageError, TableExists
+from yardbook.operators.rosters import player_dimension, winning_entries
+from yardbook.plans.land import land_injuries, land_plays, land_rosters
+from yardbook.plans.steps import scan_optional
 from yardbook.sources.database import SETTING_PREFIX, configured_database, configured_or_embedded
 from yardbook.sources.feeds import DataFolder, read_feed, read_files
 from yardbook.sources.table import Table
@@ -132,7 +136,8 @@ def test_csv_files_that_disagree_or_defy_the_types_fail_the_read(spark, tmp_path
 def test_json_is_read_with_the_declared_types(spark, tmp_path):
     (tmp_path / "reports.json").write_text('{"week": "03", "athlete": "a", "load_season": 2024}\n')
     delivered = read_feed(spark, "injuries", str(tmp_path), "json", {"athlete": "player_id"})
-    assert bag(delivered, "player_id", "week", "status", "load_season") == bag([("a", "03", None, 2024)])
+    assert records(delivered) == [{"player_id": "a", "week": "03", "load_season": 2024}]
+    assert dict(delivered.dtypes)["load_season"] == "int"
 
 
 def test_rosters_without_a_row_id_keep_the_order_of_their_files(spark, tmp_path):
@@ -144,6 +149,42 @@ def test_rosters_without_a_row_id_keep_the_order_of_their_files(spark, tmp_path)
     assert [row["position"] for row in players.orderBy("row_id").collect()] == ["WR", "TE", "RB", "FB"]
 
 
+WRITERS = {
+    "csv": csv.write_csv,
+    "json": lambda rows, path: Path(path).write_text("\n".join(json.dumps(row, default=str) for row in rows.to_pylist())),
+    "orc": lambda rows, path: orc.write_table(rows, path, batch_size=50, stripe_size=1),
+    "parquet": lambda rows, path: pq.write_table(rows, path, row_group_size=50),
+}
+
+
+@pytest.mark.parametrize("file_format", WRITERS)
+def test_rosters_land_alike_in_every_format(spark, raw, tmp_path, file_format):
+    person = {"player_id": "a", "first_name": "", "last_name": " Ö ", "birth_date": utc(2000, 1, 2).date()}
+    files = {"week 1": ["WR"] * 200 + ["TE", "QB"] + ["WR"] * 200, "week#2": ["TE", "WR"]}
+    for folder, left_out in (("whole", []), ("short", ["position"])):
+        (tmp_path / folder).mkdir()
+        for name, positions in files.items():
+            entries = pa.Table.from_pylist([{**person, "position": each, "college": "X"} for each in positions])
+            WRITERS[file_format](entries.drop_columns(left_out), str(tmp_path / folder / name))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        for folder, season in (("whole", 2024), ("short", 2025)):
+            land_rosters(raw, read_feed(spark, "rosters", str(tmp_path / folder), file_format), [season])
+
+    landed = raw.read_season("rosters", 2024)
+    assert bag(landed, "row_id", "position") == bag(enumerate(files["week 1"] + files["week#2"]))
+    winner = {"season": 2024, **person, "position": "QB", "row_id": 201, "college": "X"}
+    assert records(winning_entries(landed, ["college"])) == [winner]
+    with pytest.raises(MissingColumns, match="position"):
+        player_dimension(raw.read_season("rosters", 2025))
+
+
+def test_an_absent_optional_input_is_skipped_and_an_absent_required_one_raises(spark, tmp_path):
+    pq.write_table(pa.table({"feed_id": [1, 2]}), tmp_path / "plays.parquet")
+    assert bag(scan_optional(spark, str(tmp_path), ["plays"], ["injuries"])) == bag([("plays", 2), ("injuries", None)])
+    with pytest.raises(MissingInput, match="rosters"):
+        scan_optional(spark, str(tmp_path))
+
+
 def test_database_writes_follow_their_mode_and_cut_nothing(spark):
     given = [("a", "é" * 40_000), ("b", None), ("c", "")]
     rows = frame(spark, "id string, note string", given)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yardbook.functions.text import full_name
 from yardbook.operators.columns import drop_null_keys, require_columns
+from yardbook.operators.rows import last_per_key
 
 PLAYER_COLUMNS = ("player_id", "first_name", "last_name", "position", "birth_date")
 
@@ -26,6 +27,15 @@ def player_dimension(rosters: DataFrame) -> DataFrame:
     return first_seen.select(*PLAYER_COLUMNS, full_name().alias("full_name"), "row_id")
 
 
+def winning_entries(rosters: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """For each season and player, the entry that the season's load would keep, with the given further columns."""
+    require_columns(rosters, [*PLAYER_COLUMNS, "row_id"])
+    key = ["season", "player_id"]
+    first_seen = [F.min("row_id").alias("row_id"), *(F.min_by(name, "row_id").alias(name) for name in columns)]
+    variants = drop_null_keys(rosters, key).groupBy("season", *PLAYER_COLUMNS).agg(*first_seen)
+    return last_per_key(variants, key, ["row_id"])
+
+
 def closing_entries(rosters: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each player's last entry in each season."""
     key = ["player_id", "season"]

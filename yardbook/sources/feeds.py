@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from yardbook.errors import MissingInput
+from yardbook.scratch import materialize
 from yardbook.sources.files import Folder
 from yardbook.sources.schemas import FEED_SCHEMAS, SEASON_COLUMNS
 
@@ -60,9 +61,9 @@ def read_feed(
     """Read a delivery of plays, rosters or injuries under the feed's own column names.
 
     `renames` maps the provider's column names to the feed's. No type is ever guessed: Parquet and
-    ORC carry a schema, and CSV and JSON get the feed's declared one. A CSV header may list any of
-    the columns in any order, and further ones, which are read as text. Parquet rosters without a
-    `row_id` get their file and position in it, as merges go by source order.
+    ORC carry a schema, and the columns of CSV and JSON get the feed's declared types. In every format
+    the result has just the columns that the files name; undeclared ones in CSV and JSON are text.
+    Rosters without a `row_id` are numbered by file name and place in the file, as merges go by source order.
     """
     renames = dict(renames or {})
     options = {**TEXT_DIALECTS.get(file_format, {}), **(options or {})}
@@ -70,12 +71,27 @@ def read_feed(
     if file_format in TEXT_DIALECTS:
         theirs = {own: delivered for delivered, own in renames.items()}
         types = {theirs.get(each.name, each.name): each.dataType for each in StructType.fromDDL(FEED_SCHEMAS[feed])}
-        names = read_files(spark, path, "csv", options=options).columns if file_format == "csv" else types
+        names = read_files(spark, path, file_format, options=options).columns or types
+        if file_format == "json":
+            names = [name for name in types if name in names] + [name for name in names if name not in types]
         schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
     rows = read_files(spark, path, file_format, schema, options).withColumnsRenamed(renames)
-    if feed == "rosters" and file_format == "parquet" and "row_id" not in rows.columns:
-        return rows.withColumn("row_id", F.format_string("%s#%012d", "_metadata.file_path", "_metadata.row_index"))
-    return rows
+    return _numbered(rows) if feed == "rosters" and "row_id" not in rows.columns else rows
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Rows that come straight from files, with their position in the whole delivery as `row_id`.
+
+    A task counts through each block of a file that it reads. Only one row per block is then put in order.
+    """
+    block = ["_file", "_block"]
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    places = {"_file": file, "_block": F.col("_metadata.file_block_start"), "_count": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(places))
+    through = F.sum(F.count("*")).over(Window.orderBy(*block))
+    shifts = placed.groupBy(*block).agg((through - F.max("_count") - 1).alias("_shift"))
+    row_id = (F.col("_count") + F.col("_shift")).alias("row_id")
+    return placed.join(shifts, block).select(row_id, "*").drop(*places, "_shift")
 
 
 def seasons_in(rows: DataFrame, feed: str) -> set[int]:
