@@ -98,6 +98,11 @@ def test_missing_ids_of_any_type_stay_missing(spark):
     assert bag(columns.keys_as_text(ids, ["a", "b"])) == bag([("7.0", "7"), (None, None)])
 
 
+def test_large_whole_ids_get_no_exponent(spark):
+    ids = frame(spark, "a double, b float", [(12345678.0, 12345678.0), (-9007199254740991.0, 0.5)])
+    assert bag(columns.keys_as_text(ids, ["a", "b"])) == bag([("12345678.0",) * 2, ("-9007199254740991.0", "0.5")])
+
+
 def test_required_columns_are_all_named_when_absent(spark):
     with pytest.raises(MissingColumns) as raised:
         columns.select_required(frame(spark, "a int"), ["a", "b", "c"])

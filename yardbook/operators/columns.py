@@ -60,12 +60,15 @@ def narrow_floats(rows: DataFrame) -> DataFrame:
 
 
 def keys_as_text(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Turn ids of any type into text. A missing id, be it null or NaN, becomes null."""
+    """Turn ids of any type into text, whole numbers without an exponent. A null or NaN id becomes null."""
     types = dict(rows.dtypes)
 
     def as_text(key: str) -> Column:
         text = F.col(key).cast("string")
-        return F.when(~F.isnan(key), text) if types[key] in ("float", "double") else text
+        if types[key] not in ("float", "double"):
+            return text
+        in_full = F.when(F.rint(key) == F.col(key), F.col(key).try_cast("decimal(38,1)").cast("string"))
+        return F.when(~F.isnan(key), F.coalesce(in_full, text))
 
     return rows.withColumns({key: as_text(key) for key in keys})
 
