@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -96,6 +97,18 @@ def role_plays(plays: DataFrame, role: Role) -> DataFrame:
     )
 
 
+def all_role_plays(plays: DataFrame) -> DataFrame:
+    """The rows of `role_plays` for all three roles, from one scan. The measures of other roles are null."""
+    require_columns(plays, play_columns())
+    measures = (
+        F.when(F.col("role_no") == no, F.col(source)).alias(measure)
+        for no, role in enumerate(ROLES)
+        for measure, source in role.sums.items()
+    )
+    role_name = for_role(ROLES, (F.lit(role.name) for role in ROLES))
+    return expand_roles(plays).select("game_id", "player_id", role_name.alias("role"), *measures)
+
+
 def role_stats(plays: DataFrame, role: Role) -> DataFrame:
     """One role's line for each player and game. Sums skip null and NaN."""
     return (
@@ -111,11 +124,11 @@ def combine_role_stats(lines: Iterable[DataFrame]) -> DataFrame:
     return with_total_touchdowns(joined.fillna(0))
 
 
-def player_game_stats(plays: DataFrame) -> DataFrame:
+def player_game_stats(plays: DataFrame, *further: Column) -> DataFrame:
     """Passing, rushing and receiving statistics for each player and game, from a table or a stream.
 
     The result equals `combine_role_stats` over the three roles, but takes one scan, one shuffle of
-    partial sums and no join.
+    partial sums and no join. `further` are more aggregates over the plays of each line.
     """
     require_columns(plays, play_columns())
     measures = []
@@ -123,7 +136,7 @@ def player_game_stats(plays: DataFrame) -> DataFrame:
         in_role = F.col("role_no") == no
         measures.append(F.count_if(in_role).alias(role.count))
         measures += [_whole_sum(F.when(in_role, F.col(source))).alias(name) for name, source in role.sums.items()]
-    lines = drop_null_keys(expand_roles(plays), PLAYER_GAME_KEY).groupBy(*PLAYER_GAME_KEY).agg(*measures)
+    lines = drop_null_keys(expand_roles(plays), PLAYER_GAME_KEY).groupBy(*PLAYER_GAME_KEY).agg(*measures, *further)
     return with_total_touchdowns(lines)
 
 
@@ -141,5 +154,18 @@ def with_date_key(lines: DataFrame, plays: DataFrame) -> DataFrame:
     return lookup(lines, plays.groupBy("game_id").agg(to_date_key(last_day).alias("date_key")), ["game_id"])
 
 
+def game_date_keys(plays: DataFrame, *within: str) -> DataFrame:
+    """The `date_key` that the lines of each game would get, without computing them. Games with none are left out."""
+    has_line = reduce(operator.or_, (is_set(role.flag) & F.col(role.player).isNotNull() for role in ROLES))
+    day = F.col("game_date") if "game_date" in plays.columns else F.lit(None)
+    return (
+        drop_null_keys(plays, ["game_id"])
+        .groupBy(*within, "game_id")
+        .agg(to_date_key(F.max(day.try_cast("date"))).alias("date_key"), F.bool_or(has_line).alias("has_line"))
+        .where("has_line")
+        .drop("has_line")
+    )
+
+
 def _whole_sum(value: Column) -> Column:
     return clamp(F.sum(or_zero(value)), "bigint")

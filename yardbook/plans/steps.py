@@ -102,8 +102,8 @@ def filter_flag(spark: SparkSession, data_dir: str, flag: str = "complete_pass")
 
 
 def rename_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass attempts with their columns under the names of the passing measures."""
-    return player_stats.role_plays(read_dataset(spark, data_dir, "plays"), player_stats.PASSING)
+    """Passes, runs and catches with their columns under the names of their role's measures."""
+    return player_stats.all_role_plays(read_dataset(spark, data_dir, "plays"))
 
 
 def combine_role_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def date_key_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_game_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last game date that a load of all plays would record."""
-    return merges.run_of(JOB_NAME, curate_player_games(read_dataset(spark, data_dir, "plays")))
+    return merges.run_of(JOB_NAME, player_stats.game_date_keys(read_dataset(spark, data_dir, "plays")))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.games import played_games
 from yardbook.operators.player_stats import PLAYER_GAME_KEY, player_game_stats
 from yardbook.operators.skew import lookup
+from yardbook.scratch import materialize
 from yardbook.warehouse.spec import UPDATED_AT
 from yardbook.warehouse.staging import MEASURE_ALIASES
 from yardbook.warehouse.tables import DIM_PLAYER, MEASURES, STAGED_MEASURES, STG_PLAYER_GAME, STG_PLAYERS, STORED_AS
@@ -61,27 +62,31 @@ def orphans(rows: DataFrame, columns: Sequence[str], known: DataFrame, known_id:
 
 
 def reconcile(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    """The player-games on which stored facts and plays disagree, within games that both sides have."""
+    """The player-games on which stored facts and plays disagree, within games that both sides have.
+
+    The plays are rolled up once, and each side is cut down to the shared games before the two are paired.
+    """
     measures = [name for name in MEASURES if name != "fumbles"]
-    computed = player_game_stats(plays).withColumnsRenamed({**STORED_AS, "rushing_yards": "rush_yards"})
+    computed = materialize(player_game_stats(plays).withColumnsRenamed({**STORED_AS, "rushing_yards": "rush_yards"}))
+    stored_games, computed_games = (rows.select("game_id").distinct() for rows in (stored, computed))
+    shared_games = stored_games.join(computed_games, "game_id", "left_semi")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*PLAYER_GAME_KEY, F.struct(*measures).alias(name))
+        shared = lookup(rows, shared_games, ["game_id"], "left_semi")
+        return shared.select(*PLAYER_GAME_KEY, F.struct(*measures).alias(name))
 
     def yards(name: str) -> Column:
         return add_counts(f"{name}.pass_yards", f"{name}.rush_yards", f"{name}.rec_yards")
 
-    shared_games = stored.select("game_id").distinct().join(computed.select("game_id").distinct(), "game_id")
     pairs = side(stored, "stored").join(side(computed, "plays"), list(PLAYER_GAME_KEY), "full")
     kind = F.when(F.col("plays").isNull(), "only_stored").when(F.col("stored").isNull(), "only_plays")
     changed = differing_fields("stored", "plays", measures)
-    differences = pairs.select(
+    return pairs.select(
         *PLAYER_GAME_KEY,
         kind.otherwise("differs").alias("kind"),
         F.when(kind.isNull(), changed).alias("changed"),
         (yards("plays") - yards("stored")).alias("yards_gap"),
     ).where(~F.col("changed").eqNullSafe(""))
-    return lookup(differences, shared_games, ["game_id"], "left_semi")
 
 
 def schedule_coverage(games: DataFrame, plays: DataFrame, stored: DataFrame) -> DataFrame:
