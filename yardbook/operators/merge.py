@@ -1,4 +1,4 @@
-"""The upsert that Parquet lacks, as one join."""
+"""The upsert that Parquet lacks, in one shuffle."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yardbook.operators.rows import union_by_name
+
 ACTION = "merge_action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -23,22 +25,32 @@ def upsert(
     The batch's columns overwrite those of a matching row, even with null, unless they are named in
     `keep_if_null`. Columns that the batch lacks survive a match; in a new row they take their
     value from `on_insert`, or null. The added column `merge_action` tells what became of each row.
+
+    The two sides meet in ranges of the key rather than by its hash. Written as it lies, each file of
+    the result holds one narrow range, so that reads by key can skip all the others.
     """
     on_insert = on_insert or {}
-    supplied = {name: f"_new_{name}" for name in batch.columns if name not in key}
-    in_table, in_batch = F.col("_in_table").isNotNull(), F.col("_in_batch").isNotNull()
+    old, new = F.col("_old"), F.col("_new")
 
     def merged(name: str) -> Column:
-        if name in supplied and name in keep_if_null:
-            return F.coalesce(supplied[name], name)
-        if name in supplied:
-            return F.when(in_batch, F.col(supplied[name])).otherwise(F.col(name))
+        if name in key:
+            return F.col(name)
+        if name in batch.columns and name in keep_if_null:
+            return F.coalesce(new[name], old[name])
+        if name in batch.columns:
+            return F.when(new.isNull(), old[name]).otherwise(new[name])
         if name in on_insert:
-            return F.when(in_table, F.col(name)).otherwise(on_insert[name])
-        return F.col(name)
+            return F.when(old.isNull(), on_insert[name]).otherwise(old[name])
+        return old[name]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct(*(column for column in rows.columns if column not in key)).alias(name))
 
-    both = stored.withColumn("_in_table", F.lit(True)).join(
-        batch.withColumnsRenamed(supplied).withColumn("_in_batch", F.lit(True)), list(key), "full"
+    both = (
+        union_by_name([side(stored, "_old"), side(batch, "_new")])
+        .repartitionByRange(*key)
+        .groupBy(*key)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("_old", "_new")))
     )
-    action = F.when(~in_batch, KEPT).when(in_table, UPDATED).otherwise(INSERTED)
+    action = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)
     return both.select(*(merged(name).alias(name) for name in stored.columns), action.alias(ACTION))

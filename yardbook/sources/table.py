@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -108,14 +108,18 @@ class Table:
         adopted = ":" in segment.folder
         return segment.folder if adopted else f"{self.path}/{segment.folder}"
 
-    def write(self, rows: DataFrame, part: Column | str | None = None) -> list[Segment]:
+    def write(self, rows: DataFrame, part: Column | str | None = None, order: Sequence[str] = ()) -> list[Segment]:
         """Write rows where readers do not look yet.
 
         `part` is the name of the part that they all belong to, or an expression that names each
-        row's part with letters and digits.
+        row's part with letters and digits. Each file is sorted by the columns of `order`.
         """
         folder = f"data-{uuid4().hex}"
         path = f"{self.path}/{folder}"
+        if isinstance(part, Column):
+            rows, order = rows.withColumn(_PART, part), order and [_PART, *order]
+        if order:
+            rows = rows.sortWithinPartitions(*order)
         try:
             if part is None:
                 rows.write.parquet(path)
@@ -123,7 +127,7 @@ class Table:
             if isinstance(part, str):
                 rows.write.parquet(f"{path}/{_PART}={part}")
             else:
-                rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+                rows.write.partitionBy(_PART).parquet(path)
         except Py4JJavaError as error:
             raise StorageError(f"could not write to {self.path}: {error.java_exception.getMessage()}") from error
         names = sorted(name for name in Folder(self.spark, path).names() if name.startswith(f"{_PART}="))
@@ -143,9 +147,11 @@ class Table:
         if not published:
             raise StorageError(f"another writer has published version {version.number} of {self.path}")
 
-    def replace(self, rows: DataFrame, part: Column | None = None, **properties) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, part: Column | None = None, order: Sequence[str] = (), **properties
+    ) -> DataFrame:
         """Publish `rows` as the whole table and return them as stored."""
-        version = self.current().successor(rows.schema, self.write(rows, part), **properties)
+        version = self.current().successor(rows.schema, self.write(rows, part, order), **properties)
         self.publish(version)
         log.info("replaced the rows of %s", self.path)
         return self.scan(version.segments, version.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,6 +18,8 @@ from yardbook.operators.columns import add_absent
 
 CREATED_AT, UPDATED_AT = "created_at", "updated_at"
 
+_YEAR, _NO_YEAR = "(19|20)[0-9]{2}", "other"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -116,4 +119,9 @@ def season_part() -> Column:
     Only 1900 to 2099 count as years, so junk ids cannot multiply the parts.
     """
     year = F.substring("game_id", 1, 4)
-    return F.when(year.rlike("(19|20)[0-9]{2}"), year).otherwise("other")
+    return F.when(year.rlike(_YEAR), year).otherwise(_NO_YEAR)
+
+
+def part_of_game(game_id: str) -> str:
+    """What `season_part` gives for one game."""
+    return game_id[:4] if re.match(_YEAR, game_id) else _NO_YEAR

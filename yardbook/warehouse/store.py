@@ -16,7 +16,7 @@ from yardbook.operators.merge import ACTION, INSERTED, UPDATED, upsert
 from yardbook.operators.rows import union_by_name
 from yardbook.session import concurrently
 from yardbook.sources.table import Table, Version
-from yardbook.warehouse.spec import UPDATED_AT, TableSpec
+from yardbook.warehouse.spec import UPDATED_AT, TableSpec, part_of_game
 from yardbook.warehouse.tables import ALL_TABLES
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,13 @@ class Warehouse:
         table, version = self._open(spec)
         return table.scan(version.segments, version.schema)
 
+    def read_game(self, spec: TableSpec, game_id: str) -> DataFrame:
+        """One game's rows. The folders of other seasons are not opened."""
+        table, version = self._open(spec)
+        elsewhere = version.segments_outside([part_of_game(game_id)])
+        season = table.scan((each for each in version.segments if each not in elsewhere), version.schema)
+        return season.where(F.col("game_id") == game_id)
+
     def clear(self, spec: TableSpec) -> None:
         """Publish the table empty, with its declared columns."""
         table = self.table(spec)
@@ -89,9 +96,9 @@ class Warehouse:
         self.table(spec).adopt(path, spec.schema(), **spec.constraints())
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Publish `rows` as the whole table and return them as stored."""
+        """Publish `rows` as the whole table, in ranges of its key, and return them as stored."""
         table, _ = self._open(spec)
-        return table.replace(rows, spec.part())
+        return table.replace(rows.repartitionByRange(*spec.key) if spec.key else rows, spec.part(), spec.key)
 
     def stage(self, spec: TableSpec, rows: DataFrame, mode: str = "replace") -> DataFrame:
         """Write a batch to a staging table as it is, limits unchecked, and return the table.
@@ -130,7 +137,8 @@ class Warehouse:
         merged = upsert(stored, spec.typed(batch), spec.key, on_insert, keep_if_null).observe(
             counts, *(F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED))
         )
-        version = current.successor(current.schema, [*untouched, *table.write(merged.drop(ACTION), spec.part())])
+        written = table.write(merged.drop(ACTION), spec.part(), spec.key)
+        version = current.successor(current.schema, [*untouched, *written])
         return Change(spec, version, counts.get[INSERTED], counts.get[UPDATED])
 
     def draft_append(self, spec: TableSpec, rows: DataFrame, now: datetime) -> Change:
