@@ -1,10 +1,13 @@
-"""Keep player-game statistics up to date by recomputing only the games that have new plays."""
+"""Keep player-game statistics up to date by recomputing only the games whose plays have changed."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from hashlib import sha256
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +15,10 @@ from pyspark.sql import functions as F
 from yardbook.functions.dates import EPOCH, in_utc, micros
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.player_stats import player_game_stats
+from yardbook.operators.rows import union_by_name
 from yardbook.operators.skew import lookup
 from yardbook.scratch import materialize
+from yardbook.sources.seasons import SeasonStore
 from yardbook.sources.table import Table
 from yardbook.warehouse.spec import season_part
 
@@ -21,40 +26,65 @@ from yardbook.warehouse.spec import season_part
 def build_player_games(table: Table, plays: DataFrame, cut_off: datetime) -> None:
     """Publish the statistics of the plays received before `cut_off`, from where refreshes go on."""
     cut_off = in_utc(cut_off)
-    lines = player_game_stats(plays.where(F.col("received_at") < F.lit(cut_off)))
-    table.replace(_marked(lines, table.current().number + 1), season_part(), cut_off_micros=micros(cut_off - EPOCH))
+    lines = _lines(plays.where(F.col("received_at") < F.lit(cut_off)), table.current().number + 1)
+    table.replace(lines, season_part(), cut_off_micros=micros(cut_off - EPOCH))
 
 
-def refresh_player_games(table: Table, plays: DataFrame) -> DataFrame:
-    """Recompute each game with a play received at or after the stored cut-off, from all its plays.
+def refresh_from_raw(table: Table, raw: SeasonStore) -> DataFrame:
+    """Refresh from a raw zone. A season whose files have changed is recomputed however old its plays are."""
+    seasons = raw.read_each_season("plays")
+    editions = {season: _digest_of_file_names(rows) for season, rows in seasons.items()}
+    return refresh_player_games(table, union_by_name(seasons.values()), editions)
 
-    Only the seasons of those games are rewritten. The new cut-off, the latest arrival seen, is
-    published together with the result, so a failed run leaves both as they were. Returns the whole
-    table, with `refreshed` true on the rows that this run computed.
+
+def refresh_player_games(table: Table, plays: DataFrame, editions: Mapping[int, str] | None = None) -> DataFrame:
+    """Recompute each touched game from all its plays, and drop it if it has none left.
+
+    A game is touched by a play received at or after the stored cut-off. `editions` names the state
+    of each season's source; where it differs from the last run's, every game that has or had plays
+    in that season is touched too.
+
+    Only the seasons of touched games are rewritten. The editions and the new cut-off, just after the
+    latest arrival, are published together with the result, so a failed run leaves all as it was.
+    Returns the whole table, with `refreshed` true on the rows that this run computed.
     """
     current = table.current()
-    cut_off = current.properties.get("cut_off_micros")
-    recent = plays if cut_off is None else plays.where(F.col("received_at") >= F.timestamp_micros(F.lit(cut_off)))
+    cut_off, known = current.properties.get("cut_off_micros"), current.properties.get("editions", {})
+    found = known if editions is None else {str(season): edition for season, edition in editions.items()}
+    changed = [int(season) for season in known | found if known.get(season) != found.get(season)]
+
+    is_recent = F.lit(True) if cut_off is None else F.col("received_at") >= F.timestamp_micros(F.lit(cut_off))
+    news = plays.where(is_recent | F.col("season").try_cast("int").isin(changed)).select("game_id", "received_at")
+    if changed and current.number:
+        # Lines that do not tell their seasons may have come from any.
+        had_plays = F.col("seasons").isNull() | F.arrays_overlap("seasons", F.lit(changed))
+        stale = table.scan(current.segments, _lines(plays, 0).schema).where(had_plays)
+        news = union_by_name([news, stale.select("game_id")])
     last_arrival = F.max(F.unix_micros("received_at")).alias("arrived")
-    touched = materialize(drop_null_keys(recent, ["game_id"]).groupBy("game_id").agg(last_arrival))
-    seasons = (
+    touched = materialize(drop_null_keys(news, ["game_id"]).groupBy("game_id").agg(last_arrival))
+    parts = (
         touched.groupBy(season_part().alias("part"))
         .agg(F.min("game_id").alias("first"), F.max("game_id").alias("last"), F.max("arrived").alias("arrived"))
         .collect()
     )
 
     # The range of touched ids in each season lets the scan skip the files of other weeks.
-    in_range = reduce(operator.or_, (F.col("game_id").between(row.first, row.last) for row in seasons), F.lit(False))
-    their_plays = lookup(plays.where(in_range), touched, ["game_id"], "left_semi")
-    lines = _marked(player_game_stats(their_plays), current.number + 1)
+    in_range = reduce(operator.or_, (F.col("game_id").between(row.first, row.last) for row in parts), F.lit(False))
+    lines = _lines(lookup(plays.where(in_range), touched, ["game_id"], "left_semi"), current.number + 1)
 
-    untouched = current.segments_outside({row.part for row in seasons})
+    untouched = current.segments_outside({row.part for row in parts})
     stored = table.scan((each for each in current.segments if each not in untouched), lines.schema)
     written = table.write(lookup(stored, touched, ["game_id"], "left_anti").unionByName(lines), season_part())
-    advanced = max((row.arrived for row in seasons), default=cut_off)
-    table.publish(current.successor(lines.schema, [*untouched, *written], cut_off_micros=advanced))
-    return table.read().withColumn("refreshed", F.col("run_no") == current.number + 1).drop("run_no")
+    cut_offs = [row.arrived + 1 for row in parts if row.arrived is not None] + [cut_off] * (cut_off is not None)
+    properties = {"cut_off_micros": max(cut_offs, default=None), "editions": found}
+    table.publish(current.successor(lines.schema, [*untouched, *written], **properties))
+    return table.read().withColumn("refreshed", F.col("run_no") == current.number + 1).drop("run_no", "seasons")
+
+
+def _lines(plays: DataFrame, run_no: int) -> DataFrame:
+    seasons = F.collect_set(F.col("season").try_cast("int")).alias("seasons")
+    return player_game_stats(plays, seasons).withColumn("run_no", F.lit(run_no))
 
 
-def _marked(lines: DataFrame, run_no: int) -> DataFrame:
-    return lines.withColumn("run_no", F.lit(run_no))
+def _digest_of_file_names(rows: DataFrame) -> str:
+    return sha256("\n".join(sorted(urlparse(file).path for file in rows.inputFiles())).encode()).hexdigest()
