@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.datasets import HOT_PLAYER
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, bag, run_sql, settings
 from yardbook.cli import Home, main
 from yardbook.definitions import definition
+from yardbook.operators.player_stats import player_game_stats
 from yardbook.sources.database import SETTING_PREFIX, configured_or_embedded
 from yardbook.warehouse.tables import FACT_PLAYER_GAME, FACT_TEAM_GAME, STG_PLAYERS
 
@@ -74,3 +76,40 @@ def test_queries_and_streams_write_their_results_where_asked(spark, yardbook, sa
     assert yardbook("stream", "injury-status", sample_dir, "--out", tmp_path / "status") == 0
     streamed = spark.read.parquet(str(tmp_path / "status")).toArrow()
     assert_same_table(streamed, run_sql(definition("stream_injury_status"), sample_dir))
+
+
+def test_taking_over_refuses_a_filled_warehouse_unless_it_is_reset(spark, yardbook, sample_dir, tmp_path):
+    warehouse = Home(spark, str(tmp_path)).warehouse
+    assert yardbook("create", "--take-over", sample_dir) == 0
+    n_taken_over = warehouse.read(FACT_PLAYER_GAME).count()
+    assert yardbook("correct", f"{sample_dir}/stat_lines.parquet") == 0
+    grown = bag(warehouse.read(FACT_PLAYER_GAME))
+    assert grown.total() > n_taken_over
+
+    assert yardbook("create", "--take-over", sample_dir) == 3
+    assert yardbook("create", "--take-over", tmp_path / "nowhere", "--reset") == 2
+    assert bag(warehouse.read(FACT_PLAYER_GAME)) == grown
+    assert yardbook("create", "--take-over", sample_dir, "--reset") == 0
+    assert warehouse.read(FACT_PLAYER_GAME).count() == n_taken_over
+
+
+def test_a_refresh_follows_seasons_that_are_landed_late_or_again(spark, yardbook, sample_dir, tmp_path, capsys):
+    home, whole, fewer = Home(spark, str(tmp_path)), f"{sample_dir}/plays.parquet", tmp_path / "fewer.parquet"
+    pq.write_table(run_sql("FROM plays WHERE week > 6 AND play_no < 50", sample_dir), fewer)
+    for delivery, season in ((whole, 2025), (whole, 2024), (fewer, 2024)):
+        assert yardbook("land", "plays", delivery, "--seasons", season) == yardbook("refresh") == 0
+        expected = player_game_stats(home.raw.read("plays"))
+        assert bag(home.refreshed.read(), *expected.columns) == bag(expected)
+    capsys.readouterr()
+    assert yardbook("refresh") == 0 and "true" not in capsys.readouterr().out
+
+
+def test_streamed_plays_reach_the_batch_jobs_and_count_once_beside_a_delivery(spark, yardbook, sample_dir, tmp_path):
+    home, messages = Home(spark, str(tmp_path)), spark.read.parquet(f"{sample_dir}/plays.parquet").distinct()
+    expected = player_game_stats(messages.where("season = 2025"))
+    messages.where("week < 4").write.parquet(str(tmp_path / "early"))
+    for landing in (["stream", "land-plays", sample_dir], ["land", "plays", tmp_path / "early", "--seasons", 2025]):
+        assert yardbook(*landing) == yardbook("transform") == 0
+        assert bag(home.curated.read_season("player_game", 2025), *expected.columns) == bag(expected)
+    assert yardbook("refresh") == 0
+    assert bag(expected) <= bag(home.refreshed.read(), *expected.columns)

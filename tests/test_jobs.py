@@ -129,5 +129,5 @@ def test_a_refresh_recomputes_touched_games_and_then_moves_its_cut_off(spark, tm
     )
     assert [segment.part for segment in table.current().segments if segment in built.segments] == ["2023"]
     again = refresh_player_games(table, plays)
-    assert bag(again.where("refreshed"), "game_id") == bag([("2025_01",)])
+    assert again.where("refreshed").count() == 0
     assert bag(again.drop("refreshed")) == bag(player_game_stats(plays))

@@ -8,9 +8,14 @@ import pytest
 
 from tests.support import executed_plan, settings
 from yardbook.operators.player_stats import play_columns, player_game_stats
+from yardbook.plans import steps
+from yardbook.quality import audits
 from yardbook.reports import lookups, plays, summaries
+from yardbook.reports import queries as reports
+from yardbook.scratch import materialize
 from yardbook.sources.feeds import DataFolder
-from yardbook.warehouse import facts
+from yardbook.warehouse import facts, merges
+from yardbook.warehouse.queries import JOB_SEASONS
 
 
 @pytest.fixture
@@ -44,6 +49,28 @@ def test_lookups_filter_at_the_scan(data):
     assert "LessThanOrEqual(date_key,20230101)" in executed_plan(lookups.games_between(lines, 20220101, 20230101))
 
 
+def test_team_logs_and_schedule_searches_filter_at_the_scan(data):
+    log = executed_plan(reports.team_stat_log(data.spark, data.root, team_id=7), final=False)
+    assert "EqualTo(team_id,7)" in log and "EqualTo(opponent_team_id,7)" in log
+    found = reports.schedule_lookup(data.spark, data.root, [{"season": 2024, "first": "2024-12-22"}])
+    plan = executed_plan(found, final=False)
+    assert "EqualTo(season,2024)" in plan and "GreaterThanOrEqual(game_date,2024-12-22)" in plan
+
+
+def test_last_game_dates_take_one_scan_and_no_roll_up(data):
+    for runs in (steps.last_game_date(data.spark, data.root), merges.season_runs(JOB_SEASONS, data.read("plays"))):
+        plan = executed_plan(runs)
+        assert plan.count("plays.parquet") == 1 and "passing_yards" not in plan
+
+
+def test_reconciling_scans_the_plays_once_and_pairs_only_shared_games(data, monkeypatch):
+    plans = []
+    monkeypatch.setattr(audits, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    pairing = executed_plan(audits.reconcile(data.read("stored_player_games"), data.read("plays")), final=False)
+    assert "".join([*plans, pairing]).count("plays.parquet") == 1
+    assert pairing.index("FullOuter") < pairing.index("LeftSemi")
+
+
 def test_position_leaders_are_thinned_out_before_the_shuffle(data):
     leaders = lookups.position_leaders(*map(data.read, ("stored_player_games", "stored_players", "games")))
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(leaders))

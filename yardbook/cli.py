@@ -7,6 +7,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,22 +18,33 @@ from yardbook.plans.backfill import backfill
 from yardbook.plans.enrich import enrich
 from yardbook.plans.land import LANDERS
 from yardbook.plans.load import load_season
-from yardbook.plans.refresh import refresh_player_games
+from yardbook.plans.refresh import refresh_from_raw
 from yardbook.plans.transform import CURATIONS, CURRENT_SEASON, FAILED, transform_season
-from yardbook.reports import careers, injuries, lookups
+from yardbook.quality.identities import persons
+from yardbook.reports import careers, injuries, lookups, teams
 from yardbook.session import build_session
 from yardbook.sources.database import SAVE_MODES, configured_database
 from yardbook.sources.feeds import DataFolder, read_feed, read_files
 from yardbook.sources.files import Folder
+from yardbook.sources.raw import RawZone
 from yardbook.sources.seasons import SeasonStore
 from yardbook.sources.table import Table
 from yardbook.streaming import alerts
 from yardbook.streaming import players as player_streams
 from yardbook.streaming import plays as play_streams
-from yardbook.warehouse import corrections
+from yardbook.warehouse import clustering, consolidation, corrections
 from yardbook.warehouse.store import Warehouse
-from yardbook.warehouse.tables import ALL_TABLES, DIM_PLAYER, FACT_PLAYER_GAME, FACT_PLAYER_INJURY, STAGING_TABLES
-from yardbook.warehouse.workspace import copy_stored_tables
+from yardbook.warehouse.tables import (
+    ALL_TABLES,
+    DIM_GAME,
+    DIM_PLAYER,
+    DIM_TEAM,
+    FACT_PLAYER_GAME,
+    FACT_PLAYER_INJURY,
+    FACT_TEAM_GAME,
+    STAGING_TABLES,
+)
+from yardbook.warehouse.workspace import take_over
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +67,7 @@ class Home:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw = SeasonStore(spark, f"{self.root}/raw")
+        self.raw = RawZone(spark, f"{self.root}/raw")
         self.curated = SeasonStore(spark, f"{self.root}/curated")
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
         self.quarantine = Table(spark, f"{self.root}/quarantined_stat_lines")
@@ -80,9 +93,10 @@ def _transform(home: Home, args: argparse.Namespace) -> None:
 
 def _create(home: Home, args: argparse.Namespace) -> DataFrame:
     """create the warehouse's missing tables and list them all"""
-    home.warehouse.create(args.reset)
     if args.take_over:
-        copy_stored_tables(home.warehouse, args.take_over)
+        take_over(home.warehouse, args.take_over, args.reset)
+    else:
+        home.warehouse.create(args.reset)
     return home.warehouse.describe()
 
 
@@ -123,9 +137,19 @@ def _score(home: Home, args: argparse.Namespace) -> None:
     corrections.rescore(home.warehouse, corrections.STANDARD_SCORING | dict(args.weight))
 
 
+def _consolidate(home: Home, args: argparse.Namespace) -> None:
+    """give each person of the landed rosters one id throughout the warehouse"""
+    consolidation.consolidate(home.warehouse, persons(home.raw.read("rosters")))
+
+
+def _cluster(home: Home, args: argparse.Namespace) -> None:
+    """lay out the player facts for reads by player, game or date"""
+    clustering.cluster_facts(home.warehouse, args.files)
+
+
 def _refresh(home: Home, args: argparse.Namespace) -> DataFrame:
     """recompute the statistics of games with plays landed since the last refresh"""
-    return refresh_player_games(home.refreshed, home.raw.read("plays")).groupBy("refreshed").count()
+    return refresh_from_raw(home.refreshed, home.raw).groupBy("refreshed").count()
 
 
 def _export(home: Home, args: argparse.Namespace) -> None:
@@ -140,6 +164,8 @@ def _export(home: Home, args: argparse.Namespace) -> None:
 def _stream(home: Home, args: argparse.Namespace) -> DataFrame:
     """start or resume a live job on a data folder's feeds"""
     define, feeds = STREAMS[args.job]
+    if define is play_streams.land:
+        define = partial(define, into=home.raw.stream_path)
     data = DataFolder(home.spark, args.data)
     job = define(*(data.stream(feed, args.files_per_batch) for feed in feeds), f"{home.root}/live/{args.job}")
     job.start(args.every).awaitTermination()
@@ -158,7 +184,7 @@ def _game_log(home: Home, args: argparse.Namespace) -> DataFrame:
 
 def _box_score(home: Home, args: argparse.Namespace) -> DataFrame:
     """show one game's lines"""
-    return lookups.box_scores(home.warehouse.read(FACT_PLAYER_GAME), home.warehouse.read(DIM_PLAYER), args.game_id)
+    return lookups.box_scores(home.warehouse.read_game(FACT_PLAYER_GAME, args.game_id), home.warehouse.read(DIM_PLAYER))
 
 
 def _between(home: Home, args: argparse.Namespace) -> DataFrame:
@@ -176,6 +202,17 @@ def _injuries(home: Home, args: argparse.Namespace) -> DataFrame:
     return injuries.history(home.warehouse.read(FACT_PLAYER_INJURY), args.player_id, args.season).orderBy("report_no")
 
 
+def _team_log(home: Home, args: argparse.Namespace) -> DataFrame:
+    """show one team's games"""
+    return teams.stat_log(home.warehouse.read(FACT_TEAM_GAME), args.team_id).orderBy("game_no")
+
+
+def _schedule(home: Home, args: argparse.Namespace) -> DataFrame:
+    """show the games of a season, a date range or both"""
+    games, named_teams = home.warehouse.read(DIM_GAME), home.warehouse.read(DIM_TEAM)
+    return lookups.find_games(games, named_teams, args.season, args.first, args.last).orderBy("game_date", "game_id")
+
+
 def _query(home: Home, args: argparse.Namespace) -> DataFrame:
     """run a ready-made query on a data folder"""
     return catalog.queries()[args.name](home.spark, args.data, **{name: _value(text) for name, text in args.set})
@@ -189,6 +226,8 @@ def _unused(home: Home, args: argparse.Namespace) -> None:
         *(home.curated.table(each.dataset) for each in CURATIONS),
         *(home.warehouse.table(spec) for spec in ALL_TABLES),
         *(Table(home.spark, f"{job}/{name}") for job in live_jobs for name in Folder(home.spark, job).names()),
+        *(consolidation.displaced_rows(home.warehouse, spec) for spec in consolidation.PLAYER_TABLES),
+        consolidation.id_map(home.warehouse),
         home.quarantine,
         home.refreshed,
     ]
@@ -239,7 +278,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     argument = command(_create)
     argument("--reset", action="store_true", help="empty the tables that exist")
-    argument("--take-over", metavar="DATA", help="copy the stored_* datasets of this data folder")
+    argument("--take-over", metavar="DATA", help="fill an empty warehouse from the stored_* datasets of this folder")
 
     argument = command(_load)
     argument("--season", type=int, default=CURRENT_SEASON)
@@ -254,6 +293,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_correct)("lines", help="Parquet with the scorers' lines")
     command(_repair)
     command(_score)("--weight", metavar="MEASURE=POINTS", help="a departure from the standard scoring", **pairs)
+    command(_consolidate)
+    command(_cluster)("--files", type=int, default=64, help="the number of files to aim for in each table")
     command(_refresh)
 
     argument = command(_export)
@@ -284,6 +325,13 @@ def build_parser() -> argparse.ArgumentParser:
     argument("player_id")
     argument("--season", type=int)
 
+    command(_team_log)("team_id", type=int)
+
+    argument = command(_schedule)
+    argument("--season", type=int)
+    argument("--first", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    argument("--last", type=date.fromisoformat, metavar="YYYY-MM-DD")
+
     listing = "\n".join(f"{name:30} {inspect.getdoc(query)}" for name, query in catalog.queries().items())
     argument = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     argument("name", choices=catalog.queries(), metavar="NAME")

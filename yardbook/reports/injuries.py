@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.functions.dates import micros, utc_date
+from yardbook.functions.numbers import add_counts
 from yardbook.functions.text import folded, nulls_last
 from yardbook.operators import running
 from yardbook.operators.columns import drop_null_keys
@@ -120,3 +121,30 @@ def status_at_kickoff(plays: DataFrame, reports: DataFrame, valid_for: timedelta
         F.col("at").alias("kickoff_at"),
         *(valid[name].alias(name) for name in ("reported_at", "status", "injury_type")),
     )
+
+
+def impact(stored: DataFrame, lines: DataFrame, games: DataFrame) -> DataFrame:
+    """Per injury and status: how often listed players had a line that week, and their yards against their norm.
+
+    A player's norm is their mean in that season's weeks without any report; cases without one are left
+    out. Reports and lines are reduced to weeks first, so a player's reports never pair with their games.
+    """
+    season, week, kind = ["player_id", "season"], ["player_id", "season", "week"], ["injury_type", "status"]
+    cases = drop_null_keys(stored, week).select(*week, *(folded(name).alias(name) for name in kind)).distinct()
+    weeks = materialize(
+        lines.join(drop_null_keys(games, ["season", "week"]), "game_id")
+        .groupBy(*week)
+        .agg(F.count("*").alias("n_lines"), F.sum(add_counts("pass_yards", "rush_yards", "rec_yards")).alias("yards"))
+    )
+    healthy = weeks.join(cases.select(*week).distinct(), week, "left_anti")
+    norms = healthy.groupBy(*season).agg((F.sum("yards") / F.sum("n_lines")).alias("norm"))
+    return (
+        lookup(lookup(cases, norms, season, "inner"), weeks, week)
+        .groupBy(*kind)
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.count("n_lines").alias("n_played"),
+            F.avg(F.col("yards") / F.col("n_lines")).alias("mean_yards"),
+            F.avg(F.when(F.col("n_lines").isNotNull(), F.col("norm"))).alias("norm_yards"),
+        )
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,28 @@ def find_players(
     return players if active is None else players.where(F.col("active") == active)
 
 
+def find_games(
+    games: DataFrame,
+    teams: DataFrame,
+    season: int | None = None,
+    first: date | str | None = None,
+    last: date | str | None = None,
+) -> DataFrame:
+    """The games of dim_game that meet all given criteria, with team names. Both end dates are included."""
+    if season is not None:
+        games = games.where(F.col("season") == season)
+    if first is not None:
+        games = games.where(F.col("game_date") >= F.lit(first).cast("date"))
+    if last is not None:
+        games = games.where(F.col("game_date") <= F.lit(last).cast("date"))
+    sides = [(f"{side}_team_id", f"{side}_team_name") for side in ("home", "away")]
+    for team_id, team_name in sides:
+        games = games.join(teams.select("team_id", "team_name").toDF(team_id, team_name), team_id, "left")
+    return games.select(
+        "game_id", "season", "week", "game_date", *sides[0], *sides[1], "home_score", "away_score", "status", "venue"
+    )
+
+
 def position_leaders(lines: DataFrame, players: DataFrame, games: DataFrame, places: int = 10) -> DataFrame:
     """The players with most yards in each season and position. Ties share a place and all stay."""
     seasons = drop_null_keys(games, ["season"]).select("game_id", "season")

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardbook.operators.rows import union_by_name
-from yardbook.reports import careers, elo, injuries, lookups, plays, ratings, summaries, teams
+from yardbook.plans.transform import CURRENT_SEASON
+from yardbook.reports import careers, elo, injuries, lookups, odds, plays, ratings, summaries, teams
 from yardbook.scratch import new_folder
 from yardbook.sources.feeds import DataFolder, read_dataset
 from yardbook.sources.table import Table
+from yardbook.warehouse.queries import build_team_game_facts, load_game_dimension, load_team_dimension
 
 EXAMPLE_SEARCHES = (
     {"last_name": "morvanek"},
     {"position": "qb", "active": 1},
     {"last_name": "MORVANEK", "position": "wr", "active": 1},
 )
+EXAMPLE_SCHEDULES = (
+    {"season": 2025},
+    {"season": 2024, "first": "2024-12-22", "last": "2025-01-05"},
+    {"first": "2023-01-01", "last": "2023-11-05"},
+)
 
 
 def yardage_leaders(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -163,3 +170,28 @@ def passing_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-by-week Elo ratings of all teams across seasons."""
     return elo.elo_ratings(read_dataset(spark, data_dir, "games"))
+
+
+def division_title_odds(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, week: int = 6) -> DataFrame:
+    """Each team's chance of winning its division, as seen after one week of a season."""
+    data = DataFolder(spark, data_dir)
+    return odds.title_odds(data.read("games"), data.read("teams"), season, week)
+
+
+def team_stat_log(spark: SparkSession, data_dir: str, team_id: int | None = None) -> DataFrame:
+    """Every team's games, or one team's, from fact_team_game, with yards, turnovers and what the opponent did."""
+    return teams.stat_log(build_team_game_facts(spark, data_dir), team_id)
+
+
+def schedule_lookup(spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = EXAMPLE_SCHEDULES) -> DataFrame:
+    """The games of dim_game found by each search on season and date range, with the teams' names."""
+    games, named_teams = load_game_dimension(spark, data_dir), load_team_dimension(spark, data_dir)
+    return union_by_name(
+        lookups.find_games(games, named_teams, **criteria).select(F.lit(search_no).alias("search_no"), "*")
+        for search_no, criteria in enumerate(searches, start=1)
+    )
+
+
+def injury_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per injury and status, how often listed players played that week, and their yards against their norm."""
+    return injuries.impact(*map(DataFolder(spark, data_dir).read, ("stored_injuries", "stored_player_games", "games")))

@@ -1,4 +1,4 @@
-"""Team records from the schedule."""
+"""Team records, from the schedule and from the team-game facts."""
 
 from __future__ import annotations
 
@@ -62,3 +62,24 @@ def division_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
         *merit,
         (F.col("through") - F.col("count") + 1).cast("int").alias("place"),
     )
+
+
+def stat_log(team_games: DataFrame, team_id: int | None = None) -> DataFrame:
+    """The team-game facts of one team, or of each, numbered in date order, with what the opponent gained and lost."""
+    own = theirs = team_games
+    if team_id is not None:
+        own, theirs = (team_games.where(F.col(name) == team_id) for name in ("team_id", "opponent_team_id"))
+    shown = ["date_key", "opponent_team_id", "points_scored", "points_allowed", "win_flag", "total_yards"]
+    shown += ["passing_yards", "rushing_yards", "turnovers", "time_of_possession_sec"]
+    numbered = running.with_figures(
+        own.select("team_id", "game_id", *shown),
+        ["team_id"],
+        [F.asc_nulls_last("date_key"), "game_id"],
+        {"game_no": running.position()},
+    )
+    conceded = theirs.select("game_id", "team_id", "total_yards", "turnovers").toDF(
+        "game_id", "opponent_team_id", "yards_allowed", "takeaways"
+    )
+    return numbered.join(conceded, ["game_id", "opponent_team_id"], "left").select(
+        "team_id", "game_id", F.col("game_no").cast("int"), *shown, "yards_allowed", "takeaways"
+    )

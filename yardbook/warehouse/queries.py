@@ -6,17 +6,18 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yardbook.errors import BatchRefused, MissingColumns, TableExists
 from yardbook.operators import rosters
-from yardbook.operators.rows import union_by_name
 from yardbook.plans.transform import CURRENT_SEASON, curate_injuries, curate_player_games
+from yardbook.quality.identities import persons
 from yardbook.scratch import new_folder
 from yardbook.session import literal_rows
 from yardbook.sources.database import configured_or_embedded
 from yardbook.sources.feeds import DataFolder, read_dataset
 from yardbook.sources.table import Table
-from yardbook.warehouse import corrections, dimensions, facts, merges, staging
+from yardbook.warehouse import clustering, consolidation, corrections, dimensions, facts, merges, staging
 from yardbook.warehouse.spec import CREATED_AT, UPDATED_AT
 from yardbook.warehouse.tables import (
     DIM_DATE,
@@ -31,7 +32,7 @@ from yardbook.warehouse.tables import (
     STG_PLAYER_GAME,
     STG_PLAYERS,
 )
-from yardbook.warehouse.workspace import AS_OF, copy_stored_tables, empty_warehouse, stored_warehouse
+from yardbook.warehouse.workspace import AS_OF, empty_warehouse, stored_warehouse, take_over
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ DATABASE_WRITES = (
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the eleven tables, copy the stored rows into them and list them."""
     warehouse = empty_warehouse(spark)
-    copy_stored_tables(warehouse, data_dir)
+    take_over(warehouse, data_dir)
     return warehouse.describe()
 
 
@@ -147,11 +148,8 @@ def append_injuries(
 
 def upsert_run_state(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """meta_run_state after each standing job has recorded a run over its season."""
-    warehouse, data = stored_warehouse(spark, data_dir), DataFolder(spark, data_dir)
-    runs = union_by_name(
-        merges.run_of(job, curate_player_games(data.read_season("plays", season)))
-        for job, season in JOB_SEASONS.items()
-    )
+    warehouse = stored_warehouse(spark, data_dir)
+    runs = merges.season_runs(JOB_SEASONS, read_dataset(spark, data_dir, "plays"))
     warehouse.publish(merges.record_runs(warehouse, runs, now))
     return warehouse.read(META_RUN_STATE)
 
@@ -223,3 +221,17 @@ def player_history(spark: SparkSession, data_dir: str, path: str | None = None)
     """Write the table of each player's spans with one position and team."""
     history = dimensions.player_history(read_dataset(spark, data_dir, "rosters"))
     return Table(spark, path or new_folder(spark, "player_history")).replace(history)
+
+
+def cluster_fact_tables(spark: SparkSession, data_dir: str, n_files: int = 64) -> DataFrame:
+    """Lay out the stored facts for reads by player, game or date; returns each player-game with its file."""
+    warehouse = stored_warehouse(spark, data_dir)
+    clustering.cluster_facts(warehouse, n_files)
+    return warehouse.read(FACT_PLAYER_GAME).withColumn("file_name", F.substring_index(F.input_file_name(), "/", -2))
+
+
+def consolidate_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each person one id throughout the warehouse; returns the career that each id then has."""
+    warehouse = stored_warehouse(spark, data_dir)
+    consolidation.consolidate(warehouse, persons(read_dataset(spark, data_dir, "rosters")))
+    return consolidation.careers(warehouse)

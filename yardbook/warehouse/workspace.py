@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from yardbook.errors import TableExists
 from yardbook.operators.columns import select_required
 from yardbook.scratch import new_folder
 from yardbook.session import concurrently
@@ -34,14 +35,18 @@ STORED_DATASETS = {
 }
 
 
-def copy_stored_tables(warehouse: Warehouse, data_dir: str) -> None:
-    """Replace the four loaded tables by copies of the data folder's stored datasets, repeats included."""
-    data = DataFolder(warehouse.spark, data_dir)
-
-    def copy(spec: TableSpec, dataset: str) -> None:
-        warehouse.replace(spec, spec.typed(select_required(data.read(dataset), spec.columns)))
+def take_over(warehouse: Warehouse, data_dir: str, reset: bool = False) -> None:
+    """Create the warehouse with copies of the data folder's stored datasets, repeats included.
 
-    concurrently(warehouse.spark, (partial(copy, spec, dataset) for spec, dataset in STORED_DATASETS.items()))
+    Raises TableExists if one of the four loaded tables has rows, unless `reset` allows emptying all
+    tables. Nothing is emptied before the four datasets have been found.
+    """
+    data = DataFolder(warehouse.spark, data_dir)
+    copies = {spec: select_required(data.read(dataset), spec.columns) for spec, dataset in STORED_DATASETS.items()}
+    warehouse.create(reset)
+    if filled := [spec.name for spec in copies if not warehouse.read(spec).isEmpty()]:
+        raise TableExists(f"taking over would replace the rows of {', '.join(filled)}; reset the warehouse to allow it")
+    concurrently(warehouse.spark, (partial(warehouse.replace, spec, spec.typed(rows)) for spec, rows in copies.items()))
 
 
 def empty_warehouse(spark: SparkSession, *specs: TableSpec) -> Warehouse:
