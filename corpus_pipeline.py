@@ -7,6 +7,8 @@ nulls, ties, repeats and further columns as its operator in `yardbook.llm` says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from yardbook.llm import exact_dedup, languages, packing, simhash, substring_ded
 from yardbook.llm.queries import BYTE_TOKENIZER, END_ID
 from yardbook.llm.tokens import SharedTokenizer
 from yardbook.scratch import materialize, releasing_shuffles
+from yardbook.session import build_session
 from yardbook.sources.feeds import read_dataset
 
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with releasing_shuffles(spark):
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
