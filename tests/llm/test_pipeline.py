@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, ids_of, prose, words_of
 from tests.support import arrow_table, bag, frame, records
-from yardbook.llm.queries import BYTE_TOKENIZER
+from yardbook.llm.queries import BYTE_TOKENIZER, END_ID
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, true_ids
     packed = {}
     for piece in records(corpus_pipeline.run(spark, write_documents(tmp_path, texts)).orderBy("start")):
         packed.setdefault(piece["doc_id"], []).extend(ids_of(piece["ids"]))
-    assert packed == {no: true_ids(BYTE_TOKENIZER, text) for no, text in {0: original, 5: own, 6: clean}.items()}
+    left = {0: original, 5: own, 6: clean}
+    assert packed == {no: [*true_ids(BYTE_TOKENIZER, text), END_ID] for no, text in left.items()}
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
@@ -34,7 +35,8 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
 
 def test_cutting_passages_updates_the_length_and_drops_emptied_documents(spark):
     passage = " ".join(map(str, range(30)))
-    docs = frame(spark, SCHEMA, [(no, text, "aa", "s", 7) for no, text in enumerate([passage, passage, f"é {passage}"])])
+    texts = [passage, passage, f"é {passage}"]
+    docs = frame(spark, SCHEMA, [(no, text, "aa", "s", 7) for no, text in enumerate(texts)])
     assert bag(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == bag(
         [(0, passage, "aa", "s", 7), (2, "é", "aa", "s", 1)]
     )

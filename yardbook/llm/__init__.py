@@ -8,6 +8,8 @@ Documents are rows with an integer `doc_id` and a string `text`. Unless an opera
 - an operator that adds columns replaces input columns of the same names and keeps the others,
   and one that returns rows of its own ignores all further columns;
 - a text of any length is processed whole; a task needs memory for a few copies of the longest.
+
+Several operators read their input more than once, so it should be a stored table.
 """
 
 import sys

@@ -68,7 +68,10 @@ def with_computed(rows: DataFrame, compute: Callable[..., Iterable[tuple]], sche
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs` for each `doc_id` and `text_hash` that `verdicts` marks as `kept`."""
+    """One row of `docs` for each `doc_id` and `text_hash` that `verdicts` marks as `kept`.
+
+    Rows that agree in id and text are one document, and any one of them stands for it.
+    """
     rank, variant, copy = spare_names(docs, "rank", "variant", "copy")
     keepers = verdicts.where("kept").select(id_rank().alias(rank), F.col("text_hash").alias(variant))
     keyed = docs.withColumns({rank: id_rank(), variant: text_hash()})

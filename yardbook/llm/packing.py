@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardbook.llm.batches import binary_array, bounds_of, flat_bytes, portions
+from yardbook.llm.batches import binary_array, bounds_of, flat_bytes, portions, runs
 from yardbook.llm.documents import doc_id, whole_text
 from yardbook.llm.tokens import ID_TYPE, SharedTokenizer
 from yardbook.session import n_tasks
@@ -21,6 +21,9 @@ from yardbook.session import n_tasks
 WINDOW = 2048
 DOCS_PER_SHARD = 8192
 
+# Full windows share a sequence with nothing, so they are dealt over at least this many parts.
+_FULL_WINDOW_PARTS = 4096
+
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -76,7 +79,7 @@ def pack_documents(
 
     A document is cut only if it is longer than a window: into full windows and one rest. The rests
     are dealt by id into shards of about `docs_per_shard`, and each shard is packed longest first.
-    A task streams its shard from Spark's sort and keeps only the open windows' capacities.
+    A task streams its shards from Spark's sort and keeps only the open windows' capacities.
 
     Returns a row per piece: `doc_id`, `start` (ids of the document before it), `length`,
     `doc_tokens`, `ids` (little-endian unsigned 32-bit), `sequence_id` (unique, not consecutive) and
@@ -88,7 +91,6 @@ def pack_documents(
         raise ValueError("a window holds at least one id")
     narrow = tokenizer.narrow_type(end_id)
     n_shards = max(1, ceil(docs.count() / docs_per_shard))
-    n_parts = max(n_shards, n_tasks(docs.sparkSession))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,27 +99,31 @@ def pack_documents(
                 yield _pieces(batch["doc_id"][portion], ids.astype(narrow), bounds, window)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = BestFit(window)
+        open_part = windows = None
         for batch in batches:
             for portion in portions(batch["ids"]):
-                pieces = batch[portion]
-                number, offset = np.array([windows.place(length) for length in pieces["length"].to_pylist()]).T
+                pieces, placed = batch[portion], []
+                parts = pieces["part"].to_numpy().astype(np.int64)
+                for run in runs(parts):
+                    if parts[run.start] != open_part:
+                        open_part, windows = parts[run.start], BestFit(window)
+                    placed.extend(map(windows.place, pieces["length"][run].to_pylist()))
+                number, offset = np.array(placed).T
                 data, bounds = flat_bytes(pieces["ids"])
                 yield (
                     pieces.drop_columns(["ids", "part"])
                     .append_column("ids", binary_array(data.view(narrow).astype(ID_TYPE), bounds // narrow.itemsize))
-                    .append_column("sequence_id", pa.array(pieces["part"].to_numpy().astype(np.int64) << 32 | number))
+                    .append_column("sequence_id", pa.array(parts << 32 | number))
                     .append_column("offset", pa.array(offset))
                 )
 
-    # Full windows share a sequence with nothing, so they may go to any task.
-    n_choices = F.when(F.col("length") == window, n_parts).otherwise(n_shards)
+    n_choices = F.when(F.col("length") == window, max(n_shards, _FULL_WINDOW_PARTS)).otherwise(n_shards)
     return (
         docs.select(doc_id(), whole_text().alias("text"))
         .mapInArrow(cut, _PIECE)
         .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), n_choices).cast("int"))
-        .repartitionById(n_parts, "part")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
+        .repartitionById(n_tasks(docs.sparkSession), "part")
+        .sortWithinPartitions("part", F.desc("length"), "doc_id", "start", "ids")
         .mapInArrow(place, f"{_PIECE}, sequence_id long, offset long")
     )
 

@@ -23,6 +23,7 @@ from yardbook.llm.batches import binary_array, bounds_of, flat_bytes, portions
 from yardbook.llm.documents import doc_id, id_rank, whole_text
 from yardbook.llm.tokens import SharedTokenizer
 from yardbook.scratch import materialize
+from yardbook.session import n_tasks
 from yardbook.sources.files import Folder
 
 MANIFEST = "manifest.json"
@@ -43,7 +44,7 @@ def write_token_files(
     """Write the ids of all documents, each closed by `end_id`, in ascending id order to an unused folder.
 
     Texts are tokenized once. The frequency table is counted over all ids, and the manifest is
-    written last, so a folder without one is unfinished. Files hold about `file_ids` ids on average.
+    written last, so a folder without one is unfinished. A file holds up to about `file_ids` ids.
 
     A null or empty text is the end id alone. Null ids come last, and rows that share an id are all
     written, ordered by their ids' bytes. Other columns are ignored; no documents give an empty stream.
@@ -56,19 +57,19 @@ def write_token_files(
     tokens = materialize(_tokenized(docs, tokenizer, end_id), compression="zstd")
     counts = _count_ids(tokens, narrow, max(tokenizer.n_ids, end_id + 1))
     frequencies = rans.FrequencyTable.from_counts(counts).frequencies
-    first_ranks, file_starts = _plan_files(tokens, max(1, ceil(counts.sum() / file_ids)))
-    # One number per id of the vocabulary and two per file, that is per task.
-    plan = spark.sparkContext.broadcast({"frequencies": frequencies, "ranks": first_ranks, "starts": file_starts})
+    first_ranks, starts = _plan_ranges(tokens, max(1, min(ceil(counts.sum() / file_ids), n_tasks(spark))))
+    # One number per id of the vocabulary and two per task.
+    plan = spark.sparkContext.broadcast({"frequencies": frequencies, "ranks": first_ranks, "starts": starts})
 
     @F.arrow_udf("int")
-    def file_of(ranks: pa.Array) -> pa.Array:
+    def range_of(ranks: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(plan.value["ranks"], ranks.to_numpy(), "right") - 1, pa.int32())
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n_written = rans.FrequencyTable(plan.value["frequencies"]), 0
         for segment in _segments(batches, segment_ids * narrow.itemsize):
             ids = flat_bytes(segment["ids"])[0].view(narrow)
-            start = int(plan.value["starts"][segment["file"][0].as_py()]) + n_written
+            start = int(plan.value["starts"][segment["range"][0].as_py()]) + n_written
             n_written += len(ids)
             yield pa.record_batch(
                 {
@@ -81,11 +82,12 @@ def write_token_files(
             )
 
     (
-        tokens.withColumn("file", file_of(id_rank()))
-        .repartitionById(max(1, len(first_ranks)), "file")
+        tokens.withColumn("range", range_of(id_rank()))
+        .repartitionById(max(1, len(first_ranks)), "range")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "ids")
         .mapInArrow(compress, _SEGMENT)
-        .write.parquet(f"{path}/segments")
+        .write.option("maxRecordsPerFile", ceil(file_ids / segment_ids))
+        .parquet(f"{path}/segments")
     )
     manifest = {"version": 1, "n_tokens": int(counts.sum()), "end_id": end_id, "frequencies": frequencies.tolist()}
     folder.create_text(MANIFEST, json.dumps(manifest))
@@ -158,12 +160,12 @@ def _count_ids(tokens: DataFrame, narrow: np.dtype, n_ids: int) -> np.ndarray:
     return counts
 
 
-def _plan_files(tokens: DataFrame, n_files: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first document of each file, and the file's position in the stream. Reads no token ids."""
-    ranges = tokens.select(id_rank().alias("rank"), "n_tokens").repartitionByRange(n_files, "rank")
+def _plan_ranges(tokens: DataFrame, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first document of each task's range, and the range's position in the stream. Reads no token ids."""
+    ranges = tokens.select(id_rank().alias("rank"), "n_tokens").repartitionByRange(n_ranges, "rank")
     sizes = ranges.groupBy(F.spark_partition_id()).agg(F.min("rank").alias("rank"), F.sum("n_tokens").alias("n"))
-    files = sizes.toArrow().sort_by("rank")
-    return files["rank"].to_numpy(), bounds_of(files["n"].to_numpy())
+    in_order = sizes.toArrow().sort_by("rank")
+    return in_order["rank"].to_numpy(), bounds_of(in_order["n"].to_numpy())
 
 
 def _segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
