@@ -64,14 +64,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first_level: int
     while lengths[0] // 2 >= first_level:
         lengths.insert(0, lengths[0] // 2)
 
-    origin = _origin(docs)
-    level = _Level(_whole_texts(docs, origin))
+    level, origin = _first_level(docs)
     for length, doubled in pairwise(lengths):
         if level.n_bytes:
             level = level.narrowed(length, min_words=doubled, wide=False)
 
     doc, position, spans = spare_names(docs, "doc", "position", "spans")
-    cuts = level.later_spans(window).toDF(doc, position, spans)
+    # The spans grow with the corpus and take ten times their stored size in memory, so they are never broadcast.
+    cuts = level.later_spans(window).toDF(doc, position, spans).hint("merge")
     joined = docs.withColumns({doc: id_rank(), position: origin}).join(cuts, [doc, position], "left")
     text = F.when(F.col("text").isNotNull(), whole_text()).cast("binary")
     schema = f"text string, n_words long, n_removed long, removed {_SPANS}"
@@ -84,7 +84,8 @@ def repeated_passages(docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS) ->
     Returns `doc_id`, `window`, `start` and `stop` for each longest span of word numbers in which every
     window of that length also occurs elsewhere, first occurrences included. Odd rows count as in `remove_repeats`.
     """
-    level, length, found = _Level(_whole_texts(docs, _origin(docs))), first_level, []
+    level, _ = _first_level(docs)
+    length, found = first_level, []
     while level.n_bytes or not found:
         level = level.narrowed(length, min_words=length, wide=True)
         found.append(level.passages.withColumn("window", F.lit(length)))
@@ -113,7 +114,8 @@ class _Level:
             stretches = Windows.unpack(parcels).stretches(length, step=1)
             return _excerpts(passages, stretches[stretches[:, 2] - stretches[:, 1] >= min_words])
 
-        repeated = _search(self.passages, self.n_groups, length, wide, later_only=False)
+        # Storing the few answers frees the shuffle of all windows before the texts are shuffled.
+        repeated = _stored(_search(self.passages, self.n_groups, length, wide, later_only=False))
         grouped = self.passages.select(
             _group_of(F.col("doc"), self.n_groups).alias("target"),
             F.struct("doc", "position").alias("place"),
@@ -168,15 +170,13 @@ def _group_of(doc: Ids, n_groups: int) -> Ids:
     return (doc % prime + prime) * 48271 % prime % n_groups
 
 
-def _origin(docs: DataFrame) -> Column:
-    """The position of a text's first word: 0, which packs best, unless some rows share an id."""
-    if docs.groupBy(id_rank()).count().where(F.col("count") > 1).isEmpty():
-        return F.lit(0).cast("long")
-    return F.shiftleft(F.shiftrightunsigned(text_hash(), _WORD_BITS + 1), _WORD_BITS)
-
-
-def _whole_texts(docs: DataFrame, origin: Column) -> DataFrame:
-    return docs.select(id_rank().alias("doc"), origin.alias("position"), whole_text().cast("binary").alias("text"))
+def _first_level(docs: DataFrame) -> tuple[_Level, Column]:
+    """The whole texts, and the position of a text's first word: 0, which packs best, unless some rows share an id."""
+    ids_are_unique = docs.groupBy(id_rank()).count().where(F.col("count") > 1).isEmpty()
+    variant = F.lit(0).cast("long") if ids_are_unique else F.shiftrightunsigned(text_hash(), _WORD_BITS + 1)
+    origin = F.shiftleft(variant, _WORD_BITS)
+    texts = docs.select(id_rank().alias("doc"), origin.alias("position"), whole_text().cast("binary").alias("text"))
+    return _Level(texts if ids_are_unique else _stored(texts.distinct())), origin
 
 
 def _stored(rows: DataFrame) -> DataFrame:
