@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import FRAGMENTED, ODD_ROWS, documents, words_of
 from tests.support import assert_same_table, bag, records, settings
-from yardbook.llm import queries
+from yardbook.llm import queries, substring_dedup
 from yardbook.llm.substring_dedup import remove_repeats, repeated_passages
 from yardbook.llm.word_windows import Windows
 
@@ -33,14 +33,19 @@ def outcome(cut) -> list[tuple]:
     return [(row["doc_id"], row["n_words"], row["n_removed"], *words_of(row["text"])) for row in records(cut)]
 
 
-@pytest.mark.parametrize(("window", "first_level", "alphabet"), [(12, 3, "ab"), (7, 3, "abcd"), (3, 3, "abcdefghij")])
-def test_texts_of_few_words_match_brute_force(spark, window, first_level, alphabet):
+@pytest.mark.parametrize(
+    ("window", "alphabet", "max_parcels"),
+    [(12, "ab", 4096), (7, "abcd", 3), (3, "abcdefghij", 2)],
+    ids=["three levels", "an odd window through one relay", "one level through two relays"],
+)
+def test_texts_of_few_words_match_brute_force(spark, monkeypatch, window, alphabet, max_parcels):
+    monkeypatch.setattr(substring_dedup, "MAX_PARCELS", max_parcels)
     chance = random.Random(window)
     ids = chance.sample(range(-500, 500), 60)
     rows = [(doc_id, " ".join(chance.choices(alphabet, k=chance.randrange(90)))) for doc_id in ids]
     rows += rows[:3]
     with settings(spark, FRAGMENTED):
-        cut = remove_repeats(documents(spark, rows), window, first_level)
+        cut = remove_repeats(documents(spark, rows), window, first_level=3)
         assert bag(outcome(cut)) == bag(brute_force(rows, window))
 
 

@@ -16,7 +16,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from math import ceil
 from typing import TypeVar
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from yardbook.llm.batches import portions, run_starts
 from yardbook.llm.documents import GREATEST_ID, id_rank, spare_names, text_hash, whole_text, with_computed
-from yardbook.llm.word_windows import PARCEL, Windows
+from yardbook.llm.word_windows import PARCEL, Windows, relay
 from yardbook.scratch import materialize, releasing_shuffles
 from yardbook.session import n_tasks
 
@@ -37,6 +37,9 @@ FIRST_LEVEL_WORDS = 5
 # There is one bucket of windows and one group of documents for so many bytes of a level's text.
 GROUP_BYTES = 8 << 20
 
+# No portion is cut into more parcels than this. More buckets are reached through relays, so parcels stay full.
+MAX_PARCELS = 4096
+
 # A position is a word's number. If any ids are shared, the bits above these tell the texts apart.
 _WORD_BITS = 32
 _PASSAGE = "doc long, position long, n_words long, text binary"
@@ -141,10 +144,12 @@ class _Level:
 
 def _search(passages: DataFrame, n_groups: int, length: int, wide: bool, later_only: bool) -> DataFrame:
     """The places of repeated windows, or only of those after the first, in parcels for their documents' groups."""
+    n_hops = next(hops for hops in count(1) if MAX_PARCELS**hops >= n_groups)
+    first_stride, *later_strides = (ceil(n_groups ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops)))
 
     def answers(windows: Windows, later: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
         places = windows.places.compress(later if later_only else repeated, axis=1)
-        return Windows(places).pack(_group_of(places[0], n_groups))
+        return Windows(places).pack(_group_of(places[0], n_groups), first_stride)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +158,8 @@ def _search(passages: DataFrame, n_groups: int, length: int, wide: bool, later_o
                 later, repeated = windows.compare()
                 yield answers(windows, later, repeated)
                 places, prints = windows.places.compress(~later, axis=1), windows.prints.compress(~later, axis=1)
-                yield Windows(places, prints if wide else prints.astype(np.uint32)).pack((prints[0] >> 32) % n_groups)
+                buckets = (prints[0] >> 32) % n_groups
+                yield Windows(places, prints if wide else prints.astype(np.uint32)).pack(buckets, first_stride)
 
     def answer(parcels: pa.Table) -> pa.Table:
         windows = Windows.unpack(parcels.filter(parcels["prints"].is_valid()), wide)
@@ -161,7 +167,19 @@ def _search(passages: DataFrame, n_groups: int, length: int, wide: bool, later_o
         return pa.concat_tables([passing_through, pa.table(answers(windows, *windows.compare()))])
 
     questions = passages.select("doc", "position", "text").mapInArrow(ask, PARCEL)
-    return questions.groupBy("target").applyInArrow(answer, PARCEL)
+    answered = _relayed(questions, later_strides, wide).groupBy("target").applyInArrow(answer, PARCEL)
+    return _relayed(answered, later_strides)
+
+
+def _relayed(parcels: DataFrame, strides: Sequence[int], wide: bool | None = None) -> DataFrame:
+    """Bring shared parcels to their targets, with one shuffle per stride."""
+    if not strides:
+        return parcels
+
+    def pass_on(shared: pa.Table) -> pa.Table:
+        return relay(shared, strides[0], wide)
+
+    return _relayed(parcels.groupBy("target").applyInArrow(pass_on, PARCEL), strides[1:], wide)
 
 
 def _group_of(doc: Ids, n_groups: int) -> Ids:

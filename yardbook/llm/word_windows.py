@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 
 from yardbook.llm.batches import bounds_of, run_starts, runs
 
-PARCEL = "target long, places binary, prints binary"
+PARCEL = "target long, places binary, prints binary, onward binary"
 
 # The two odd multipliers of the SplitMix64 finaliser; each drives one 64-bit half of a fingerprint.
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -42,27 +42,30 @@ class Windows:
     @classmethod
     def unpack(cls, parcels: pa.Table, wide: bool | None = None) -> Windows:
         """The windows of these parcels. `wide` tells the kind of their fingerprints, if they have any."""
-        decompressor = zstandard.ZstdDecompressor()
-        places = (_unpack_places(decompressor.decompress(parcel.as_py())) for parcel in parcels["places"])
+        places = _unpacked(parcels["places"], n_rows=2)
         if wide is None:
-            return cls(_side_by_side(places, 2, np.int64))
+            return cls(places)
         n_rows, kind = (2, np.uint64) if wide else (1, np.uint32)
         prints = (np.frombuffer(parcel.as_py(), kind).reshape(n_rows, -1) for parcel in parcels["prints"])
-        return cls(_side_by_side(places, 2, np.int64), _side_by_side(prints, n_rows, kind))
+        return cls(places, _side_by_side(prints, n_rows, kind))
 
-    def pack(self, targets: np.ndarray) -> pa.RecordBatch:
-        """A parcel for each target that any window has. A place takes about two bytes."""
+    def pack(self, targets: np.ndarray, stride: int = 1) -> pa.RecordBatch:
+        """A parcel for each target that any window has. A place takes about two bytes.
+
+        With a greater `stride`, that many consecutive targets share a parcel. It goes to any one of
+        them, which passes the windows on with `relay`.
+        """
         order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-        targets, places, compressor = targets[order], self.places.take(order, axis=1), zstandard.ZstdCompressor(1)
-        parts = list(runs(targets))
-        prints = [None if self.prints is None else self.prints.take(order[part], axis=1).tobytes() for part in parts]
-        return pa.record_batch(
-            {
-                "target": pa.array([int(targets[part.start]) for part in parts], pa.int64()),
-                "places": pa.array([compressor.compress(_pack_places(places[:, part])) for part in parts], pa.binary()),
-                "prints": pa.array(prints, pa.binary()),
-            }
-        )
+        targets, places = targets[order].astype(np.int64), self.places.take(order, axis=1)
+        addresses = targets // stride * stride + xxh3_64_intdigest(places[:, :1].tobytes()) % stride
+        parts, compress = list(runs(addresses)), zstandard.ZstdCompressor(1).compress
+        contents = {
+            "places": (compress(_to_planes(places[:, part])) for part in parts),
+            "prints": (None if self.prints is None else self.prints.take(order[part], 1).tobytes() for part in parts),
+            "onward": (None if stride == 1 else compress(_to_planes(targets[None, part])) for part in parts),
+        }
+        columns = {name: pa.array(values, pa.binary()) for name, values in contents.items()}
+        return pa.record_batch({"target": addresses[run_starts(addresses)], **columns})
 
     def compare(self) -> tuple[np.ndarray, np.ndarray]:
         """For each window, whether an equal one starts earlier, and whether one starts anywhere else."""
@@ -92,6 +95,15 @@ class Windows:
         return np.stack([doc[opens], position[opens], position[np.roll(opens, -1)] + length], axis=1)
 
 
+def relay(parcels: pa.Table, stride: int, wide: bool | None = None) -> pa.Table:
+    """Pack the windows of shared parcels anew for a shorter stride. Given `wide`, those without fingerprints wait."""
+    waiting = parcels[:0]
+    if wide is not None:
+        parcels, waiting = parcels.filter(parcels["prints"].is_valid()), parcels.filter(parcels["prints"].is_null())
+    (targets,) = _unpacked(parcels["onward"], n_rows=1)
+    return pa.concat_tables([waiting, pa.table(Windows.unpack(parcels, wide).pack(targets, stride))])
+
+
 def _fingerprints(words: np.ndarray, length: int, multiplier: int) -> np.ndarray:
     n_windows = max(len(words) - length + 1, 0)
     mixed = np.zeros(n_windows, np.uint64)
@@ -102,17 +114,22 @@ def _fingerprints(words: np.ndarray, length: int, multiplier: int) -> np.ndarray
     return mixed
 
 
-def _pack_places(places: np.ndarray) -> bytes:
+def _to_planes(rows: np.ndarray) -> bytes:
     """Differences between neighbours with the sign in the lowest bit, byte plane by byte plane: mostly zeros."""
-    steps = places.copy()
-    steps[:, 1:] -= places[:, :-1]
+    steps = rows.copy()
+    steps[:, 1:] -= rows[:, :-1]
     return (steps << 1 ^ steps >> 63).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpack_places(planes: bytes) -> np.ndarray:
-    coded = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").reshape(2, -1)
+def _from_planes(planes: bytes, n_rows: int) -> np.ndarray:
+    coded = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").reshape(n_rows, -1)
     return np.cumsum((coded >> 1).view(np.int64) ^ -(coded & 1).view(np.int64), axis=1)
 
 
+def _unpacked(column: pa.ChunkedArray, n_rows: int) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return _side_by_side((_from_planes(decompress(parcel.as_py()), n_rows) for parcel in column), n_rows, np.int64)
+
+
 def _side_by_side(parts: Iterable[np.ndarray], n_rows: int, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros((n_rows, 0), kind), *parts], axis=1)
