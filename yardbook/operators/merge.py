@@ -20,7 +20,7 @@ def upsert(
     on_insert: Mapping[str, Column] | None = None,
     keep_if_null: Collection[str] = (),
 ) -> DataFrame:
-    """Merge a batch into stored rows. On both sides the key is unique and never null.
+    """Merge a batch into stored rows. The key is never null; where the batch repeats one, its greatest row counts.
 
     The batch's columns overwrite those of a matching row, even with null, unless they are named in
     `keep_if_null`. Columns that the batch lacks survive a match; in a new row they take their
@@ -50,7 +50,7 @@ def upsert(
         union_by_name([side(stored, "_old"), side(batch, "_new")])
         .repartitionByRange(*key)
         .groupBy(*key)
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("_old", "_new")))
+        .agg(*(F.max(name).alias(name) for name in ("_old", "_new")))
     )
     action = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)
     return both.select(*(merged(name).alias(name) for name in stored.columns), action.alias(ACTION))
