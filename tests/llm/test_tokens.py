@@ -20,6 +20,7 @@ from yardbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 # Made-up fragments around which splitting and merging depend on the context.
 FRAGMENTS = [" ", "\n", "\t", " ", " ", "\x85", "　", "'", "'s", "'ll", "re", "a", "the", "A", "0", "12"]
 FRAGMENTS += ["-", "=", ".", "é", "é", "́", "Σ", "語", "😀", "<|", "<|endoftext|>", "endoftext|>", "\x1c"]
+FRAGMENTS += [" İs", " word", "\nline", ",", "*", ")"]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1] * 12 + [2, 3, 37, 300])), max_size=150).map(
     lambda parts: "".join(fragment * times for fragment, times in parts)
 )

@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,12 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The last byte but one in the UTF-8 of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# The kinds of bytes, numbered like the groups of the pattern.
+_CONTROL, _GAP, _MARK, _LETTER, _OTHER = range(1, 6)
+_KINDS = rb'([\x00-\x09\x0B-\x1F])|([ \n])|([.,;:!?"()*#$%&])|([A-Za-z])|(.)'
+_BYTE_KINDS = bytes(re.match(_KINDS, bytes([byte])).lastindex for byte in range(256))
+_PLAIN_WORD = r"^[ \n]\p{L}+$"
+
 
 class SharedTokenizer:
     """A tokenizer file, read once and broadcast; executors need no access to it.
@@ -47,7 +54,7 @@ class SharedTokenizer:
         self.n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
         self.is_byte_level_bpe = _is_byte_level_bpe(settings)
         self._shared = spark.sparkContext.broadcast({"definition": definition})
-        self._separator = _word_separator(settings)
+        self._by_word = self.is_byte_level_bpe or _is_word_end_bpe(settings)
 
     def narrow_type(self, end_id: int) -> np.dtype:
         """The smallest type that holds every id, for ids on their way through a shuffle."""
@@ -57,7 +64,7 @@ class SharedTokenizer:
         """This process's encoder. It lives with the broadcast, so its memory of words outlasts a task."""
         held = self._shared.value
         if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"], self._separator)
+            held["encoder"] = Encoder(held["definition"], self._by_word)
         return held["encoder"]
 
 
@@ -68,12 +75,12 @@ class Encoder:
     sees only those that are not among the last million used. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, separator: str | None):
+    def __init__(self, definition: str, by_word: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = separator
+        self._by_word = by_word
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int32)
@@ -86,11 +93,11 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by `end_id` if given, and the bounds of each text's ids."""
         data, text_bounds = flat_bytes(texts)
-        is_cut = _word_ends(data) if self._separator else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._recall(words.dictionary) if self._separator else self._encode_each(words.dictionary.to_pylist())
+        known = self._recall(words.dictionary) if self._by_word else self._encode_each(words.dictionary.to_pylist())
         id_bytes, word_bounds = flat_bytes(known.take(words.indices))
         ids, bounds = id_bytes.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         if end_id is None:
@@ -102,8 +109,7 @@ class Encoder:
         """The bytes that each id of a byte-level vocabulary stands for."""
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         moved = {0x100 + n: byte for n, byte in enumerate(sorted(set(range(0x100)).difference(printable)))}
-        tokens = {number: token for token, number in self._tokenizer.get_vocab().items()}
-        return pa.array([tokens.get(n, "").translate(moved).encode("latin-1") for n in range(max(tokens) + 1)])
+        return pa.array([token.translate(moved).encode("latin-1") for token in self._tokens])
 
     @cached_property
     def token_lengths(self) -> np.ndarray:
@@ -124,37 +130,59 @@ class Encoder:
         place = np.full(len(words), -1)
         place[asked_as[found]] = found
         missing = np.flatnonzero(place < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(missing).cast(pa.string()), _PLAIN_WORD))
+        missing = np.concatenate([missing[is_plain], missing[~is_plain]])
         place[missing] = len(self._words) + np.arange(len(missing))
 
         new_words = words.take(missing)
-        spelled = new_words.to_numpy(zero_copy_only=False)
-        groups = (spelled[at : at + WORDS_PER_CALL] for at in range(0, len(spelled), WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_together, groups)])
+        plain, others = np.split(new_words.to_numpy(zero_copy_only=False), [is_plain.sum()])
+        self._word_ids = pa.concat_arrays(
+            [
+                self._word_ids,
+                *map(self._encode_in_a_row, batched(plain, WORDS_PER_CALL)),
+                *map(self._encode_each, batched(others, WORDS_PER_CALL)),
+            ]
+        )
         self._words = pa.concat_arrays([self._words, new_words])
         self._uses = np.concatenate([self._uses, np.zeros(len(missing), np.int32)])
         self._uses[place] += 1
         return self._word_ids.take(place)
 
-    def _encode_together(self, words: Sequence[bytes]) -> pa.Array:
-        """One call for many words, kept apart by a special token, unless a word holds that token itself."""
-        ids = self.encode_one(self._separator.encode().join(words))
-        between = np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator))
-        if len(between) != len(words) - 1:
+    def _encode_in_a_row(self, words: Sequence[bytes]) -> pa.Array:
+        """Plain words as one text, which is twice as fast. Its ids are parted by word-end marks or by their bytes."""
+        ids = self.encode_one(b"".join(words))
+        if self._ends_word.any():
+            reached, ends = bounds_of(self._ends_word[ids]), np.arange(len(words) + 1)
+        else:
+            reached, ends = bounds_of(self.token_lengths[ids]), bounds_of(list(map(len, words)))
+        if reached[-1] != ends[-1]:
             return self._encode_each(words)
-        bounds = np.concatenate([[0], between - np.arange(len(between)), [len(ids) - len(between)]])
-        return binary_array(np.delete(ids, between), bounds)
+        return binary_array(ids, np.searchsorted(reached, ends))
 
     def _encode_each(self, texts: Sequence[bytes]) -> pa.Array:
-        return pa.array([self.encode_one(text).tobytes() for text in texts], pa.binary())
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return binary_array(ids, bounds_of(list(map(len, encodings))))
+
+    @cached_property
+    def _tokens(self) -> list[str]:
+        by_id = {number: token for token, number in self._tokenizer.get_vocab().items()}
+        return [by_id.get(number, "") for number in range(max(by_id) + 1)]
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        mark = self._tokenizer.model.end_of_word_suffix
+        return np.array([bool(mark) and token.endswith(mark) for token in self._tokens])
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space or line feed there follows something that is surely not white space."""
-    solid = data > 0x20
-    wide = np.flatnonzero(data >= 0x80)
-    solid[wide] = ~np.isin(data[wide - 1], _WIDE_SPACE_BYTES)
+    """For each offset, whether a word surely ends there: a gap follows something solid, or a mark follows a letter."""
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    ends[1:-1] = (before >= _MARK) & (after == _GAP) | (before == _LETTER) & (after == _MARK)
+    wide = np.flatnonzero(data >= 0x80)
+    ends[wide[np.isin(data[wide - 1], _WIDE_SPACE_BYTES)] + 1] = False
     return ends
 
 
@@ -164,7 +192,7 @@ def _is_plain_bpe(settings: dict) -> bool:
     return (
         model.get("type") == "BPE"
         and not (model.get("dropout") or model.get("ignore_merges"))
-        and all(re.fullmatch(r"<[!-;=?-~]+>", token["content"]) for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII) for token in added)
         and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word", "normalized"))
     )
 
@@ -191,10 +219,3 @@ def _is_word_end_bpe(settings: dict) -> bool:
         and (settings["normalizer"] or {}).get("normalizers") == local_steps
         and (settings["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [word_split]
     )
-
-
-def _word_separator(settings: dict) -> str | None:
-    """A special token to put between words that are encoded on their own; None if they may not be."""
-    if settings["added_tokens"] and (_is_byte_level_bpe(settings) or _is_word_end_bpe(settings)):
-        return settings["added_tokens"][0]["content"]
-    return None
