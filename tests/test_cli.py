@@ -50,6 +50,11 @@ def test_a_season_from_delivery_to_reports(spark, yardbook, sample_dir, tmp_path
         assert yardbook(*report) == 0
         assert HOT_PLAYER in capsys.readouterr().out
 
+    assert yardbook("consolidate") == yardbook("cluster", "--files", 4) == 0
+    for report in (["team-log", line["team_id"]], ["schedule", "--first", "2025-10-01"], ["game-log", HOT_PLAYER]):
+        assert yardbook(*report, "--rows", 500) == 0
+        assert line["game_id"] in capsys.readouterr().out
+
     assert yardbook("export") == 3
     with configured_or_embedded(spark) as database, settings(spark, {f"{SETTING_PREFIX}url": database.options["url"]}):
         assert yardbook("export") == 0

@@ -122,6 +122,15 @@ def test_an_old_redelivery_after_twenty_batches_reads_only_its_own_range(spark,
     assert inbox.catch_up().count() == 21 and opened == ["id_range=2"]
 
 
+def test_files_that_a_killed_job_left_behind_are_not_published_with_its_repetition(spark, tmp_path):
+    inbox, messages = Inbox(spark, tmp_path, "stream_land_plays"), [{"feed_id": 1, "season": 2025}]
+    left_behind = tmp_path / "job/table/_temporary/0/task_1_0001_m_000000/filed_under=2025/id_range=0"
+    left_behind.mkdir(parents=True)
+    pq.write_table(arrow_table(schemas.PLAYS, messages), left_behind / "part-0.parquet")
+    inbox.deliver("plays", messages)
+    assert inbox.catch_up().count() == 1
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "stream_feed_delays")
     inbox.deliver("plays", [{"played_at": utc(2025, 1, 1), "received_at": utc(2025, 1, 2)}])

@@ -17,6 +17,10 @@ from yardbook.sources.files import Folder
 # Range numbers wrap around here, so that stray values cannot multiply the folders.
 N_RANGES = 4096
 
+# Tasks put their files in place themselves. Otherwise the finished tasks of a job that died would
+# stay hidden from its repetition, and then be published together with it.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def wrapped(range_no: Column) -> Column:
     return F.pmod(range_no, F.lit(N_RANGES))
@@ -51,7 +55,7 @@ class AppendFolder:
             # Copies are dropped before the shuffle, so a row that is repeated without end makes no hot task.
             new = last_per_key(rows, self.key, self.key).join(self.read_parts(parts), list(self.key), "left_anti")
             filed = new.withColumns(dict(self.partitions)).hint("rebalance", *self.partitions)
-            filed.write.parquet(self.path, "append", partitionBy=list(self.partitions))
+            filed.write.options(**_COMMIT_BY_TASK).parquet(self.path, "append", partitionBy=list(self.partitions))
         return parts
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
