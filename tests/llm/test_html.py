@@ -65,8 +65,9 @@ def test_no_tag_soup_loses_or_doubles_a_word(soup):
     assert sorted(re.findall(r"w\d+", render(markup))) == sorted(re.findall(r"w\d+", markup))
 
 
-@pytest.mark.parametrize(("opening", "depth"), [("<div><b>", 20_000), ("<ul><li>", 20_000), ("<table><td>", 1_500)])
-def test_deep_nesting_keeps_all_text_at_a_bounded_cost(opening, depth):
+@pytest.mark.parametrize("opening", ["<div><b>", "<ul><li>", "<table><td>"])
+def test_deep_nesting_keeps_all_text_at_a_bounded_cost(opening):
+    depth = 20_000
     text = render(f"{opening}x" * depth)
     assert text.count("x") == depth and len(text) < 50 * depth
 

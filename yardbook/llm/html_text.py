@@ -21,7 +21,7 @@ NEVER_SHOWN = frozenset(
 )
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 SET_APART = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
-ON_OWN_LINES = BLOCKS | {"caption", "optgroup", "option", "textarea"}
+ON_OWN_LINES = BLOCKS | {"caption", "optgroup", "option", "textarea", "tr"}
 INDENTED = frozenset({"blockquote", "dd"})
 
 # Padding ends at these widths, so that no markup makes the text explode. No text is ever cut.
@@ -30,6 +30,9 @@ MAX_COLUMN_WIDTH = 80
 MAX_ALIGNED_COLUMNS = 64
 COLUMN_GAP = 2
 
+# Each table copies the lines of those inside it, so tables nested deeper than this are drawn as plain rows.
+MAX_TABLE_DEPTH = 8
+
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -158,12 +161,13 @@ class _Context:
     visible: bool = True
     white_space: str = "normal"
     numbering: _Numbering | None = None
+    table_depth: int = 0
 
     def under(self, style: dict[str, str]) -> _Context:
         if not style:
             return self
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), self.visible)
-        return _Context(visible, style.get("white-space", self.white_space), self.numbering)
+        return replace(self, visible=visible, white_space=style.get("white-space", self.white_space))
 
 
 @dataclass
@@ -218,8 +222,8 @@ class _Painter:
         elif tag in INDENTED:
             canvas.indent += 2
 
-        if tag == "table":
-            yield from self._draw_table(element, canvas, context)
+        if tag == "table" and context.table_depth < MAX_TABLE_DEPTH:
+            yield from self._draw_table(element, canvas, replace(context, table_depth=context.table_depth + 1))
         else:
             for child in element.children:
                 if not isinstance(child, str):
@@ -228,7 +232,7 @@ class _Painter:
                     canvas.write(child if context.visible else " ", context.white_space)
         canvas.indent, canvas.markers = indent, canvas.markers[:indent]
         canvas.separate(breaks)
-        if not breaks and (tag in ("button", "li") or style.get("display") == "table-cell"):
+        if not breaks and (tag in ("button", "li", *CELLS) or style.get("display") == "table-cell"):
             canvas.write(" ")
 
     def _shown(self, parent: Element, tags: Iterable[str], context: _Context) -> list[tuple[Element, _Context]]:
