@@ -149,9 +149,13 @@ def test_rosters_without_a_row_id_keep_the_order_of_their_files(spark, tmp_path)
     assert [row["position"] for row in players.orderBy("row_id").collect()] == ["WR", "TE", "RB", "FB"]
 
 
+def write_json_lines(rows: pa.Table, path: str) -> None:
+    Path(path).write_text("\n".join(json.dumps(row, default=str) for row in rows.to_pylist()))
+
+
 WRITERS = {
     "csv": csv.write_csv,
-    "json": lambda rows, path: Path(path).write_text("\n".join(json.dumps(row, default=str) for row in rows.to_pylist())),
+    "json": write_json_lines,
     "orc": lambda rows, path: orc.write_table(rows, path, batch_size=50, stripe_size=1),
     "parquet": lambda rows, path: pq.write_table(rows, path, row_group_size=50),
 }
