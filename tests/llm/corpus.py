@@ -22,7 +22,7 @@ FRAGMENTED = {
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = (
-    "ids start length part file count leaf variant content lead checksum kept keep_id text_hash fingerprint group "
+    "ids start length shard range count leaf variant content lead checksum kept keep_id text_hash fingerprint group "
     "doc position target spans n_words score ratio rank row layout turns _rank __rank _computed _lane a.b"
 ).split()
 

@@ -20,9 +20,7 @@ from yardbook.session import n_tasks
 
 WINDOW = 2048
 DOCS_PER_SHARD = 8192
-
-# Full windows share a sequence with nothing, so they are dealt over at least this many parts.
-_FULL_WINDOW_PARTS = 4096
+TEXT_BYTES_PER_SHARD = 64 << 20
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -77,8 +75,8 @@ def pack_documents(
 ) -> DataFrame:
     """Place the ids of every document, closed by `end_id`, in sequences of at most `window` ids.
 
-    A document is cut only if it is longer than a window: into full windows and one rest. The rests
-    are dealt by id into shards of about `docs_per_shard`, and each shard is packed longest first.
+    A document is cut only if it is longer than a window: into full windows and one rest. The pieces
+    are dealt into shards of at most about `docs_per_shard` documents and 64 MB of text, each packed longest first.
     A task streams its shards from Spark's sort and keeps only the open windows' capacities.
 
     Returns a row per piece: `doc_id`, `start` (ids of the document before it), `length`,
@@ -90,7 +88,8 @@ def pack_documents(
     if window < 1:
         raise ValueError("a window holds at least one id")
     narrow = tokenizer.narrow_type(end_id)
-    n_shards = max(1, ceil(docs.count() / docs_per_shard))
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_shards = max(1, ceil(n_docs / docs_per_shard), ceil((n_bytes or 0) / TEXT_BYTES_PER_SHARD))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,31 +98,30 @@ def pack_documents(
                 yield _pieces(batch["doc_id"][portion], ids.astype(narrow), bounds, window)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_part = windows = None
+        open_shard = windows = None
         for batch in batches:
             for portion in portions(batch["ids"]):
                 pieces, placed = batch[portion], []
-                parts = pieces["part"].to_numpy().astype(np.int64)
-                for run in runs(parts):
-                    if parts[run.start] != open_part:
-                        open_part, windows = parts[run.start], BestFit(window)
+                shards = pieces["shard"].to_numpy().astype(np.int64)
+                for run in runs(shards):
+                    if shards[run.start] != open_shard:
+                        open_shard, windows = shards[run.start], BestFit(window)
                     placed.extend(map(windows.place, pieces["length"][run].to_pylist()))
                 number, offset = np.array(placed).T
                 data, bounds = flat_bytes(pieces["ids"])
                 yield (
-                    pieces.drop_columns(["ids", "part"])
+                    pieces.drop_columns(["ids", "shard"])
                     .append_column("ids", binary_array(data.view(narrow).astype(ID_TYPE), bounds // narrow.itemsize))
-                    .append_column("sequence_id", pa.array(parts << 32 | number))
+                    .append_column("sequence_id", pa.array(shards << 32 | number))
                     .append_column("offset", pa.array(offset))
                 )
 
-    n_choices = F.when(F.col("length") == window, max(n_shards, _FULL_WINDOW_PARTS)).otherwise(n_shards)
     return (
         docs.select(doc_id(), whole_text().alias("text"))
         .mapInArrow(cut, _PIECE)
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), n_choices).cast("int"))
-        .repartitionById(n_tasks(docs.sparkSession), "part")
-        .sortWithinPartitions("part", F.desc("length"), "doc_id", "start", "ids")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_shards)).cast("int"))
+        .repartitionById(n_tasks(docs.sparkSession), "shard")
+        .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "ids")
         .mapInArrow(place, f"{_PIECE}, sequence_id long, offset long")
     )
 
