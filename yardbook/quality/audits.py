@@ -67,18 +67,19 @@ def reconcile(stored: DataFrame, plays: DataFrame) -> DataFrame:
     The plays are rolled up once, and each side is cut down to the shared games before the two are paired.
     """
     measures = [name for name in MEASURES if name != "fumbles"]
-    computed = materialize(player_game_stats(plays).withColumnsRenamed({**STORED_AS, "rushing_yards": "rush_yards"}))
-    stored_games, computed_games = (rows.select("game_id").distinct() for rows in (stored, computed))
-    shared_games = stored_games.join(computed_games, "game_id", "left_semi")
+
+    def within_games(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return lookup(rows, other.select("game_id").distinct(), ["game_id"], "left_semi")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        shared = lookup(rows, shared_games, ["game_id"], "left_semi")
-        return shared.select(*PLAYER_GAME_KEY, F.struct(*measures).alias(name))
+        return rows.select(*PLAYER_GAME_KEY, F.struct(*measures).alias(name))
 
     def yards(name: str) -> Column:
         return add_counts(f"{name}.pass_yards", f"{name}.rush_yards", f"{name}.rec_yards")
 
-    pairs = side(stored, "stored").join(side(computed, "plays"), list(PLAYER_GAME_KEY), "full")
+    rolled_up = player_game_stats(plays).withColumnsRenamed({**STORED_AS, "rushing_yards": "rush_yards"})
+    computed = materialize(within_games(rolled_up, stored))
+    pairs = side(within_games(stored, computed), "stored").join(side(computed, "plays"), list(PLAYER_GAME_KEY), "full")
     kind = F.when(F.col("plays").isNull(), "only_stored").when(F.col("stored").isNull(), "only_plays")
     changed = differing_fields("stored", "plays", measures)
     return pairs.select(
