@@ -15,7 +15,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardbook.llm.batches import run_starts
 from yardbook.llm.documents import doc_id, keep_rows, single_spaced, text_hash, whole_text
 from yardbook.scratch import materialize
 
@@ -58,59 +57,45 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label the runs of equal texts in one sorted range.
+    """Label the runs of equal texts in one sorted range, holding one batch however long a run is.
 
-    Runs with the range's first or last checksum may go on in a neighbouring range. They are
-    numbered as border runs, and their first row keeps its text.
+    Runs with a batch's first or last checksum may go on in a neighbouring batch or range. They are
+    numbered as border runs, with one number throughout the range, and their first row keeps its text.
     """
-    held: list[pa.RecordBatch] = []
-    previous, first_checksum, row_number = None, None, TaskContext.get().partitionId() << 36
+    previous, last_run = None, TaskContext.get().partitionId() << 36
     for batch in batches:
         content, checksums = batch["content"], batch["checksum"].to_numpy()
-        differs = pc.not_equal(content[1:], content[:-1])
-        opens = pa.concat_arrays([pa.array([content[0].as_py() != previous]), differs])
-        rows = batch.drop_columns("content").append_column("content", pc.if_else(opens, content, None))
-        previous = content[-1].as_py()
-        first_checksum = checksums[0] if first_checksum is None else first_checksum
-
-        last_change = run_starts(checksums)[-1]
-        if last_change or (held and held[0]["checksum"][0].as_py() != checksums[0]):
-            finished = pa.concat_batches([*held, rows[:last_change]])
-            yield _label_runs(finished, row_number, first_checksum)
-            held, row_number = [], row_number + len(finished)
-        held.append(pa.concat_batches([rows[last_change:]]))
-    if held:
-        yield _label_runs(pa.concat_batches(held), row_number, held[0]["checksum"][0].as_py())
-
-
-def _label_runs(rows: pa.RecordBatch, row_number: int, border_checksum: int) -> pa.RecordBatch:
-    """`rows` are whole runs, in which only the first row has a content."""
-    opens = rows["content"].is_valid().to_numpy(zero_copy_only=False)
-    heads, run = np.flatnonzero(opens), np.cumsum(opens) - 1
-    is_inside = rows["checksum"].to_numpy() != border_checksum
-    return pa.record_batch(
-        {
-            "doc_id": rows["doc_id"],
-            "keep_id": rows["doc_id"].take(heads[run]),
-            "group_size": np.diff(heads, append=len(rows))[run],
-            "kept": opens,
-            "text_sha256": rows["text_sha256"],
-            "text_hash": rows["text_hash"],
-            "border_run": pa.array(row_number + heads[run], mask=is_inside),
-            "border_content": rows["content"].take(pa.array(np.arange(len(rows)), mask=is_inside)),
-        }
-    )
+        differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
+        opens = np.append(content[0].as_py() != previous, differs)
+        run = last_run + np.cumsum(opens)
+        head, end = np.searchsorted(run, run, "left"), np.searchsorted(run, run, "right")
+        is_inside = (checksums != checksums[0]) & (checksums != checksums[-1])
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "keep_id": batch["doc_id"].take(head),
+                "group_size": end - head,
+                "kept": opens,
+                "text_sha256": batch["text_sha256"],
+                "text_hash": batch["text_hash"],
+                "border_run": pa.array(run, mask=is_inside),
+                "border_content": content.take(pa.array(np.arange(len(batch)), mask=is_inside | ~opens)),
+            }
+        )
+        previous, last_run = content[-1].as_py(), int(run[-1])
 
 
 def _join_across_borders(runs: DataFrame) -> DataFrame:
-    """Merge border runs of equal text. A text has one per range at most, however many copies it has."""
+    """Count the border runs and merge those of equal text. A text has one per range at most, however many copies."""
+    at_borders = runs.where(F.col("border_run").isNotNull())
+    heads = at_borders.where("kept").join(at_borders.groupBy("border_run").count(), "border_run")
     same_text = Window.partitionBy("border_content")
-    merged = runs.where(F.col("border_content").isNotNull()).select(
+    merged = heads.select(
         "border_run",
-        F.min("keep_id").over(same_text).alias("keep_id"),
-        F.sum("group_size").over(same_text).alias("group_size"),
+        F.min("doc_id").over(same_text).alias("keep_id"),
+        F.sum("count").over(same_text).alias("group_size"),
         (F.col("border_run") == F.min("border_run").over(same_text)).alias("is_first_run"),
     )
-    at_borders = runs.drop("keep_id", "group_size").join(merged, "border_run")
-    at_borders = at_borders.withColumn("kept", F.col("kept") & F.col("is_first_run"))
-    return runs.where(F.col("border_run").isNull()).select(_RESULT).unionByName(at_borders.select(_RESULT))
+    settled = at_borders.drop("keep_id", "group_size").join(merged, "border_run")
+    settled = settled.withColumn("kept", F.col("kept") & F.col("is_first_run"))
+    return runs.where(F.col("border_run").isNull()).select(_RESULT).unionByName(settled.select(_RESULT))
