@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import executed_plan, frame, records
 from yardbook.llm.chat_layouts import LAYOUTS, Each, Layout, RoleField, Turn, canonical_turns, gather_messages
 from yardbook.llm.chat_template import ChatTemplate, format_chats
+from yardbook.operators.skew import HOT_KEY_SETTING
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
@@ -101,3 +102,31 @@ def test_rows_of_turns_are_ordered_with_ties_repeats_and_nulls(spark):
         None: [("assistant", "x")],
     }
     assert records(format_chats(gather_messages(frame(spark, schema)))) == []
+
+
+def test_a_hot_conversation_is_formatted_in_bounded_parts_that_add_up(spark):
+    chat = [("assistant" if no % 3 else "user", f"é{no}") for no in range(700)]
+    unnumbered = [("user", "again")] * 300
+    rows = [(1, 10 * no, *turn) for no, turn in enumerate(chat)] + [(1, None, *turn) for turn in unnumbered]
+    rows += [(2, no, *turn) for no, turn in enumerate(EXCHANGE)]
+    random.Random(0).shuffle(rows)
+    turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
+    spark.conf.set(HOT_KEY_SETTING, "100")
+    try:
+        *parts, other = records(format_chats(gather_messages(turns, 64)).orderBy("conv_id", "part"))
+    finally:
+        spark.conf.unset(HOT_KEY_SETTING)
+    assert [(row["part"], len(row["turns"])) for row in parts] == list(enumerate([64] * 15 + [40]))
+    whole = "".join(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>" for role, text in chat + unnumbered)
+    assert "".join(row["formatted"] for row in parts) == whole
+    assert (other["part"], pairs(other["turns"])) == (0, EXCHANGE)
+
+
+def test_loss_spans_of_records_of_any_length(spark):
+    lengths = [1, 2, 3, 4, 5, 8, 9, 100_000]
+    chats = [[{"role": EXCHANGE[no % 2][0], "content": f"é{no}"} for no in range(n)] for n in lengths]
+    formatted = format_chats(as_records(spark, [json.dumps({"messages": chat}) for chat in chats]))
+    for row in records(formatted.select("doc_id", "formatted", "loss_spans")):
+        data = row["formatted"].encode()
+        under_mask = [data[span["start"] : span["start"] + span["length"]].decode() for span in row["loss_spans"]]
+        assert under_mask == [f"é{no}" for no in range(1, lengths[row["doc_id"]], 2)]

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm.documents import spare_names
+from yardbook.operators import running
 
 TURNS = "array<struct<role: string, text: string>>"
+TURNS_PER_PART = 1024
 
 _FINGERPRINT_DIGITS = 16
 
@@ -150,16 +152,24 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     )
 
 
-def gather_messages(rows: DataFrame) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`, a row per `conv_id` with a `record` in the messages layout.
+def gather_messages(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text`, rows of `conv_id`, `part` and a `record` of messages.
+
+    A conversation of more than `turns_per_part` turns goes on in parts 1, 2 and so on, so that no row
+    holds it whole; a hot one is also numbered by many tasks. Its parts' formatted texts, end to end, are its text.
 
     Messages are ordered by turn with null last, then by role and text; repeated rows all stay. Null
     roles and texts are empty, rows without an id form one conversation, and other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part holds at least one turn")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    message = F.struct(role.alias("role"), text.alias("content"))
-    numbered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", message.alias("message"))))
-    return rows.groupBy("conv_id").agg(F.struct(numbered["message"].alias("messages")).alias("record"))
+    turns = rows.select("conv_id", "turn", role.alias("role"), text.alias("content"))
+    order = [F.asc_nulls_last("turn"), "role", "content"]
+    placed = running.with_figures(turns, ["conv_id"], order, {"place": running.position()})
+    part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("role", "content").alias("message"))))
+    return placed.groupBy("conv_id", part).agg(F.struct(in_order["message"].alias("messages")).alias("record"))
 
 
 def field_paths(record: Column) -> Column:

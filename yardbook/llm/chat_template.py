@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from yardbook.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
-_SPANS = "array<struct<start: int, length: int>>"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -49,24 +47,23 @@ class ChatTemplate:
 
     def render(self, turns: Column) -> Column:
         """A struct of the `formatted` text and its `loss_spans`."""
+        end_bytes = len(self.turn_end.encode())
 
         def written(turn: Column) -> Column:
             head = F.concat(F.lit(self.turn_start), self.escape(turn["role"]), F.lit(self.role_end))
             is_trained = turn["role"].isin(list(self.trained_roles))
             return F.struct(head.alias("head"), self.escape(turn["text"]).alias("body"), is_trained.alias("trained"))
 
-        def tally(end: Column, spans: Column) -> Column:
-            return F.struct(end, spans).cast(f"struct<end: int, spans: {_SPANS}>")
+        def size(turn: Column) -> Column:
+            return F.octet_length(turn["head"]) + F.octet_length(turn["body"]) + end_bytes
 
-        def advance(so_far: Column, turn: Column) -> Column:
-            start, length = so_far["end"] + F.octet_length(turn["head"]), F.octet_length(turn["body"])
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), length.alias("length")))
-            spans = F.when(turn["trained"], longer).otherwise(so_far["spans"])
-            return tally(start + length + len(self.turn_end.encode()), spans)
+        def span(turn: Column, end: Column) -> Column:
+            length = F.octet_length(turn["body"])
+            return F.when(turn["trained"], F.struct((end - end_bytes - length).alias("start"), length.alias("length")))
 
         def joined(escaped: Column) -> Column:
             texts = F.transform(escaped, lambda turn: F.concat(turn["head"], turn["body"], F.lit(self.turn_end)))
-            spans = F.aggregate(escaped, tally(F.lit(0), F.array()), advance)["spans"]
+            spans = F.array_compact(F.zip_with(escaped, _running_totals(F.transform(escaped, size)), span))
             return F.struct(F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
 
         return _once(F.transform(turns, written), joined)
@@ -111,5 +108,15 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _running_totals(values: Column) -> Column:
+    """The sum up to each element, in log n passes that double their reach. Appending one by one would be quadratic."""
+
+    def widen(totals: Column, reach: Column) -> Column:
+        wider = F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+        return F.when(reach < F.size(totals), wider).otherwise(totals)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(31)]), values, widen)
+
+
 def _quoted(literal: str) -> str:
     return rf"\Q{literal}\E"
