@@ -35,11 +35,18 @@ VISIBILITY = {
     "<style>.x{display:none} #y{display:inline}</style><div class=x id=y>a</div>b": "ab",
     "<dialog>a</dialog><dialog open>b</dialog><noscript>c</noscript><svg><title/><path/></svg>d": "b\nd",
     "<b hidden><p>a</b></p>b": "b",
+    "<style>.x{display:none !important} .x,#y{display:block}</style><p class=x id=y style='display:block'>a<p>b": "b",
+    "<style>p#y{display:none} #y{display:block}</style><p id=y>a</p><div id=y>b</div>": "b",
+    "<i style='display:none!important;display:inline'>a</i><i style='display:none;display:inline'>b</i>": "b",
+    "a<input type=Submit value=Go><input type=hidden value=x><input type=password value=y>b": "a Go b",
 }
 LISTS = {
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><p>f</ul>g": "* a\n* b\n  9. c\n     d\n  10. e\n\n* f\n\ng",
     "<ol reversed><li>a<li><li value=7>b</ol>": "3. a\n7. b",
     "<ul><li><ul><li>a</ul></ul><ul><li></ul>b": "* * a\n\nb",
+    "<ol type=a start=26><li>a<li>b<li value=0>c</ol>": "z. a\naa. b\n0. c",
+    "<ol type=I start=4><li>a<li value=1994>b<li value=4000>c</ol>": "IV. a\nMCMXCIV. b\n4000. c",
+    "<ul style='list-style:none'><li>a<li style='list-style-type:upper-latin'>b</ul>": "a\nB. b",
 }
 TABLES = {
     "<table><caption>T<tr><th>name<th>n<tr><td>a<td align=right>1<tr><td>日本語<td>100</table>": (

@@ -23,6 +23,11 @@ PREFORMATTED = frozenset("listing pre textarea xmp".split())
 SET_APART = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 ON_OWN_LINES = BLOCKS | {"caption", "optgroup", "option", "textarea", "tr"}
 INDENTED = frozenset({"blockquote", "dd"})
+BUTTON_INPUTS = frozenset({"button", "reset", "submit"})
+
+# The `type` of an ordered list and the style that it stands for, and the values of Roman numerals.
+LIST_TYPES = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 # Padding ends at these widths, so that no markup makes the text explode. No text is ever cut.
 MAX_INDENT = 40
@@ -34,7 +39,9 @@ COLUMN_GAP = 2
 MAX_TABLE_DEPTH = 8
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*(display|visibility|white-space|text-align|list-style)(?:-type)?\s*:\s*([a-z-]+)[^;!]*(!\s*important)?"
+)
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -56,7 +63,7 @@ def render(markup: str) -> str:
     """All text that a reader of the page can see or unfold, navigation and footers included.
 
     Blocks start a line, and paragraphs, headings, lists and tables have an empty line around them.
-    List items hang on a `*` or their number, and table cells are padded into columns. Left out are
+    List items hang on a `*`, number or letter, and table cells are padded into columns. Left out are
     the head, scripts, comments and fallback content, and whatever the `hidden` attribute, an inline
     style or a style rule for a single tag, class or id hides.
     """
@@ -133,25 +140,27 @@ class _Canvas:
 
 @dataclass
 class _Numbering:
-    """The count of a list's items; None for bullets."""
+    """The count of a list's items, and the style of their markers."""
 
-    number: int | None = None
+    kind: str = "disc"
+    number: int = 1
     step: int = 1
 
     @classmethod
-    def of(cls, element: Element) -> _Numbering:
+    def of(cls, element: Element, kind: str | None) -> _Numbering:
         if element.tag != "ol":
-            return cls()
+            return cls(kind or "disc")
+        kind = kind or LIST_TYPES.get(element.attributes.get("type"), "decimal")
         if "reversed" in element.attributes:
-            return cls(_number(element, "start", len(_children(element, ["li"]))), -1)
-        return cls(_number(element, "start", 1))
+            return cls(kind, _number(element, "start", len(_children(element, ["li"]))), -1)
+        return cls(kind, _number(element, "start", 1))
 
-    def marker(self, item: Element) -> str:
-        if self.number is None:
-            return "* "
-        own = _number(item, "value", self.number)
+    def marker(self, item: Element, kind: str | None) -> str:
+        own, kind = _number(item, "value", self.number), kind or self.kind
         self.number = own + self.step
-        return f"{own}. "
+        if kind.startswith(("decimal", "lower-", "upper-")):
+            return f"{_numeral(own, kind)}. "
+        return "" if kind == "none" else "* "
 
 
 @dataclass(frozen=True)
@@ -182,27 +191,36 @@ class _Painter:
     """Draws the elements of one page under its style sheets."""
 
     def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)
+        self._rules: dict[str, dict[str, tuple[bool, int, str]]] = defaultdict(dict)
         for order, (selectors, declarations) in enumerate(rule for sheet in sheets for rule in _plain_rules(sheet)):
-            for name, value in _DECLARATION.findall(declarations.lower()):
+            for name, declared in _declared(declarations, order).items():
                 for selector in selectors.split(","):
-                    self._rules[selector.strip()][name] = order, value
+                    rule = self._rules[selector.strip()]
+                    rule[name] = max(rule.get(name, declared), declared)
 
     def style(self, element: Element) -> dict[str, str]:
-        """The browser's defaults, overruled by the rules for the tag, the classes and the id, then the inline style."""
-        tag, attributes, style = element.tag, element.attributes, {}
+        """The browser's defaults, overruled by the rules for the tag, the classes and the id, then the inline style.
+
+        What is marked `!important` goes before all that is not.
+        """
+        tag, attributes = element.tag, element.attributes
         if tag in NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             return {"display": "none"}
-        if tag in PREFORMATTED:
-            style["white-space"] = "pre"
+        ranks = []
         if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selectors in ([tag], classes, [tag + name for name in classes], ["#" + attributes.get("id", "")]):
-                found = [(*rule, name) for each in selectors for name, rule in self._rules.get(each, {}).items()]
-                style.update((name, value) for _, value, name in sorted(found))
+            classes, own_id = [f".{name}" for name in attributes.get("class", "").split()], attributes.get("id", "")
+            for selectors in ([tag], classes, [tag + name for name in classes], [f"#{own_id}"], [f"{tag}#{own_id}"]):
+                ranks.append([self._rules[each] for each in selectors if each in self._rules])
         if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+            ranks.append([_declared(attributes["style"])])
+        found = sorted(
+            (important, rank, order, name, value)
+            for rank, rules in enumerate(ranks)
+            for rule in rules
+            for name, (important, order, value) in rule.items()
+        )
+        defaults = {"white-space": "pre"} if tag in PREFORMATTED else {}
+        return defaults | {name: value for *_, name, value in found}
 
     def draw(self, element: Element, canvas: _Canvas, context: _Context) -> Iterator[Iterator]:
         tag, style = element.tag, self.style(element)
@@ -213,10 +231,12 @@ class _Painter:
         canvas.separate(breaks)
         if tag == "br":
             canvas.end_line()
+        elif tag == "input" and context.visible and element.attributes.get("type", "").lower() in BUTTON_INPUTS:
+            canvas.write(f" {element.attributes.get('value', '')} ")
         elif tag in LISTS:
-            context = replace(context, numbering=_Numbering.of(element))
+            context = replace(context, numbering=_Numbering.of(element, style.get("list-style")))
         elif tag == "li" and breaks and context.visible:
-            marker = (context.numbering or _Numbering()).marker(element)
+            marker = (context.numbering or _Numbering()).marker(element, style.get("list-style"))
             canvas.markers = canvas.markers[:MAX_INDENT].ljust(min(indent, MAX_INDENT)) + marker
             canvas.indent += len(marker)
         elif tag in INDENTED:
@@ -307,6 +327,26 @@ def _width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
 
 
+def _numeral(number: int, kind: str) -> str:
+    """The number in a list style's letters, or in digits where those cannot spell it."""
+    letters = ""
+    if kind.endswith(("alpha", "latin")):
+        while number > 0:
+            number, digit = divmod(number - 1, 26)
+            letters = chr(ord("a") + digit) + letters
+    elif kind.endswith("roman") and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            letters += symbol * times
+    return (letters.upper() if kind.startswith("upper") else letters) or str(number)
+
+
+def _declared(declarations: str, order: int = 0) -> dict[str, tuple[bool, int, str]]:
+    """For each property that bears on the text: whether it is important, the order of its rule, and its value."""
+    found = sorted(_DECLARATION.findall(declarations.lower()), key=lambda each: bool(each[2]))
+    return {name: (bool(important), order, value) for name, value, important in found}
+
+
 def _plain_rules(sheet: str) -> Iterator[tuple[str, str]]:
     """The selectors and declarations of a style sheet's rules, without those under a condition such as @media."""
     opened: list[str] = []
