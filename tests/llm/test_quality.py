@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import bag, records
@@ -66,6 +67,19 @@ def test_bands_tighten_by_length_and_ignore_copies(spark):
     assert all(np.greater_equal(bands.low, general.low)) and all(np.less_equal(bands.high, general.high))
 
 
+def test_a_rare_script_is_not_held_to_the_bands_of_the_common_one(spark):
+    def page(seed: int, letters: str) -> str:
+        return prose(seed, 900, letters).encode()[:2600].decode(errors="ignore")
+
+    common = [(no, page(no, "etaoinshrdlu")) for no in range(300)]
+    rare = [(-no, page(no, "етаоинсхрдлу")) for no in (1, 2, 3)]
+    judged = quality.assess_documents(documents(spark, common + rare))
+    assert bag(judged.where("doc_id < 0"), "char_bytes", "reason") == bag([(2, None)] * 3)
+    as_one_script = judged.withColumn("char_bytes", F.lit(1))
+    misjudged = quality.judge(as_one_script, quality.fit_bands(as_one_script))
+    assert bag(misjudged.where("doc_id < 0"), "reason") == bag([("repetitive",)] * 3)
+
+
 def test_the_sample_matches_brute_force_and_keeps_what_is_labelled_good(spark, sample_dir, sample_docs):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert bag(verdicts, *COUNTS) == bag(brute_force(doc["doc_id"], doc["text"]) for doc in sample_docs)

@@ -1,8 +1,9 @@
 """Quality rules: simple counts, and bands of how well a text of its length should compress.
 
 Repetitive text compresses far better than prose, and encoded or random data far worse. Short
-texts compress worse than long ones, so the limits depend on the length. Fixed chunks are judged
-too, because a repetitive half and a random half can add up to an ordinary whole.
+texts compress worse than long ones, and scripts of one byte a character worse than those of several,
+so the limits depend on both. Fixed chunks are judged too, because a repetitive half and a random
+half can add up to an ordinary whole.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ COMPRESSION_LEVEL = 3
 CHUNK_BYTES = 1024
 MAX_ODD_CHUNK_SHARE = 0.5
 
-# A band of lengths spans a quarter of a doubling; no text has 2 ** 31 bytes.
+# A band spans a quarter of a doubling in length, for one width of characters. No text has 2 ** 31 bytes.
 BANDS_PER_DOUBLING = 4
-N_BANDS = 31 * BANDS_PER_DOUBLING
+BANDS_PER_WIDTH = 31 * BANDS_PER_DOUBLING
+MAX_CHAR_BYTES = 4
 
 # Bytes of text, and the least and greatest ratio that prose in any script reaches at that length.
 _PROSE_RATIOS = (
@@ -53,13 +55,13 @@ _PRIOR_DOCS = 20
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_bytes long, ratio double, chunk_ratios array<float>"
+    "char_bytes int, n_bytes long, ratio double, chunk_ratios array<float>"
 )
 
 
 @dataclass(frozen=True)
 class Bands:
-    """For each band of lengths, the least and the greatest ratio of compressed to plain bytes that passes."""
+    """For each band, the least and the greatest ratio of compressed to plain bytes that passes."""
 
     low: tuple[float, ...]
     high: tuple[float, ...]
@@ -68,7 +70,7 @@ class Bands:
     def for_prose(cls) -> Bands:
         """Wide limits that need no knowledge of the corpus."""
         sizes, *limits = np.array(_PROSE_RATIOS).T
-        doublings = np.arange(N_BANDS) / BANDS_PER_DOUBLING
+        doublings = np.tile(np.arange(BANDS_PER_WIDTH) / BANDS_PER_DOUBLING, MAX_CHAR_BYTES)
         return cls(*(tuple(np.interp(doublings, np.log2(sizes), limit).tolist()) for limit in limits))
 
 
@@ -89,6 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
     `n_words`: words, which lie between ASCII white space. `word_chars`: code points in them.
     `n_symbols`: characters of SYMBOLS. `n_dup_lines`: lines with a word that equal an earlier line.
     `n_repeat_words`: words in five-word windows that occur twice or more, the first time included.
+    `char_bytes`: the mean size in UTF-8 of the words' characters, rounded, which tells scripts apart.
     `n_bytes`, `ratio`: the size in UTF-8, and the compressed size against it. `chunk_ratios`: the same
     for every full chunk, the last of which is moved back to end with the text. Also `text_hash`.
     """
@@ -122,9 +125,10 @@ def judge(measured: DataFrame, bands: Bands) -> DataFrame:
     The base rules ask for ten words, at most a fifth of them in repeated windows. Then the whole
     text, and at least half of its chunks, must lie within the band of their length, limits included.
     """
+    lows, highs = F.lit(np.array(bands.low)), F.lit(np.array(bands.high))
 
     def limits(n_bytes: Column) -> tuple[Column, Column]:
-        return F.lit(np.array(bands.low))[_band(n_bytes)], F.lit(np.array(bands.high))[_band(n_bytes)]
+        return lows[_band(n_bytes)], highs[_band(n_bytes)]
 
     low, high = limits(F.col("n_bytes"))
     odd_chunks = F.filter("chunk_ratios", lambda ratio: ~ratio.between(*limits(F.lit(CHUNK_BYTES))))
@@ -144,7 +148,8 @@ def _base_failed() -> Column:
 
 
 def _band(n_bytes: Column) -> Column:
-    return F.floor(F.log2(F.greatest(n_bytes, F.lit(1))) * BANDS_PER_DOUBLING).cast("int")
+    by_length = F.floor(F.log2(F.greatest(n_bytes, F.lit(1))) * BANDS_PER_DOUBLING).cast("int")
+    return (F.greatest("char_bytes", F.lit(1)) - 1) * BANDS_PER_WIDTH + by_length
 
 
 def _measure_texts(texts: pa.Array) -> Iterator[tuple]:
@@ -152,14 +157,17 @@ def _measure_texts(texts: pa.Array) -> Iterator[tuple]:
     for value in texts:
         text = value.as_py()
         words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
+        in_words = b"".join(words)
+        word_chars = len(in_words.decode())
         last_chunk = len(text) - CHUNK_BYTES
         chunk_starts = [*range(0, last_chunk, CHUNK_BYTES), last_chunk] if last_chunk >= 0 else []
         yield (
             len(words),
-            len(b"".join(words).decode()),
+            word_chars,
             len(text) - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)),
             _count_repeat_words(words),
+            round(len(in_words) / max(word_chars, 1)),
             len(text),
             len(compress(text)) / len(text) if text else 0.0,
             [len(compress(text[start : start + CHUNK_BYTES])) / CHUNK_BYTES for start in chunk_starts],
