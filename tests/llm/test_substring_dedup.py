@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import FRAGMENTED, ODD_ROWS, documents, words_of
 from tests.support import assert_same_table, bag, records, settings
@@ -59,6 +60,15 @@ def test_odd_rows_match_brute_force_and_keep_their_columns(spark):
     assert remove_repeats(documents(spark)).count() == 0
 
 
+def test_texts_without_an_id_are_dealt_over_the_tasks(spark):
+    rows = [(None, f"own{no} {numbered('a', 12)}") for no in range(400)]
+    with settings(spark, FRAGMENTED):
+        found = repeated_passages(documents(spark, rows), first_level=10)
+    assert bag(found) == bag([(None, 10, 1, 13)] * 400)
+    by_task = spark.read.parquet(*found.inputFiles()).groupBy(F.input_file_name()).count()
+    assert max(size for _, size in by_task.collect()) < 250
+
+
 def test_twenty_words_go_and_nineteen_stay_with_the_layout_around_them(spark):
     twenty, nineteen = numbered("a", 20), numbered("b", 19)
     rows = [(1, f"{twenty} {nineteen}"), (2, f" x  y {twenty}\n\nz\t{nineteen}\n"), (3, f"{twenty} w {twenty}")]

@@ -120,7 +120,7 @@ class _Level:
         # Storing the few answers frees the shuffle of all windows before the texts are shuffled.
         repeated = _stored(_search(self.passages, self.n_groups, length, wide, later_only=False))
         grouped = self.passages.select(
-            _group_of(F.col("doc"), self.n_groups).alias("target"),
+            _group_of(F.col("doc"), F.shiftright("position", _WORD_BITS), self.n_groups).alias("target"),
             F.struct("doc", "position").alias("place"),
             F.col("text").alias("words"),
         )
@@ -149,7 +149,7 @@ def _search(passages: DataFrame, n_groups: int, length: int, wide: bool, later_o
 
     def answers(windows: Windows, later: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
         places = windows.places.compress(later if later_only else repeated, axis=1)
-        return Windows(places).pack(_group_of(places[0], n_groups), first_stride)
+        return Windows(places).pack(_group_of(places[0], places[1] >> _WORD_BITS, n_groups), first_stride)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +182,10 @@ def _relayed(parcels: DataFrame, strides: Sequence[int], wide: bool | None = Non
     return _relayed(parcels.groupBy("target").applyInArrow(pass_on, PARCEL), strides[1:], wide)
 
 
-def _group_of(doc: Ids, n_groups: int) -> Ids:
-    """Scatters ids by one step of the Lehmer generator, which Spark and numpy compute alike."""
+def _group_of(doc: Ids, variant: Ids, n_groups: int) -> Ids:
+    """Scatters texts, also those under one id, by a step of the Lehmer generator that Spark and numpy compute alike."""
     prime = 2**31 - 1
-    return (doc % prime + prime) * 48271 % prime % n_groups
+    return (doc % prime + prime + variant) * 48271 % prime % n_groups
 
 
 def _first_level(docs: DataFrame) -> tuple[_Level, Column]:
