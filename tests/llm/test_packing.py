@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -49,6 +49,12 @@ def test_odd_rows_are_cut_only_into_full_windows(spark, shared, true_ids):
     assert pack_documents(documents(spark), shared[BYTE_TOKENIZER], 1).count() == 0
 
 
+def test_texts_without_an_id_are_dealt_over_the_shards(spark, shared):
+    docs = documents(spark, [(None, f"text {no}") for no in range(400)])
+    pieces = records(pack_documents(docs, shared[BYTE_TOKENIZER], end_id=1, docs_per_shard=50))
+    assert len(pieces) == 400 and max(Counter(piece["sequence_id"] >> 32 for piece in pieces).values()) < 100
+
+
 def test_longest_pieces_go_first_and_sequences_are_padded(spark, shared):
     docs = documents(spark, [(no, " a" * (length - 1)) for no, length in enumerate([3, 6, 4, 7, 9, 8, 4, 10])])
     pieces = pack_documents(docs, shared[BYTE_TOKENIZER], end_id=1, window=10)

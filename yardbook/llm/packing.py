@@ -119,7 +119,7 @@ def pack_documents(
     return (
         docs.select(doc_id(), whole_text().alias("text"))
         .mapInArrow(cut, _PIECE)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_shards)).cast("int"))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_shards)).cast("int"))
         .repartitionById(n_tasks(docs.sparkSession), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "ids")
         .mapInArrow(place, f"{_PIECE}, sequence_id long, offset long")
