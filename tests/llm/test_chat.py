@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import executed_plan, frame, records
+from tests.support import executed_plan, frame, records, settings
 from yardbook.llm.chat_layouts import LAYOUTS, Each, Layout, RoleField, Turn, canonical_turns, gather_messages
 from yardbook.llm.chat_template import ChatTemplate, format_chats
 from yardbook.operators.skew import HOT_KEY_SETTING
@@ -111,11 +111,8 @@ def test_a_hot_conversation_is_formatted_in_bounded_parts_that_add_up(spark):
     rows += [(2, no, *turn) for no, turn in enumerate(EXCHANGE)]
     random.Random(0).shuffle(rows)
     turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
-    spark.conf.set(HOT_KEY_SETTING, "100")
-    try:
+    with settings(spark, {HOT_KEY_SETTING: 100}):
         *parts, other = records(format_chats(gather_messages(turns, 64)).orderBy("conv_id", "part"))
-    finally:
-        spark.conf.unset(HOT_KEY_SETTING)
     assert [(row["part"], len(row["turns"])) for row in parts] == list(enumerate([64] * 15 + [40]))
     whole = "".join(f"<|im_start|>{role}<|im_sep|>{text}<|im_end|>" for role, text in chat + unnumbered)
     assert "".join(row["formatted"] for row in parts) == whole
