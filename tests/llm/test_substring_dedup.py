@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import random
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import FRAGMENTED, ODD_ROWS, documents, words_of
 from tests.support import assert_same_table, bag, records, settings
@@ -69,6 +71,15 @@ def test_texts_without_an_id_are_dealt_over_the_tasks(spark):
     assert max(size for _, size in by_task.collect()) < 250
 
 
+def test_texts_under_one_id_stay_apart_when_their_hashes_begin_alike(spark):
+    passage, seen = numbered("a", 30), {}
+    for text in (f"own{no} {passage}" for no in count()):
+        if (twin := seen.setdefault(xxh64_intdigest(text.encode(), 42) >> 32, text)) != text:
+            break
+    cut = remove_repeats(documents(spark, [(None, text), (None, twin)]))
+    assert bag(cut, "n_words", "n_removed") == bag([(31, 0), (31, 30)])
+
+
 def test_twenty_words_go_and_nineteen_stay_with_the_layout_around_them(spark):
     twenty, nineteen = numbered("a", 20), numbered("b", 19)
     rows = [(1, f"{twenty} {nineteen}"), (2, f" x  y {twenty}\n\nz\t{nineteen}\n"), (3, f"{twenty} w {twenty}")]

@@ -40,8 +40,7 @@ GROUP_BYTES = 8 << 20
 # No portion is cut into more parcels than this. More buckets are reached through relays, so parcels stay full.
 MAX_PARCELS = 4096
 
-# A position is a word's number. If any ids are shared, the bits above these tell the texts apart.
-_WORD_BITS = 32
+_IDENTITY = ["rank", "variant"]
 _PASSAGE = "doc long, position long, n_words long, text binary"
 _SPANS = "array<struct<start: long, stop: long>>"
 _WORD = re.compile(rb"([^\x20\x09-\x0D]+)")
@@ -67,18 +66,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, first_level: int
     while lengths[0] // 2 >= first_level:
         lengths.insert(0, lengths[0] // 2)
 
-    level, origin = _first_level(docs)
+    numbering = _Numbering(docs)
+    level = numbering.first_level()
     for length, doubled in pairwise(lengths):
         if level.n_bytes:
             level = level.narrowed(length, min_words=doubled, wide=False)
 
-    doc, position, spans = spare_names(docs, "doc", "position", "spans")
+    rank, variant, spans = spare_names(docs, *_IDENTITY, "spans")
+    cuts = numbering.identified(level.later_spans(window)).select(*_IDENTITY, "spans").toDF(rank, variant, spans)
+    keyed = docs.withColumns({rank: id_rank(), variant: numbering.variant})
     # The spans grow with the corpus and take ten times their stored size in memory, so they are never broadcast.
-    cuts = level.later_spans(window).toDF(doc, position, spans).hint("merge")
-    joined = docs.withColumns({doc: id_rank(), position: origin}).join(cuts, [doc, position], "left")
+    joined = keyed.join(cuts.hint("merge"), [rank, variant], "left")
     text = F.when(F.col("text").isNotNull(), whole_text()).cast("binary")
     schema = f"text string, n_words long, n_removed long, removed {_SPANS}"
-    return with_computed(joined, _cut_texts, schema, text, F.col(spans)).drop(doc, position, spans)
+    return with_computed(joined, _cut_texts, schema, text, F.col(spans)).drop(rank, variant, spans)
 
 
 def repeated_passages(docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS) -> DataFrame:
@@ -87,21 +88,48 @@ def repeated_passages(docs: DataFrame, first_level: int = FIRST_LEVEL_WORDS) ->
     Returns `doc_id`, `window`, `start` and `stop` for each longest span of word numbers in which every
     window of that length also occurs elsewhere, first occurrences included. Odd rows count as in `remove_repeats`.
     """
-    level, _ = _first_level(docs)
-    length, found = first_level, []
+    numbering = _Numbering(docs)
+    level, length, found = numbering.first_level(), first_level, []
     while level.n_bytes or not found:
         level = level.narrowed(length, min_words=length, wide=True)
         found.append(level.passages.withColumn("window", F.lit(length)))
         length *= 2
-    start = F.col("position") % (1 << _WORD_BITS)
-    return reduce(DataFrame.unionByName, found).select(
-        F.nullif("doc", F.lit(GREATEST_ID)).alias("doc_id"),
+    return numbering.identified(reduce(DataFrame.unionByName, found)).select(
+        F.nullif("rank", F.lit(GREATEST_ID)).alias("doc_id"),
         "window",
-        start.alias("start"),
-        (start + F.col("n_words")).alias("stop"),
+        F.col("position").alias("start"),
+        (F.col("position") + F.col("n_words")).alias("stop"),
     )
 
 
+class _Numbering:
+    """A number of its own, `doc`, for each distinct document, rising with the id.
+
+    Unique ids are such numbers already. If any rows share an id, the distinct pairs of id (`rank`)
+    and text hash (`variant`) are sorted and counted off.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self._ids_are_unique = docs.groupBy(id_rank()).count().where(F.col("count") > 1).isEmpty()
+        self.variant = F.lit(0) if self._ids_are_unique else text_hash()
+        texts = docs.select(id_rank(), self.variant, whole_text().cast("binary")).toDF(*_IDENTITY, "text")
+        if self._ids_are_unique:
+            self._texts = texts.withColumn("doc", F.col("rank"))
+        else:
+            in_order = texts.select(_IDENTITY).distinct().orderBy(_IDENTITY)
+            numbers = _stored(in_order.withColumn("doc", F.monotonically_increasing_id()))
+            self._texts = _stored(texts.dropDuplicates(_IDENTITY).join(numbers, _IDENTITY))
+
+    def first_level(self) -> _Level:
+        return _Level(self._texts.select("doc", F.lit(0).cast("long").alias("position"), "text"))
+
+    def identified(self, rows: DataFrame) -> DataFrame:
+        """Add the `rank` and `variant` that each row's `doc` stands for."""
+        if self._ids_are_unique:
+            return rows.withColumns({"rank": F.col("doc"), "variant": self.variant})
+        return rows.join(self._texts.select("doc", *_IDENTITY), "doc")
+
+
 class _Level:
     """The passages that may still hold a repeat: their `doc`, the `position` of their first word and their `text`."""
 
@@ -120,7 +148,7 @@ class _Level:
         # Storing the few answers frees the shuffle of all windows before the texts are shuffled.
         repeated = _stored(_search(self.passages, self.n_groups, length, wide, later_only=False))
         grouped = self.passages.select(
-            _group_of(F.col("doc"), F.shiftright("position", _WORD_BITS), self.n_groups).alias("target"),
+            _group_of(F.col("doc"), self.n_groups).alias("target"),
             F.struct("doc", "position").alias("place"),
             F.col("text").alias("words"),
         )
@@ -132,14 +160,13 @@ class _Level:
 
         def gather(parcels: pa.Table) -> pa.Table:
             doc, start, stop = Windows.unpack(parcels).stretches(length, step=length).T
-            origin = start >> _WORD_BITS << _WORD_BITS
-            heads = run_starts(doc, origin)
-            spans = pa.StructArray.from_arrays([start - origin, stop - origin], ["start", "stop"])
+            heads = run_starts(doc)
+            spans = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
             by_text = pa.ListArray.from_arrays(np.append(heads, len(doc)).astype(np.int32), spans)
-            return pa.table({"doc": doc[heads], "position": origin[heads], "spans": by_text})
+            return pa.table({"doc": doc[heads], "spans": by_text})
 
         later = _search(self.passages, self.n_groups, length, wide=True, later_only=True)
-        return _stored(later.groupBy("target").applyInArrow(gather, f"doc long, position long, spans {_SPANS}"))
+        return _stored(later.groupBy("target").applyInArrow(gather, f"doc long, spans {_SPANS}"))
 
 
 def _search(passages: DataFrame, n_groups: int, length: int, wide: bool, later_only: bool) -> DataFrame:
@@ -149,7 +176,7 @@ def _search(passages: DataFrame, n_groups: int, length: int, wide: bool, later_o
 
     def answers(windows: Windows, later: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
         places = windows.places.compress(later if later_only else repeated, axis=1)
-        return Windows(places).pack(_group_of(places[0], places[1] >> _WORD_BITS, n_groups), first_stride)
+        return Windows(places).pack(_group_of(places[0], n_groups), first_stride)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,19 +209,10 @@ def _relayed(parcels: DataFrame, strides: Sequence[int], wide: bool | None = Non
     return _relayed(parcels.groupBy("target").applyInArrow(pass_on, PARCEL), strides[1:], wide)
 
 
-def _group_of(doc: Ids, variant: Ids, n_groups: int) -> Ids:
-    """Scatters texts, also those under one id, by a step of the Lehmer generator that Spark and numpy compute alike."""
+def _group_of(doc: Ids, n_groups: int) -> Ids:
+    """Scatters documents by a step of the Lehmer generator, which Spark and numpy compute alike."""
     prime = 2**31 - 1
-    return (doc % prime + prime + variant) * 48271 % prime % n_groups
-
-
-def _first_level(docs: DataFrame) -> tuple[_Level, Column]:
-    """The whole texts, and the position of a text's first word: 0, which packs best, unless some rows share an id."""
-    ids_are_unique = docs.groupBy(id_rank()).count().where(F.col("count") > 1).isEmpty()
-    variant = F.lit(0).cast("long") if ids_are_unique else F.shiftrightunsigned(text_hash(), _WORD_BITS + 1)
-    origin = F.shiftleft(variant, _WORD_BITS)
-    texts = docs.select(id_rank().alias("doc"), origin.alias("position"), whole_text().cast("binary").alias("text"))
-    return _Level(texts if ids_are_unique else _stored(texts.distinct())), origin
+    return (doc % prime + prime) * 48271 % prime % n_groups
 
 
 def _stored(rows: DataFrame) -> DataFrame:
