@@ -73,6 +73,19 @@ def test_odd_rows_come_back_in_id_order_from_many_files(spark, shared, true_ids,
     assert records(some.orderBy("start")) == stored[30:70]
 
 
+def test_rows_under_one_id_are_written_by_many_tasks(spark, shared, true_ids, tmp_path):
+    rows, path = [(7, "a copy")] * 300 + [(None, prose(no, 5)) for no in range(300)], str(tmp_path / "tokens")
+    rows.append((2**63 - 1, "the last id"))
+    write_token_files(documents(spark, rows), shared[WORD_TOKENIZER], 1, path, file_ids=200)
+    assert max(len(segment["doc_ids"]) for segment in records(spark.read.parquet(f"{path}/segments"))) < 150
+    stored = records(read_token_files(spark, path).orderBy("start"))
+    assert [row["doc_id"] for row in stored] == [7] * 300 + [2**63 - 1] + [None] * 300
+    assert [row["start"] for row in stored] == [0, *np.cumsum([row["n_tokens"] for row in stored])[:-1]]
+    assert bag((row["doc_id"], *ids_of(row["ids"])) for row in stored) == bag(
+        (doc_id, *true_ids(WORD_TOKENIZER, text), 1) for doc_id, text in rows
+    )
+
+
 def test_an_empty_corpus_is_an_empty_stream_and_a_used_folder_is_refused(spark, shared, tmp_path):
     path = str(tmp_path / "tokens")
     with pytest.raises(MissingInput):

@@ -46,8 +46,9 @@ def write_token_files(
     Texts are tokenized once. The frequency table is counted over all ids, and the manifest is
     written last, so a folder without one is unfinished. A file holds up to about `file_ids` ids.
 
-    A null or empty text is the end id alone. Null ids come last, and rows that share an id are all
-    written, ordered by their ids' bytes. Other columns are ignored; no documents give an empty stream.
+    A null or empty text is the end id alone. Null ids come last. Rows that share an id are all written,
+    ordered by a hash of their tokens and by as many tasks as they need, even if they are copies. Other
+    columns are ignored; no documents give an empty stream.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -57,13 +58,13 @@ def write_token_files(
     tokens = materialize(_tokenized(docs, tokenizer, end_id), compression="zstd")
     counts = _count_ids(tokens, narrow, max(tokenizer.n_ids, end_id + 1))
     frequencies = rans.FrequencyTable.from_counts(counts).frequencies
-    first_ranks, starts = _plan_ranges(tokens, max(1, min(ceil(counts.sum() / file_ids), n_tasks(spark))))
-    # One number per id of the vocabulary and two per task.
-    plan = spark.sparkContext.broadcast({"frequencies": frequencies, "ranks": first_ranks, "starts": starts})
+    first_places, starts = _plan_ranges(tokens, max(1, min(ceil(counts.sum() / file_ids), n_tasks(spark))))
+    # One number per id of the vocabulary and five per task.
+    plan = spark.sparkContext.broadcast({"frequencies": frequencies, "places": first_places, "starts": starts})
 
     @F.arrow_udf("int")
-    def range_of(ranks: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(plan.value["ranks"], ranks.to_numpy(), "right") - 1, pa.int32())
+    def range_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(plan.value["places"], _comparable(places), "right") - 1, pa.int32())
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, n_written = rans.FrequencyTable(plan.value["frequencies"]), 0
@@ -82,9 +83,10 @@ def write_token_files(
             )
 
     (
-        tokens.withColumn("range", range_of(id_rank()))
-        .repartitionById(max(1, len(first_ranks)), "range")
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "ids")
+        tokens.withColumn("range", range_of("place"))
+        .repartitionById(max(1, len(first_places)), "range")
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "place")
+        .drop("place")
         .mapInArrow(compress, _SEGMENT)
         .write.option("maxRecordsPerFile", ceil(file_ids / segment_ids))
         .parquet(f"{path}/segments")
@@ -130,6 +132,7 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int |
 
 
 def _tokenized(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> DataFrame:
+    """The token ids of each row, and a `place` that no other row has and that sorts in the order of the stream."""
     narrow = tokenizer.narrow_type(end_id)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +143,13 @@ def _tokenized(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int) -> Data
                 yield pa.record_batch({"doc_id": batch["doc_id"][portion], "n_tokens": np.diff(bounds), "ids": packed})
 
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary")
+    place = F.struct(
+        F.col("doc_id").isNull().alias("lacks_id"),
+        id_rank().alias("rank"),
+        F.xxhash64("ids").alias("variant"),
+        F.monotonically_increasing_id().alias("copy"),
+    )
+    return texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary").withColumn("place", place)
 
 
 def _count_ids(tokens: DataFrame, narrow: np.dtype, n_ids: int) -> np.ndarray:
@@ -161,11 +170,16 @@ def _count_ids(tokens: DataFrame, narrow: np.dtype, n_ids: int) -> np.ndarray:
 
 
 def _plan_ranges(tokens: DataFrame, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first document of each task's range, and the range's position in the stream. Reads no token ids."""
-    ranges = tokens.select(id_rank().alias("rank"), "n_tokens").repartitionByRange(n_ranges, "rank")
-    sizes = ranges.groupBy(F.spark_partition_id()).agg(F.min("rank").alias("rank"), F.sum("n_tokens").alias("n"))
-    in_order = sizes.toArrow().sort_by("rank")
-    return in_order["rank"].to_numpy(), bounds_of(in_order["n"].to_numpy())
+    """The first place of each task's range, and the range's position in the stream. Reads no token ids."""
+    ranges = tokens.select("place", "n_tokens").repartitionByRange(n_ranges, "place")
+    by_range = ranges.groupBy(F.spark_partition_id().alias("range"))
+    sizes = by_range.agg(F.min("place").alias("place"), F.sum("n_tokens").alias("n")).toArrow().sort_by("range")
+    return _comparable(sizes["place"].combine_chunks()), bounds_of(sizes["n"].to_numpy())
+
+
+def _comparable(places: pa.StructArray) -> np.ndarray:
+    """Records that numpy orders as Spark does the structs."""
+    return np.rec.fromarrays([np.asarray(field) for field in places.flatten()])
 
 
 def _segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
