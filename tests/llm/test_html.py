@@ -40,6 +40,16 @@ VISIBILITY = {
     "<i style='display:none!important;display:inline'>a</i><i style='display:none;display:inline'>b</i>": "b",
     "a<input type=Submit value=Go><input type=hidden value=x><input type=password value=y>b": "a Go b",
 }
+SELECTORS = {
+    "<style>.tab.on{display:block} .tab{display:none}</style><p class=tab>a<p class='on tab'>b<p class=on>c": "b\n\nc",
+    "<style>p{display:none} #main P{display:block}</style><p>a</p><div id=main><div><p>b</div></div><p>c": "b",
+    "<style>.x > b, .y>*{display:none}</style><i class=x><b>a</b><u><b>b</b></u></i><i class=y>c<u>d</u></i>": "bc",
+    "<style>.x .x{display:none}</style><div class=x>a<div class=x>b</div></div><div class=x>c</div>": "a\nc",
+    "<style>#x{display:inline} i.a.b.c{display:none} .a{display:inline}</style><i id=x class='a b c'>a</i>": "a",
+    "<style>p:hover, p + p, :is(h1, p, h2) b, [title='x, p, y']{display:none}</style><p>a<p>b": "a\n\nb",
+    "<style><!-- @media screen{i{display:none} @media print{b{display:none}}} --></style><i>a</i><b>b</b>": "b",
+    "<style>table > tbody td.n{text-align:right}</style><table><td class=n>1<tr><td>100</table>": "  1\n100",
+}
 LISTS = {
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><p>f</ul>g": "* a\n* b\n  9. c\n     d\n  10. e\n\n* f\n\ng",
     "<ol reversed><li>a<li><li value=7>b</ol>": "3. a\n7. b",
@@ -60,7 +70,9 @@ TABLES = {
 TAGS = "p div b a ul ol li dl dd h1 h2 pre br table caption thead tr td th select option button svg".split()
 
 
-@pytest.mark.parametrize("cases", [BLOCKS, VISIBILITY, LISTS, TABLES], ids=["blocks", "visibility", "lists", "tables"])
+@pytest.mark.parametrize(
+    "cases", [BLOCKS, VISIBILITY, SELECTORS, LISTS, TABLES], ids=["blocks", "hidden", "selectors", "lists", "tables"]
+)
 def test_layouts_worked_out_by_hand(cases):
     assert [render(markup) for markup in cases] == list(cases.values())
 
@@ -79,6 +91,13 @@ def test_deep_nesting_keeps_all_text_at_a_bounded_cost(opening):
     assert text.count("x") == depth and len(text) < 50 * depth
 
 
+def test_many_rules_over_a_deep_tree_hide_only_what_they_select():
+    sheet = "".join(f".menu{no} div > b{{display:none}}" for no in range(5_000))
+    text = render(f"<style>{sheet}</style>" + "<div><b>x</b>" * 10_000 + "<p class=menu7><b>y</b></p>")
+    assert (text.count("x"), text.count("y")) == (10_000, 1)
+    assert render(f"<style>{sheet}</style><nav class=menu7>" + "<div><b>x</b>" * 10_000 + "y") == "y"
+
+
 def test_one_long_cell_does_not_pad_every_row():
     text = render("<table><td>" + "x" * 100_000 + "<td>y" + "<tr><td>a<td>b" * 1_000)
     assert text.count("x") == 100_000 and len(text) < 200_000

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yardbook.llm.documents import whole_text, with_computed
+from yardbook.llm.html_style import cascade
 from yardbook.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 # Element names by the way in which browsers show them by default.
@@ -39,9 +40,6 @@ COLUMN_GAP = 2
 MAX_TABLE_DEPTH = 8
 
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(
-    r"(?:^|;)\s*(display|visibility|white-space|text-align|list-style)(?:-type)?\s*:\s*([a-z-]+)[^;!]*(!\s*important)?"
-)
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -65,12 +63,12 @@ def render(markup: str) -> str:
     Blocks start a line, and paragraphs, headings, lists and tables have an empty line around them.
     List items hang on a `*`, number or letter, and table cells are padded into columns. Left out are
     the head, scripts, comments and fallback content, and whatever the `hidden` attribute, an inline
-    style or a style rule for a single tag, class or id hides.
+    style or a rule of the page's own style sheets hides (see `html_style`).
     """
     body, sheets = parse(markup)
     canvas = _Canvas()
     # Each element being drawn is a generator of its children's generators, so depth needs no recursion.
-    drawing = [_Painter(sheets).draw(body, canvas, _Context())]
+    drawing = [_Painter(cascade(body, sheets)).draw(body, canvas, _Context())]
     while drawing:
         if child := next(drawing[-1], None):
             drawing.append(child)
@@ -188,39 +186,18 @@ class _Cell:
 
 
 class _Painter:
-    """Draws the elements of one page under its style sheets."""
+    """Draws the elements of one page, given the styles that it declares for them."""
 
-    def __init__(self, sheets: Iterable[str]):
-        self._rules: dict[str, dict[str, tuple[bool, int, str]]] = defaultdict(dict)
-        for order, (selectors, declarations) in enumerate(rule for sheet in sheets for rule in _plain_rules(sheet)):
-            for name, declared in _declared(declarations, order).items():
-                for selector in selectors.split(","):
-                    rule = self._rules[selector.strip()]
-                    rule[name] = max(rule.get(name, declared), declared)
+    def __init__(self, styles: dict[Element, dict[str, str]]):
+        self._styles = styles
 
     def style(self, element: Element) -> dict[str, str]:
-        """The browser's defaults, overruled by the rules for the tag, the classes and the id, then the inline style.
-
-        What is marked `!important` goes before all that is not.
-        """
+        """The browser's defaults, overruled by what the page declares."""
         tag, attributes = element.tag, element.attributes
         if tag in NEVER_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             return {"display": "none"}
-        ranks = []
-        if self._rules:
-            classes, own_id = [f".{name}" for name in attributes.get("class", "").split()], attributes.get("id", "")
-            for selectors in ([tag], classes, [tag + name for name in classes], [f"#{own_id}"], [f"{tag}#{own_id}"]):
-                ranks.append([self._rules[each] for each in selectors if each in self._rules])
-        if "style" in attributes:
-            ranks.append([_declared(attributes["style"])])
-        found = sorted(
-            (important, rank, order, name, value)
-            for rank, rules in enumerate(ranks)
-            for rule in rules
-            for name, (important, order, value) in rule.items()
-        )
         defaults = {"white-space": "pre"} if tag in PREFORMATTED else {}
-        return defaults | {name: value for *_, name, value in found}
+        return defaults | self._styles.get(element, {})
 
     def draw(self, element: Element, canvas: _Canvas, context: _Context) -> Iterator[Iterator]:
         tag, style = element.tag, self.style(element)
@@ -341,25 +318,6 @@ def _numeral(number: int, kind: str) -> str:
     return (letters.upper() if kind.startswith("upper") else letters) or str(number)
 
 
-def _declared(declarations: str, order: int = 0) -> dict[str, tuple[bool, int, str]]:
-    """For each property that bears on the text: whether it is important, the order of its rule, and its value."""
-    found = sorted(_DECLARATION.findall(declarations.lower()), key=lambda each: bool(each[2]))
-    return {name: (bool(important), order, value) for name, value, important in found}
-
-
-def _plain_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """The selectors and declarations of a style sheet's rules, without those under a condition such as @media."""
-    opened: list[str] = []
-    parts = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            opened.append(text.rpartition(";")[2])
-        elif opened:
-            selectors = opened.pop()
-            if not opened:
-                yield selectors, text
-
-
 def _children(element: Element, tags: Iterable[str]) -> list[Element]:
     return [child for child in element.children if not isinstance(child, str) and child.tag in tags]
 
