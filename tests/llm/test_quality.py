@@ -56,6 +56,31 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert bag(judged, "doc_id", "reason") == bag(enumerate(reasons.values()))
 
 
+def test_a_text_gets_the_same_verdict_in_a_small_and_in_a_large_corpus(spark):
+    # Made-up prose, clean and deliberately stuffed with symbols, at a common and at a rare length.
+    clean = [prose(1, 600), prose(2, 20_000)]
+    stuffed = [text.replace(" ", "### ") for text in clean]
+    probes = list(enumerate(clean + stuffed))
+    for n_others in (0, 5, 1000):
+        others = [(-no, prose(no, 400 + no)) for no in range(1, n_others + 1)]
+        judged = quality.assess_documents(documents(spark, probes + others)).where("doc_id >= 0")
+        assert bag(judged, "doc_id", "reason") == bag(enumerate([None, None, "repetitive", "repetitive"]))
+
+
+def test_fitted_bands_follow_the_ratios_and_not_the_number_of_texts(spark):
+    def fitted(n_texts: int) -> quality.Bands:
+        figures = ["id AS text_hash", "0.5 + id % 2 / 100 AS ratio", "2000 AS n_bytes", "1 AS char_bytes"]
+        return quality.fit_bands(spark.range(n_texts).selectExpr(*figures, "400 AS n_words", "0 AS n_repeat_words"))
+
+    assert fitted(4) == fitted(4000) != quality.Bands.for_prose()
+
+
+def test_given_bands_replace_the_calibrated_ones(spark):
+    # Made-up prose, deliberately stuffed with symbols.
+    docs = documents(spark, [(1, prose(1, 600).replace(" ", "### "))])
+    assert bag(quality.assess_documents(docs, quality.Bands.for_prose()), "kept") == bag([(True,)])
+
+
 def test_bands_tighten_by_length_and_ignore_copies(spark):
     rows = [(no, prose(no, 60 if no % 2 else 600)) for no in range(300)]
     bands, with_copies = (

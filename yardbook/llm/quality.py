@@ -2,14 +2,14 @@
 
 Repetitive text compresses far better than prose, and encoded or random data far worse. Short
 texts compress worse than long ones, and scripts of one byte a character worse than those of several,
-so the limits depend on both. Fixed chunks are judged too, because a repetitive half and a random
-half can add up to an ordinary whole.
+so the limits depend on both, and on no other text. Fixed chunks are judged too, because a repetitive half
+and a random half can add up to an ordinary whole.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.llm.documents import doc_id, text_hash, whole_text, with_computed
-from yardbook.scratch import materialize
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -47,11 +46,60 @@ _PROSE_RATIOS = (
     (65536, 0.13, 0.62),
 )
 
+# The same, calibrated on clean text for characters of one, two, three and four bytes.
+_CALIBRATED_RATIOS = (
+    (
+        (1, 0.60, 12.0),
+        (32, 0.55, 1.50),
+        (128, 0.50, 1.15),
+        (256, 0.50, 0.89),
+        (512, 0.50, 0.79),
+        (1024, 0.461, 0.70),
+        (2048, 0.43, 0.62),
+        (4096, 0.405, 0.57),
+        (16384, 0.374, 0.52),
+        (65536, 0.35, 0.49),
+        (1048576, 0.30, 0.46),
+    ),
+    (
+        (1, 0.60, 12.0),
+        (32, 0.55, 1.50),
+        (128, 0.46, 1.15),
+        (512, 0.32, 0.91),
+        (1024, 0.27, 0.76),
+        (2048, 0.24, 0.62),
+        (4096, 0.20, 0.55),
+        (16384, 0.17, 0.46),
+        (65536, 0.16, 0.40),
+    ),
+    (
+        (1, 0.60, 12.0),
+        (32, 0.55, 1.50),
+        (128, 0.55, 1.33),
+        (512, 0.32, 1.11),
+        (1024, 0.27, 0.91),
+        (2048, 0.24, 0.79),
+        (4096, 0.20, 0.72),
+        (16384, 0.17, 0.61),
+        (65536, 0.15, 0.53),
+    ),
+    (
+        (1, 0.60, 12.0),
+        (32, 0.55, 1.50),
+        (128, 0.52, 1.15),
+        (512, 0.20, 0.91),
+        (1024, 0.18, 0.76),
+        (2048, 0.16, 0.62),
+        (4096, 0.13, 0.55),
+        (16384, 0.13, 0.46),
+        (65536, 0.13, 0.40),
+    ),
+)
+
 # A corpus's own limits lie so many interquartile ranges beyond its quartiles (Tukey's far fences), but
-# no nearer to the median than these factors. The general limits weigh as much as so many documents.
+# no nearer to the median than these factors.
 _FENCE = 3.0
 _NEAREST_LOW, _NEAREST_HIGH = 0.88, 1.2
-_PRIOR_DOCS = 20
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -69,20 +117,32 @@ class Bands:
     @classmethod
     def for_prose(cls) -> Bands:
         """Wide limits that need no knowledge of the corpus."""
-        sizes, *limits = np.array(_PROSE_RATIOS).T
-        doublings = np.tile(np.arange(BANDS_PER_WIDTH) / BANDS_PER_DOUBLING, MAX_CHAR_BYTES)
-        return cls(*(tuple(np.interp(doublings, np.log2(sizes), limit).tolist()) for limit in limits))
+        return cls._between([_PROSE_RATIOS] * MAX_CHAR_BYTES)
+
+    @classmethod
+    def calibrated(cls) -> Bands:
+        """Fixed limits around what clean text of each length and width of characters measures."""
+        return cls._between(_CALIBRATED_RATIOS)
+
+    @classmethod
+    def _between(cls, ratios_by_width: Sequence[Sequence[tuple[int, float, float]]]) -> Bands:
+        doublings = np.arange(BANDS_PER_WIDTH) / BANDS_PER_DOUBLING
+        low, high = [], []
+        for ratios in ratios_by_width:
+            sizes, least, greatest = np.array(ratios).T
+            low += np.interp(doublings, np.log2(sizes), least).tolist()
+            high += np.interp(doublings, np.log2(sizes), greatest).tolist()
+        return cls(tuple(low), tuple(high))
 
 
-def assess_documents(docs: DataFrame) -> DataFrame:
-    """Measure every document, fit the bands to the corpus and judge by them; the texts are read once.
+def assess_documents(docs: DataFrame, bands: Bands = Bands.calibrated()) -> DataFrame:
+    """Measure and judge every document, with no shuffle. A text gets the same verdict in any corpus.
 
     Returns `doc_id` and the columns of `measure` and `judge`, one row for each row, also if its id is
     null or repeated. Null and empty texts fail for want of words. Other columns are ignored, and no
     documents give no rows.
     """
-    measured = materialize(measure(docs.select(doc_id(), "text")).drop("text"))
-    return judge(measured, fit_bands(measured))
+    return judge(measure(docs.select(doc_id(), "text")).drop("text"), bands)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -102,8 +162,9 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_bands(measured: DataFrame) -> Bands:
     """Tighten the limits for prose to what is usual among all distinct texts that pass the base rules.
 
-    The fewer texts a band has, the nearer its limits stay to the general ones. Ratios are counted in
-    thousandths, so one small histogram per band is all that leaves the executors.
+    This calibrates for another kind of text: fit once, on a corpus that covers its lengths, and judge every
+    batch by the result. Only a band's quartiles count, and a band without texts keeps the general limits.
+    Ratios are counted in thousandths, so one small histogram per band is all that leaves the executors.
     """
     cells = measured.where(~_base_failed()).select(
         "text_hash", _band(F.col("n_bytes")).alias("band"), F.round("ratio", 3).alias("ratio")
@@ -112,10 +173,10 @@ def fit_bands(measured: DataFrame) -> Bands:
     quartiles = F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count"))
     general = Bands.for_prose()
     low, high = list(general.low), list(general.high)
-    for band, n_docs, (lower, median, upper) in histograms.groupBy("band").agg(F.sum("count"), quartiles).collect():
-        reach, weight = _FENCE * (upper - lower), n_docs / (n_docs + _PRIOR_DOCS)
-        low[band] += weight * max(0.0, min(lower - reach, _NEAREST_LOW * median) - low[band])
-        high[band] -= weight * max(0.0, high[band] - max(upper + reach, _NEAREST_HIGH * median))
+    for band, (lower, median, upper) in histograms.groupBy("band").agg(quartiles).collect():
+        reach = _FENCE * (upper - lower)
+        low[band] = max(low[band], min(lower - reach, _NEAREST_LOW * median))
+        high[band] = min(high[band], max(upper + reach, _NEAREST_HIGH * median))
     return Bands(tuple(low), tuple(high))
 
 
