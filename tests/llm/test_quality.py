@@ -56,6 +56,24 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert bag(judged, "doc_id", "reason") == bag(enumerate(reasons.values()))
 
 
+def test_a_long_text_with_a_block_of_junk_is_rejected(spark):
+    # Made-up prose, deliberately corrupted by one repetitive or encoded block in its middle.
+    clean = prose(1, 20_000)
+    junk = [base64.b64encode(random.Random(0).randbytes(len(clean))).decode(), "a" * len(clean), boilerplate(6000)]
+    blocks = [kind[: len(clean) * percent // (100 - percent)] for kind in junk for percent in (12, 20, 45)]
+    docs = documents(spark, enumerate(clean[:40_000] + block + clean[40_000:] for block in ["", *blocks]))
+    for bands in (quality.Bands.calibrated(), quality.Bands.for_prose()):
+        judged = quality.assess_documents(docs, bands)
+        assert bag(judged, "doc_id", "base_failed", "kept") == bag((no, False, no == 0) for no in range(10))
+
+
+def test_a_passage_in_another_script_or_a_short_block_does_not_reject_a_long_text(spark):
+    # Made-up prose with a made-up quotation or attachment.
+    passages = [prose(2, 2500, "етаоинсхрдлу"), prose(2, 1500, "あいうえおかきくけこさし"), noise(100)]
+    docs = documents(spark, enumerate(f"{prose(1, 20_000)}\n{passage}" for passage in passages))
+    assert bag(quality.assess_documents(docs), "char_bytes", "reason") == bag([(1, None)] * 3)
+
+
 def test_a_text_gets_the_same_verdict_in_a_small_and_in_a_large_corpus(spark):
     # Made-up prose, clean and deliberately stuffed with symbols, at a common and at a rare length.
     clean = [prose(1, 600), prose(2, 20_000)]

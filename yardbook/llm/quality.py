@@ -28,7 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 
 COMPRESSION_LEVEL = 3
 CHUNK_BYTES = 1024
-MAX_ODD_CHUNK_SHARE = 0.5
+MAX_ODD_CHUNK_SHARE = 0.1
 
 # A band spans a quarter of a doubling in length, for one width of characters. No text has 2 ** 31 bytes.
 BANDS_PER_DOUBLING = 4
@@ -101,9 +101,12 @@ _CALIBRATED_RATIOS = (
 _FENCE = 3.0
 _NEAREST_LOW, _NEAREST_HIGH = 0.88, 1.2
 
+_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "char_bytes int, n_bytes long, ratio double, chunk_ratios array<float>"
+    "char_bytes int, n_bytes long, ratio double, chunk_ratios array<float>, chunk_char_bytes array<int>"
 )
 
 
@@ -153,7 +156,8 @@ def measure(docs: DataFrame) -> DataFrame:
     `n_repeat_words`: words in five-word windows that occur twice or more, the first time included.
     `char_bytes`: the mean size in UTF-8 of the words' characters, rounded, which tells scripts apart.
     `n_bytes`, `ratio`: the size in UTF-8, and the compressed size against it. `chunk_ratios`: the same
-    for every full chunk, the last of which is moved back to end with the text. Also `text_hash`.
+    for every full chunk, the last of which is moved back to end with the text. `chunk_char_bytes`: the
+    `char_bytes` of each chunk. Also `text_hash`.
     """
     hashed = docs.withColumn("text_hash", text_hash())
     return with_computed(hashed, _measure_texts, _MEASURES, whole_text().cast("binary"))
@@ -167,7 +171,7 @@ def fit_bands(measured: DataFrame) -> Bands:
     Ratios are counted in thousandths, so one small histogram per band is all that leaves the executors.
     """
     cells = measured.where(~_base_failed()).select(
-        "text_hash", _band(F.col("n_bytes")).alias("band"), F.round("ratio", 3).alias("ratio")
+        "text_hash", _band(F.col("n_bytes"), F.col("char_bytes")).alias("band"), F.round("ratio", 3).alias("ratio")
     )
     histograms = cells.distinct().groupBy("band", "ratio").count()
     quartiles = F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count"))
@@ -184,15 +188,20 @@ def judge(measured: DataFrame, bands: Bands) -> DataFrame:
     """Add `base_failed`, `kept` and, for a rejected text, the first `reason` that applies.
 
     The base rules ask for ten words, at most a fifth of them in repeated windows. Then the whole
-    text, and at least half of its chunks, must lie within the band of their length, limits included.
+    text, and at least nine in ten of its chunks, must lie within the band of their length, limits included.
+    A chunk is held to the band of its own script, so that a passage in another script is not odd.
     """
     lows, highs = F.lit(np.array(bands.low)), F.lit(np.array(bands.high))
 
-    def limits(n_bytes: Column) -> tuple[Column, Column]:
-        return lows[_band(n_bytes)], highs[_band(n_bytes)]
+    def limits(n_bytes: Column, char_bytes: Column) -> tuple[Column, Column]:
+        band = _band(n_bytes, char_bytes)
+        return lows[band], highs[band]
+
+    def is_odd(ratio: Column, at: Column) -> Column:
+        return ~ratio.between(*limits(F.lit(CHUNK_BYTES), F.col("chunk_char_bytes")[at]))
 
-    low, high = limits(F.col("n_bytes"))
-    odd_chunks = F.filter("chunk_ratios", lambda ratio: ~ratio.between(*limits(F.lit(CHUNK_BYTES))))
+    low, high = limits(F.col("n_bytes"), F.col("char_bytes"))
+    odd_chunks = F.filter("chunk_ratios", is_odd)
     reason = (
         F.when(F.col("n_words") < MIN_WORDS, "too_short")
         .when(_base_failed(), "repeated_words")
@@ -208,9 +217,9 @@ def _base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def _band(n_bytes: Column) -> Column:
+def _band(n_bytes: Column, char_bytes: Column) -> Column:
     by_length = F.floor(F.log2(F.greatest(n_bytes, F.lit(1))) * BANDS_PER_DOUBLING).cast("int")
-    return (F.greatest("char_bytes", F.lit(1)) - 1) * BANDS_PER_WIDTH + by_length
+    return (F.greatest(char_bytes, F.lit(1)) - 1) * BANDS_PER_WIDTH + by_length
 
 
 def _measure_texts(texts: pa.Array) -> Iterator[tuple]:
@@ -232,9 +241,19 @@ def _measure_texts(texts: pa.Array) -> Iterator[tuple]:
             len(text),
             len(compress(text)) / len(text) if text else 0.0,
             [len(compress(text[start : start + CHUNK_BYTES])) / CHUNK_BYTES for start in chunk_starts],
+            [_chunk_char_bytes(text[start : start + CHUNK_BYTES]) for start in chunk_starts],
         )
 
 
+def _chunk_char_bytes(chunk: bytes) -> int:
+    """A chunk may start or end inside a character, so characters are counted by their first bytes."""
+    if chunk.isascii():
+        return 1
+    in_words = chunk.translate(None, _WHITE_SPACE)
+    n_chars = len(in_words.translate(None, _CONTINUATION_BYTES))
+    return min(round(len(in_words) / max(n_chars, 1)), MAX_CHAR_BYTES)
+
+
 def _count_repeat_words(words: list[bytes]) -> int:
     """Hashes single out the few windows that may be repeated, and those are compared word for word."""
     windows = zip(*(islice(words, n, None) for n in range(REPEAT_WINDOW)))
