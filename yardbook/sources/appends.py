@@ -9,14 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardbook.operators.rows import last_per_key
+from yardbook.operators.rows import last_per_key, split_off_repeats
 from yardbook.session import empty_rows
 from yardbook.sources.feeds import read_files
 from yardbook.sources.files import Folder
+from yardbook.sources.partitioned import a_file_per_subfolder
 
 # Range numbers wrap around here, so that stray values cannot multiply the folders.
 N_RANGES = 4096
 
+# A batch is gathered by subfolder only if its files would otherwise get fewer rows than this on average.
+MIN_ROWS_PER_FILE = 20_000
+
 # Tasks put their files in place themselves. Otherwise the finished tasks of a job that died would
 # stay hidden from its repetition, and then be published together with it.
 _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -49,14 +53,30 @@ class AppendFolder:
         return self._scan(filter(Folder(self.spark, self.path).has, sorted(names)))
 
     def append(self, rows: DataFrame) -> list[tuple]:
-        """Store the rows whose key is new, and return the parts into which any of the rows fall."""
-        parts = [tuple(part) for part in rows.select(*self.partitions.values()).distinct().collect()]
-        if parts:
-            # Copies are dropped before the shuffle, so a row that is repeated without end makes no hot task.
-            new = last_per_key(rows, self.key, self.key).join(self.read_parts(parts), list(self.key), "left_anti")
-            filed = new.withColumns(dict(self.partitions)).hint("rebalance", *self.partitions)
-            filed.write.options(**_COMMIT_BY_TASK).parquet(self.path, "append", partitionBy=list(self.partitions))
-        return parts
+        """Store the rows whose key is new, and return the parts into which any of the rows fall.
+
+        Only rows that may be copies are shuffled to be compared. The others are written by the task
+        that reads them, unless that would make small files.
+        """
+        partitions = dict(self.partitions)
+        files = rows.withColumns({**partitions, "_task": F.spark_partition_id()}).groupBy(*partitions, "_task").count()
+        parts = files.groupBy(*partitions).agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows")).collect()
+        names = [tuple(part[name] for name in partitions) for part in parts]
+        if not parts:
+            return names
+
+        stored = self.read_parts(names)
+        single, others = split_off_repeats(rows, self.key, stored)
+        # Copies are dropped before the shuffle, so a row that is repeated without end makes no hot task.
+        compared = last_per_key(others, self.key, self.key).join(stored, list(self.key), "left_anti")
+        single, compared = single.withColumns(partitions), compared.withColumns(partitions)
+        if sum(part.n_rows for part in parts) < MIN_ROWS_PER_FILE * sum(part.n_files for part in parts):
+            filed = single.unionByName(compared).hint("rebalance", *partitions)
+        else:
+            filed = single.unionByName(compared.hint("rebalance", *partitions))
+        with a_file_per_subfolder(filed.sparkSession):
+            filed.write.options(**_COMMIT_BY_TASK).parquet(self.path, "append", partitionBy=list(partitions))
+        return names
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in names]
