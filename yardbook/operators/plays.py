@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardbook.operators.columns import drop_null_keys
-from yardbook.operators.rows import last_per_key
+from yardbook.operators.rows import last_per_key, split_off_repeats
 
 PLAY_KEY = ("game_id", "play_no")
 BALL_HANDLERS = ("passer_player_id", "rusher_player_id", "receiver_player_id")
@@ -24,14 +24,16 @@ def current_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
 def current_plays_with_counts(plays: DataFrame) -> DataFrame:
     """Each play's whole current version, with its numbers of versions and of deliveries.
 
-    Versions are counted on three narrow columns, so that the wide rows are shuffled only once.
+    A play that was delivered once is current as it is and needs no shuffle. The versions of the others
+    are counted on three narrow columns, so that their wide rows are shuffled only once.
     """
-    deliveries = drop_null_keys(plays, PLAY_KEY)
+    single, deliveries = split_off_repeats(drop_null_keys(plays, PLAY_KEY), PLAY_KEY)
     counts = deliveries.groupBy(*PLAY_KEY).agg(
         F.count_distinct("feed_id").alias("n_versions"), F.count("*").alias("n_deliveries")
     )
     both = last_per_key(deliveries, PLAY_KEY, ["feed_id"]).join(counts.hint("merge"), list(PLAY_KEY))
-    return both.select(*plays.columns, "n_versions", "n_deliveries")
+    once = {"n_versions": F.col("feed_id").isNotNull().cast("bigint"), "n_deliveries": F.lit(1).cast("bigint")}
+    return single.withColumns(once).unionByName(both).select(*plays.columns, "n_versions", "n_deliveries")
 
 
 def named_players(plays: DataFrame, id_columns: Sequence[str] = BALL_HANDLERS) -> DataFrame:
