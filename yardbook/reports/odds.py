@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.columns import drop_null_keys
@@ -13,6 +13,10 @@ from yardbook.session import n_tasks
 
 # The standard error of a chance is at most 0.5 / sqrt(trials), here 0.006.
 N_TRIALS = 7000
+# An outcome is a team's wins in one trial. Tasks are added with the teams, so that each holds about this many.
+OUTCOMES_PER_TASK = 400_000
+# A lane is some of a division's trials. A task gets several, which evens out the work.
+LANES_PER_TASK = 20
 
 _DIVISION = ["conference", "division"]
 
@@ -36,27 +40,40 @@ def title_odds(games: DataFrame, teams: DataFrame, season: int, week: int, n_tri
     stakes = sides.where(F.col("high") > F.col("low")).unionByName(
         records.select("team_id", F.col("wins").alias("won")), allowMissingColumns=True
     )
+    chances = _title_chances(stakes, records.select("team_id", *_DIVISION), n_trials)
+    return records.join(chances, "team_id", "left").select(
+        "team_id", *_DIVISION, "wins", "expected_wins", F.coalesce("title_chance", F.lit(0.0)).alias("title_chance")
+    )
+
+
+def _title_chances(stakes: DataFrame, members: DataFrame, n_trials: int) -> DataFrame:
+    """The `title_chance` of each team that wins its division in any trial.
+
+    The task that draws a lane also decides its titles, so outcomes are neither shuffled nor stored.
+    """
+    sizes = members.groupBy(*_DIVISION).count()
+    n_lanes = F.least(F.ceil(F.col("count") * n_trials * LANES_PER_TASK / OUTCOMES_PER_TASK), F.lit(n_trials))
+    layout = {"division_no": F.monotonically_increasing_id(), "n_lanes": n_lanes.cast("int")}
+    divisions = materialize(sizes.withColumns(layout))
+    n_drawing = max(n_tasks(stakes.sparkSession), members.count() * n_trials // OUTCOMES_PER_TASK + 1)
+
     draw = F.shiftrightunsigned(F.xxhash64("game_id", "trial"), 11) / 2.0**53
     is_drawn = ((F.col("low") <= draw) & (draw < F.col("high"))).eqNullSafe(True)
-    outcomes = materialize(
-        lookup(stakes, records.select("team_id", *_DIVISION), ["team_id"])
-        .withColumn("lane", F.explode(F.sequence(F.lit(1), F.lit(min(n_trials, n_tasks(games.sparkSession))))))
-        .repartition(n_tasks(games.sparkSession), "team_id", "lane")
-        .withColumn("trial", F.explode(F.sequence("lane", F.lit(n_trials), F.lit(n_tasks(games.sparkSession)))))
-        .groupBy("team_id", "lane", "trial", *_DIVISION)
+    outcomes = (
+        lookup(stakes, lookup(members, divisions, _DIVISION).select("team_id", *layout), ["team_id"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(1), "n_lanes")))
+        .repartition(n_drawing, "division_no", "lane")
+        .withColumn("trial", F.explode(F.sequence("lane", F.lit(n_trials), "n_lanes")))
+        .groupBy("trial", "division_no", "lane", "team_id")
         .agg(F.sum(F.col("won") + is_drawn.cast("int")).alias("total"))
     )
-    tops = (
-        outcomes.groupBy(*_DIVISION, "trial", "total")
-        .count()
-        .groupBy(*_DIVISION, "trial")
-        .agg(F.max("total").alias("total"), F.max_by("count", "total").alias("n_level"))
-    )
-    titles = lookup(outcomes, tops, [*_DIVISION, "trial", "total"], "inner")
-    chances = titles.groupBy("team_id").agg((F.sum(1 / F.col("n_level")) / n_trials).alias("title_chance"))
-    return records.join(chances, "team_id", "left").select(
-        "team_id", *_DIVISION, "wins", "expected_wins", F.coalesce("title_chance", F.lit(0.0)).alias("title_chance")
+    rivals = Window.partitionBy("trial", "division_no", "lane")
+    titles = (
+        outcomes.withColumn("most", F.max("total").over(rivals))
+        .where(F.col("total") == F.col("most"))
+        .withColumn("n_level", F.count("*").over(rivals))
     )
+    return titles.groupBy("team_id").agg((F.sum(1 / F.col("n_level")) / n_trials).alias("title_chance"))
 
 
 def _sides(games: DataFrame, ratings: DataFrame, week: int) -> DataFrame:
