@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import arrow_table, bag, settings
+from yardbook.plans.land import land_plays
 from yardbook.sources import schemas
 from yardbook.sources.partitioned import OPEN_FILES_SETTING, a_file_per_subfolder
 
@@ -54,3 +55,8 @@ def test_overlapping_writes_keep_their_files_open_and_leave_the_session_as_it_wa
     assert plain.conf.get(OPEN_FILES_SETTING, None) is None
     with settings(plain, {OPEN_FILES_SETTING: 3}), a_file_per_subfolder(plain):
         assert plain.conf.get(OPEN_FILES_SETTING) == "3"
+
+
+def test_plays_are_landed_while_the_feed_is_being_read(plain, raw):
+    land_plays(raw, watching_feed(plain, Path(raw.root), [{"season": 2025}, {"season": 2024}]), [2024, 2025])
+    assert bag(raw.read("plays"), "season", "play_no") == {(2024, None): N_COPIES, (2025, None): N_COPIES, (2025, 2): 1}
