@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from tests.support import arrow_table, bag, settings
 from yardbook.plans.land import land_plays
+from yardbook.quality.plays import split_plays
 from yardbook.sources import schemas
 from yardbook.sources.partitioned import OPEN_FILES_SETTING, a_file_per_subfolder
+from yardbook.sources.table import Table
 
 N_COPIES = 10_000
 
@@ -60,3 +62,10 @@ def test_overlapping_writes_keep_their_files_open_and_leave_the_session_as_it_wa
 def test_plays_are_landed_while_the_feed_is_being_read(plain, raw):
     land_plays(raw, watching_feed(plain, Path(raw.root), [{"season": 2025}, {"season": 2024}]), [2024, 2025])
     assert bag(raw.read("plays"), "season", "play_no") == {(2024, None): N_COPIES, (2025, None): N_COPIES, (2025, 2): 1}
+
+
+def test_plays_are_quarantined_while_the_feed_is_being_read(plain, tmp_path):
+    feed = watching_feed(plain, tmp_path, [{"game_id": "G"}, {"game_id": None}])
+    sound, quarantined = split_plays(feed, Table(plain, str(tmp_path)))
+    assert bag(sound, "play_no") == {(None,): N_COPIES, (2,): 1}
+    assert bag(quarantined, "reasons") == {("no_game",): N_COPIES}
