@@ -10,15 +10,24 @@ from pyspark.sql import functions as F
 
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.rows import last_per_key, split_off_repeats
+from yardbook.operators.skew import in_portions
 
 PLAY_KEY = ("game_id", "play_no")
 BALL_HANDLERS = ("passer_player_id", "rusher_player_id", "receiver_player_id")
 
+# More than a real game has, so only an id that lumps many games together is split across tasks.
+PLAYS_KEPT_TOGETHER = 1000
+
 
 def current_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of each play's current version: its delivery with the highest feed_id."""
+    """The given columns of each play's current version: its delivery with the highest feed_id.
+
+    Spark sorts the deliveries to pick it, so a large feed is first dealt out in portions of whole games.
+    """
+    deliveries = drop_null_keys(plays, PLAY_KEY).withColumn("_stretch", F.floor(F.col("play_no") / PLAYS_KEPT_TOGETHER))
+    versions = in_portions(deliveries, ["game_id", "_stretch"]).groupBy(*PLAY_KEY, "_stretch")
     latest = F.max_by(F.struct(*columns), "feed_id").alias("latest")
-    return drop_null_keys(plays, PLAY_KEY).groupBy(*PLAY_KEY).agg(latest).select(*PLAY_KEY, "latest.*")
+    return versions.agg(latest).select(*PLAY_KEY, "latest.*")
 
 
 def current_plays_with_counts(plays: DataFrame) -> DataFrame:

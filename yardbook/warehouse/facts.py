@@ -11,13 +11,10 @@ from yardbook.functions.text import lineup
 from yardbook.operators.columns import drop_null_keys
 from yardbook.operators.games import team_sides
 from yardbook.operators.player_stats import PASSING, PLAYER_GAME_KEY, RUSHING, Role
-from yardbook.operators.plays import BALL_HANDLERS, current_plays, named_players
+from yardbook.operators.plays import BALL_HANDLERS, PLAYS_KEPT_TOGETHER, current_plays, named_players
 from yardbook.operators.skew import lookup
 from yardbook.warehouse.tables import FACT_TEAM_GAME
 
-# More than a real game has, so only an id that lumps many games together is split across tasks.
-_PLAYS_KEPT_TOGETHER = 1000
-
 
 def team_game_facts(games: DataFrame, plays: DataFrame) -> DataFrame:
     """Each team's points, yards, turnovers and possession time in each played game.
@@ -79,7 +76,7 @@ def snap_counts(plays: DataFrame) -> DataFrame:
         .withColumnRenamed("posteam_id", "team_id")
         .where(F.col("team_id").isNotNull() & (F.btrim("offense_players", F.lit(";")) != ""))
         # Bringing a team's plays together first lets the elevenfold expansion collapse inside its task.
-        .repartition(*team_game, F.floor(F.col("play_no") / _PLAYS_KEPT_TOGETHER))
+        .repartition(*team_game, F.floor(F.col("play_no") / PLAYS_KEPT_TOGETHER))
     )
     listings = lineups.select(*team_game, F.explode(F.array_distinct(lineup())).alias("player_id"))
     players = listings.groupBy(*team_game, "player_id").agg(F.count("*").alias("snaps"))
