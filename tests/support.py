@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +45,18 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that grows by one whenever one of them is read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with instants in UTC."""
     return rows.toArrow().to_pylist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, counting_reads, frame
 from yardbook.operators import rows as row_operators
 from yardbook.sources.raw import streamed_plays
 
@@ -27,6 +27,35 @@ def test_new_rows_of_a_large_batch_are_written_by_the_task_that_reads_them(spark
     assert sorted(row[1:] for row in files.collect()) == expected
 
 
+@pytest.mark.parametrize("n_copies", [0, 1, 500], ids=["no copies", "one copy", "one message without end"])
+def test_a_backlog_is_read_three_times(spark, tmp_path, n_copies):
+    copies = messages(spark, 0, n_copies).withColumn("feed_id", F.lit(7))
+    backlog, n_read = counting_reads(messages(spark, 0, 100).union(copies))
+    folder = streamed_plays(spark, str(tmp_path), backlog.schema)
+    assert folder.append(backlog) == [("2025", 0)]
+    assert n_read.value <= 3 * (100 + n_copies)
+    assert bag(folder.read()) == bag(messages(spark, 0, 100))
+
+
+@pytest.mark.parametrize("n_stored", [0, 2], ids=["first batch", "later batch"])
+def test_null_keys_null_seasons_and_empty_batches_are_appended(spark, tmp_path, n_stored):
+    schema = "feed_id bigint, season int, description string"
+    given = [(1, 2025, None), (2, None, ""), (-3, 7, "run"), (None, 2025, "unnumbered")]
+    folder = streamed_plays(spark, str(tmp_path), frame(spark, schema).schema)
+    folder.append(frame(spark, schema, given[:n_stored]))
+    assert folder.append(messages(spark, 0, 10).where("feed_id < 0")) == []
+    parts = folder.append(frame(spark, schema, given * 2))
+    assert bag(parts) == bag([("2025", 0), ("unknown", 0), ("unknown", 4095), ("2025", None)])
+    assert bag(folder.read()) == bag(given)
+
+
+def test_a_large_backlog_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    folder = streamed_plays(spark, str(tmp_path), messages(spark, 0, 0).schema)
+    folder.append(messages(spark, 0, 200_000))
+    files = folder.read().groupBy(F.input_file_name()).agg(F.min("feed_id"), F.count("*"))
+    assert sorted(row[1:] for row in files.collect()) == [(0, 100_000), (100_000, 100_000)]
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_no_repeated_or_known_key_passes_as_single(spark, monkeypatch, crowded):
     if crowded:

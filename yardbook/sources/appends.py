@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yardbook.operators.rows import last_per_key, split_off_repeats
+from yardbook.operators.rows import find_repeats, last_per_key, split_off_repeats
 from yardbook.session import empty_rows
 from yardbook.sources.feeds import read_files
 from yardbook.sources.files import Folder
@@ -30,6 +30,16 @@ def wrapped(range_no: Column) -> Column:
     return F.pmod(range_no, F.lit(N_RANGES))
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """The parts into which some rows fall, and about how many files they make if no task hands them on."""
+
+    parts: list[tuple]
+    n_rows: int
+    n_files: int
+    marks: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class AppendFolder:
     """Rows told apart by `key`, in subfolders by the `partitions`: named expressions on which copies agree.
@@ -45,7 +55,7 @@ class AppendFolder:
     partitions: Mapping[str, Column]
 
     def read(self) -> DataFrame:
-        return self._scan(name for name in Folder(self.spark, self.path).names() if "=" in name)
+        return self._scan(self._subfolders())
 
     def read_parts(self, parts: Iterable[Sequence]) -> DataFrame:
         """The rows under the given values of the partitions. No other subfolder is listed."""
@@ -58,25 +68,46 @@ class AppendFolder:
         Only rows that may be copies are shuffled to be compared. The others are written by the task
         that reads them, unless that would make small files.
         """
-        partitions = dict(self.partitions)
-        files = rows.withColumns({**partitions, "_task": F.spark_partition_id()}).groupBy(*partitions, "_task").count()
-        parts = files.groupBy(*partitions).agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows")).collect()
-        names = [tuple(part[name] for name in partitions) for part in parts]
-        if not parts:
-            return names
+        batch = self._inspect(rows) if self._subfolders() else self._inspect_first(rows)
+        if not batch.parts:
+            return []
 
-        stored = self.read_parts(names)
-        single, others = split_off_repeats(rows, self.key, stored)
+        partitions, stored = dict(self.partitions), self.read_parts(batch.parts)
+        single, others = split_off_repeats(rows, self.key, stored, marks=batch.marks)
         # Copies are dropped before the shuffle, so a row that is repeated without end makes no hot task.
         compared = last_per_key(others, self.key, self.key).join(stored, list(self.key), "left_anti")
         single, compared = single.withColumns(partitions), compared.withColumns(partitions)
-        if sum(part.n_rows for part in parts) < MIN_ROWS_PER_FILE * sum(part.n_files for part in parts):
+        if batch.n_rows < MIN_ROWS_PER_FILE * batch.n_files:
             filed = single.unionByName(compared).hint("rebalance", *partitions)
         else:
             filed = single.unionByName(compared.hint("rebalance", *partitions))
         with a_file_per_subfolder(filed.sparkSession):
             filed.write.options(**_COMMIT_BY_TASK).parquet(self.path, "append", partitionBy=list(partitions))
-        return names
+        return batch.parts
+
+    def _inspect(self, rows: DataFrame) -> _Batch:
+        """A pass of its own, since the parts decide which stored keys the search for repeats must take in."""
+        partitions = dict(self.partitions)
+        files = rows.withColumns({**partitions, "_task": F.spark_partition_id()}).groupBy(*partitions, "_task").count()
+        parts = files.groupBy(*partitions).agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows")).collect()
+        names = [tuple(part[name] for name in partitions) for part in parts]
+        return _Batch(names, sum(part.n_rows for part in parts), sum(part.n_files for part in parts))
+
+    def _inspect_first(self, rows: DataFrame) -> _Batch:
+        """With nothing stored, as when a feed's whole backlog arrives, one pass finds both parts and repeats."""
+        part = F.struct(*(value.alias(name) for name, value in self.partitions.items()))
+        keys = rows.select(*self.key, part.alias("_part"), F.xxhash64(part, F.spark_partition_id()).alias("_file"))
+        layout = Observation()
+        figures = (F.collect_set("_part").alias("parts"), F.approx_count_distinct("_file").alias("n_files"))
+        repeats = find_repeats(keys.observe(layout, *figures), self.key)
+        # Spark drops a stage that gave no rows from its plan, and the observation with it.
+        if not repeats.n_rows:
+            return _Batch([], 0, 0)
+        seen = layout.get
+        return _Batch([tuple(each) for each in seen["parts"]], repeats.n_rows, seen["n_files"], repeats.marks)
+
+    def _subfolders(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.path).names() if "=" in name]
 
     def _scan(self, names: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in names]
