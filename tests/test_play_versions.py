@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, counting_reads, executed_plan, frame
 from yardbook.operators.plays import current_plays_with_counts
 
 DELIVERY = "feed_id bigint, game_id string, play_no bigint, description string"
@@ -22,3 +25,53 @@ def test_plays_delivered_once_stay_in_their_task_and_the_others_are_counted(spar
     assert bag(row[:-1] for row in found if row.game_id != "A") == bag(
         [(501, "B", 1, None, 2, 3), (None, "B", 2, "unnumbered", 0, 1)]
     )
+
+
+def deliveries(spark, n_rows: int, game: str, feed_id: str = "id", play_no: str = "id"):
+    columns = (f"{feed_id} feed_id", f"'{game}' game_id", f"{play_no} play_no", "'run' description")
+    return spark.range(n_rows, numPartitions=2).selectExpr(*columns)
+
+
+def test_a_feed_with_few_repeats_is_read_three_times(spark):
+    feed, n_read = counting_reads(deliveries(spark, 97, "A").union(deliveries(spark, 3, "B", "id % 2", "1")))
+    current = bag(current_plays_with_counts(feed))
+    assert current.total() == 98 and (1, "B", 1, "run", 2, 3) in current
+    assert n_read.value <= 3 * 100
+
+
+@pytest.mark.parametrize(
+    ("n_single", "feed_id", "play_no", "expected"),
+    [
+        (30_000, "id", "1", {(2000, 2000): 1}),
+        (30_000, "7", "1", {(1, 2000): 1}),
+        (1000, "id % 400", "id % 200", {(2, 10): 200}),
+    ],
+    ids=["one play with many versions", "one message without end", "many plays repeated"],
+)
+def test_heavy_repeats_are_thinned_out_by_the_tasks_that_read_them(spark, n_single, feed_id, play_no, expected):
+    feed = deliveries(spark, n_single, "A").union(deliveries(spark, 2000, "B", feed_id, play_no))
+    current = current_plays_with_counts(feed)
+    assert bag(current, "n_versions", "n_deliveries") == {(1, 1): n_single, **expected}
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", executed_plan(current, final=False))
+
+
+@pytest.mark.parametrize("n_single", [0, 400], ids=["mostly repeats", "few repeats"])
+def test_null_ids_copies_and_lookalike_games_count_alike_in_any_feed(spark, n_single):
+    given = [(None, "B", 1, "unnumbered")] * 2 + [(None, "B", 2, "old"), (-5, "B", 2, None), (-5, "B", 2, None)]
+    given += [(1, "", 0, "old"), (3, "", 0, "new"), (1, "", 0, "old"), (2, "", 0, "old"), (3, "b", 1, "lower")]
+    given += [(4, None, 1, "no game"), (5, "B", None, "no play")] * 2
+    current = current_plays_with_counts(deliveries(spark, n_single, "A").union(frame(spark, DELIVERY, given)))
+    assert bag(current.where("game_id != 'A'")) == bag(
+        [
+            (None, "B", 1, "unnumbered", 0, 2),
+            (-5, "B", 2, None, 1, 3),
+            (3, "", 0, "new", 3, 4),
+            (3, "b", 1, "lower", 1, 1),
+        ]
+    )
+    assert current.count() == n_single + 4
+
+
+@pytest.mark.parametrize("given", [[], [(1, None, 1, "no game")]], ids=["no rows", "no complete key"])
+def test_a_feed_without_plays_has_no_current_version(spark, given):
+    assert not bag(current_plays_with_counts(frame(spark, DELIVERY, given)))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardbook.operators.columns import drop_null_keys
-from yardbook.operators.rows import last_per_key, split_off_repeats
+from yardbook.operators.rows import find_repeats, last_per_key, split_off_repeats
 from yardbook.operators.skew import in_portions
 
 PLAY_KEY = ("game_id", "play_no")
@@ -18,6 +18,12 @@ BALL_HANDLERS = ("passer_player_id", "rusher_player_id", "receiver_player_id")
 # More than a real game has, so only an id that lumps many games together is split across tasks.
 PLAYS_KEPT_TOGETHER = 1000
 
+# A play with more deliveries than this is thinned out before one task gets it.
+DELIVERIES_KEPT_TOGETHER = 1000
+
+# Counting needs about a tenth of the columns. Beyond that share of repeats, reading them again moves less data.
+MAX_SHARE_SHUFFLED_WHOLE = 0.1
+
 
 def current_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each play's current version: its delivery with the highest feed_id.
@@ -33,16 +39,37 @@ def current_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
 def current_plays_with_counts(plays: DataFrame) -> DataFrame:
     """Each play's whole current version, with its numbers of versions and of deliveries.
 
-    A play that was delivered once is current as it is and needs no shuffle. The versions of the others
-    are counted on three narrow columns, so that their wide rows are shuffled only once.
+    A play that was delivered once is current as it is and needs no shuffle. The others are counted in
+    the shuffle that ranks them, unless the search for repeats shows that this would make large tasks.
     """
-    single, deliveries = split_off_repeats(drop_null_keys(plays, PLAY_KEY), PLAY_KEY)
+    keyed = drop_null_keys(plays, PLAY_KEY)
+    repeats = find_repeats(keyed, PLAY_KEY)
+    single, deliveries = split_off_repeats(keyed, PLAY_KEY, marks=repeats.marks)
+    if repeats.most > DELIVERIES_KEPT_TOGETHER or repeats.n_repeated > MAX_SHARE_SHUFFLED_WHOLE * repeats.n_rows:
+        both = _rank_and_count_apart(deliveries)
+    else:
+        both = _rank_and_count_together(deliveries)
+    once = {"n_versions": F.col("feed_id").isNotNull().cast("bigint"), "n_deliveries": F.lit(1).cast("bigint")}
+    return single.withColumns(once).unionByName(both).select(*plays.columns, "n_versions", "n_deliveries")
+
+
+def _rank_and_count_together(deliveries: DataFrame) -> DataFrame:
+    """One scan and one shuffle, which brings all deliveries of a play to one task."""
+    newest_first = Window.partitionBy(*PLAY_KEY).orderBy(F.desc("feed_id"))
+    play = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version_no = F.when(F.col("feed_id").isNotNull(), F.dense_rank().over(newest_first)).cast("bigint")
+    # Side by side, the deliveries of a play compress to little more than one in the shuffle.
+    numbered = deliveries.sortWithinPartitions(*PLAY_KEY).withColumn("_version_no", version_no)
+    counts = {"n_versions": F.zeroifnull(F.max("_version_no").over(play)), "n_deliveries": F.count("*").over(play)}
+    return last_per_key(numbered.withColumns(counts).drop("_version_no"), PLAY_KEY, ["feed_id"])
+
+
+def _rank_and_count_apart(deliveries: DataFrame) -> DataFrame:
+    """A second scan counts on three narrow columns, so each task that reads a play hands on one wide row of it."""
     counts = deliveries.groupBy(*PLAY_KEY).agg(
         F.count_distinct("feed_id").alias("n_versions"), F.count("*").alias("n_deliveries")
     )
-    both = last_per_key(deliveries, PLAY_KEY, ["feed_id"]).join(counts.hint("merge"), list(PLAY_KEY))
-    once = {"n_versions": F.col("feed_id").isNotNull().cast("bigint"), "n_deliveries": F.lit(1).cast("bigint")}
-    return single.withColumns(once).unionByName(both).select(*plays.columns, "n_versions", "n_deliveries")
+    return last_per_key(deliveries, PLAY_KEY, ["feed_id"]).join(counts.hint("merge"), list(PLAY_KEY))
 
 
 def named_players(plays: DataFrame, id_columns: Sequence[str] = BALL_HANDLERS) -> DataFrame:
