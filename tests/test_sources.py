@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ import pytest
 from pyarrow import csv, orc
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, bag, frame, records, settings, utc
+from tests.support import arrow_table, bag, executed_plan, frame, records, settings, utc
 from yardbook import scratch
 from yardbook.errors import MissingColumns, MissingInput, StorageError, TableExists
 from yardbook.operators.rosters import player_dimension, winning_entries
@@ -182,6 +183,37 @@ def test_rosters_land_alike_in_every_format(spark, raw, tmp_path, file_format):
         player_dimension(raw.read_season("rosters", 2025))
 
 
+@pytest.mark.parametrize("file_format", WRITERS)
+def test_rosters_are_numbered_without_being_shuffled(spark, tmp_path, file_format):
+    WRITERS[file_format](pa.table({"player_id": ["a", "b"]}), str(tmp_path / "entries"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(read_feed(spark, "rosters", str(tmp_path), file_format))
+    above_the_entries = plan[: re.search(r"FileScan .*player_id", plan).start()]
+    assert "Exchange" not in above_the_entries
+
+
+def test_parquet_rosters_are_numbered_without_a_copy(spark, tmp_path):
+    pq.write_table(pa.table({"player_id": ["a", "b"]}), tmp_path / "entries")
+    assert read_feed(spark, "rosters", str(tmp_path)).inputFiles() == [(tmp_path / "entries").as_uri()]
+
+
+@pytest.mark.parametrize("file_format", WRITERS)
+def test_null_and_repeated_entries_keep_their_numbers_however_they_are_read_later(spark, tmp_path, file_format):
+    files = {
+        "a b": [("a", 2024), (None, 2025), ("a", 2024)] * 200,
+        "a!": [("", None), (None, None)],
+        "a%20": [],
+        "a+b": [("a", 2025), ("b", 2024)] * 100,
+    }
+    for name, entries in files.items():
+        WRITERS[file_format](arrow_table("player_id string, season int", entries), str(tmp_path / name))
+    numbered = read_feed(spark, "rosters", str(tmp_path), file_format).select("row_id", "player_id", "season")
+    expected = [(no, *entry) for no, entry in enumerate(entry for entries in files.values() for entry in entries)]
+    assert bag(numbered) == bag(expected)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert bag(numbered.where("season = 2025")) == bag(row for row in expected if row[2] == 2025)
+
+
 def test_an_absent_optional_input_is_skipped_and_an_absent_required_one_raises(spark, tmp_path):
     pq.write_table(pa.table({"feed_id": [1, 2]}), tmp_path / "plays.parquet")
     assert bag(scan_optional(spark, str(tmp_path), ["plays"], ["injuries"])) == bag([("plays", 2), ("injuries", None)])

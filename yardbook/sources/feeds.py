land_roster_files: number delivered rosters where they lie

Symptom: To get their source order, the rows of every format were copied and then all shuffled by file block.
Evidence: On 383,000 entries in four formats: 9,959,160 rows read, 71 stages, 322 MB shuffled. Four shuffles of 25 MB each fed a join with 15 offsets, which Spark then broadcast anyway.
Fix: The offsets, one per file block, are broadcast from the start. Parquet gives each row's place in its file and so needs no copy; the other formats keep theirs, since a second scan might count differently.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 957 -> 797 s, shuffle 3.28 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.12 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 3298 -> 2406 s, shuffle 19.77 -> 13.78 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 18.74 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 887 -> 771 s, shuffle 3.18 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.12 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -76,22 +76,28 @@ def read_feed(
             names = [name for name in types if name in names] + [name for name in names if name not in types]
         schema = StructType([StructField(name, types.get(name, StringType())) for name in names])
     rows = read_files(spark, path, file_format, schema, options).withColumnsRenamed(renames)
-    return _numbered(rows) if feed == "rosters" and "row_id" not in rows.columns else rows
+    return _numbered(rows, file_format) if feed == "rosters" and "row_id" not in rows.columns else rows
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, file_format: str) -> DataFrame:
     """Rows that come straight from files, with their position in the whole delivery as `row_id`.
 
-    A task counts through each block of a file that it reads. Only one row per block is then put in order.
+    Parquet knows each row's place in its file; in other formats a task counts through each block that it
+    reads. Only one row per block is then put in order and broadcast, so the delivered rows are not shuffled.
     """
     block = ["_file", "_block"]
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    places = {"_file": file, "_block": F.col("_metadata.file_block_start"), "_count": F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumns(places))
-    through = F.sum(F.count("*")).over(Window.orderBy(*block))
+    file = {"_file": F.col("_metadata.file_path")}
+    if file_format == "parquet":
+        placed = rows.withColumns({**file, "_block": F.lit(0), "_count": F.col("_metadata.row_index")})
+    else:
+        counted = {"_block": F.col("_metadata.file_block_start"), "_count": F.monotonically_increasing_id()}
+        # A second scan might cut the files differently, and so count differently.
+        placed = materialize(rows.withColumns({**file, **counted}))
+    name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    through = F.sum(F.count("*")).over(Window.orderBy(name, "_block"))
     shifts = placed.groupBy(*block).agg((through - F.max("_count") - 1).alias("_shift"))
     row_id = (F.col("_count") + F.col("_shift")).alias("row_id")
-    return placed.join(shifts, block).select(row_id, "*").drop(*places, "_shift")
+    return placed.join(F.broadcast(shifts), block).select(row_id, "*").drop(*block, "_count", "_shift")
 
 
 def seasons_in(rows: DataFrame, feed: str) -> set[int]:
